@@ -90,20 +90,25 @@ def assign_point_cells(points: DataFrame, grid: Grid = Grid(), x: str = "x",
             .withColumn("cell_id", grid.cell_id(grid.col_of(F.col(x)), grid.row_of(F.col(y)))))
 
 
+def _index_range(lo, hi):
+    """Indices lo..hi inclusive, empty when hi < lo (``sequence`` would count down)."""
+    return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+
+
 def assign_rectangle_cells(rects: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """One row per rectangle and bounded-grid cell it overlaps.
 
     Columns run from the cell of ``x`` to the cell of ``x + width`` and rows
-    from the cell of ``y`` to that of ``y + height``; a negative extent gives
-    an empty range and so no row.  The ranges are at most ``cols`` and
+    from the cell of ``y`` to that of ``y + height``; a range that runs
+    backwards (a negative extent crossing a cell border) is empty and gives
+    no row.  The ranges are at most ``cols`` and
     ``rows`` long, so a huge rectangle still makes few copies.
     """
     r = rects.filter(all_finite("x", "y", "height", "width"))
     c0, c1 = grid.col_of(F.col("x")), grid.col_of(F.col("x") + F.col("width"))
     r0, r1 = grid.row_of(F.col("y")), grid.row_of(F.col("y") + F.col("height"))
-    r = (r.filter((F.col("width") >= 0) & (F.col("height") >= 0))
-         .withColumn("_c", F.explode(F.sequence(c0, c1)))
-         .withColumn("_r", F.explode(F.sequence(r0, r1))))
+    r = (r.withColumn("_c", F.explode(_index_range(c0, c1)))
+          .withColumn("_r", F.explode(_index_range(r0, r1))))
     return r.withColumn("cell_id", grid.cell_id(F.col("_c"), F.col("_r"))).drop("_c", "_r")
 
 

@@ -173,3 +173,62 @@ def point_rect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_zero_counts(counts, pts, "point_id", "rects")
 
 
+
+
+# --- reference SQL (DuckDB) stating what each analysis returns ---------------
+
+VALID_POINTS_SQL = ("SELECT DISTINCT point_id, x, y FROM geo_points "
+                    "WHERE isfinite(x) AND isfinite(y)")
+VALID_RECTANGLES_SQL = ("SELECT DISTINCT rect_id, x, y, height, width FROM geo_rects "
+                        "WHERE isfinite(x) AND isfinite(y) AND isfinite(height) "
+                        "AND isfinite(width)")
+_WITH = f"WITH vp AS ({VALID_POINTS_SQL}), vr AS ({VALID_RECTANGLES_SQL}) "
+_INSIDE = ("p.x BETWEEN r.x AND r.x + r.width AND p.y BETWEEN r.y AND r.y + r.height")
+_WITHIN = ("r.x >= w.x AND r.y >= w.y AND r.x + r.width <= w.x + w.width "
+           "AND r.y + r.height <= w.y + w.height")
+
+POINT_RECTANGLE_PAIRS_SQL = _WITH + f"SELECT r.rect_id, p.point_id FROM vp p JOIN vr r ON {_INSIDE}"
+
+POINTS_IN_CENTER_WINDOW_SQL = _WITH + (
+    "SELECT p.point_id, p.x, p.y FROM vp p, search_windows r "
+    f"WHERE r.label = 'center' AND {_INSIDE}")
+
+RECTANGLES_IN_CENTER_WINDOW_SQL = _WITH + (
+    "SELECT r.rect_id, r.x, r.y, r.height, r.width FROM vr r, search_windows w "
+    f"WHERE w.label = 'center' AND {_WITHIN}")
+
+POINTS_PER_WINDOW_SQL = _WITH + (
+    "SELECT r.window_id, r.label, COUNT(p.point_id) AS points "
+    f"FROM search_windows r LEFT JOIN vp p ON {_INSIDE} GROUP BY r.window_id, r.label")
+
+RECTANGLES_PER_WINDOW_SQL = _WITH + (
+    "SELECT w.window_id, w.label, COUNT(r.rect_id) AS rects "
+    f"FROM search_windows w LEFT JOIN vr r ON {_WITHIN} GROUP BY w.window_id, w.label")
+
+_IDX3 = "LEAST(GREATEST(FLOOR(3 * {v} / 10000), 0), 2)"
+POINT_CELLS_3X3_SQL = _WITH + (
+    f"SELECT point_id, CAST(3 * {_IDX3.format(v='x')} + {_IDX3.format(v='y')} AS INTEGER) "
+    "AS cell_id FROM vp")
+
+RECTANGLE_CELLS_3X3_SQL = _WITH + (
+    "SELECT r.rect_id, CAST(3 * c.c + g.g AS INTEGER) AS cell_id "
+    "FROM vr r, range(3) c(c), range(3) g(g) "
+    f"WHERE c.c BETWEEN {_IDX3.format(v='r.x')} AND {_IDX3.format(v='(r.x + r.width)')} "
+    f"AND g.g BETWEEN {_IDX3.format(v='r.y')} AND {_IDX3.format(v='(r.y + r.height)')}")
+
+_IDX100 = "LEAST(GREATEST(FLOOR({v} / 100), 0), 99)"
+POINTS_PER_DENSITY_CELL_SQL = _WITH + (
+    f"SELECT CAST(100 * {_IDX100.format(v='x')} + {_IDX100.format(v='y')} AS INTEGER) "
+    "AS cell_id, COUNT(*) AS points FROM vp GROUP BY 1")
+
+DISTANCE_FROM_DENSE_SITE_SQL = _WITH + (
+    "SELECT point_id, SQRT((x - 2500) * (x - 2500) + (y - 7500) * (y - 7500)) AS distance "
+    "FROM vp")
+
+POINTS_PER_RECTANGLE_SQL = _WITH + (
+    f"SELECT r.rect_id, COUNT(p.point_id) AS points FROM vr r LEFT JOIN vp p ON {_INSIDE} "
+    "GROUP BY r.rect_id")
+
+RECTANGLES_PER_POINT_SQL = _WITH + (
+    f"SELECT p.point_id, COUNT(r.rect_id) AS rects FROM vp p LEFT JOIN vr r ON {_INSIDE} "
+    "GROUP BY p.point_id")

@@ -75,3 +75,50 @@ def outliers_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     inside = sp.points_in_window(points(spark, tables_dir), w)
     return nb.distance_outliers(inside, OUTLIER_RADIUS, OUTLIER_K, "point_id") \
         .select("point_id", "neighbors")
+
+
+# --- reference SQL (DuckDB) stating what each analysis returns ---------------
+
+_VP = ("WITH vp AS (SELECT DISTINCT point_id, x, y FROM geo_points "
+       "WHERE isfinite(x) AND isfinite(y)) ")
+
+
+def _close(r: str) -> str:
+    return (f"b.x > a.x - {r} AND b.x < a.x + {r} AND b.y > a.y - {r} AND b.y < a.y + {r} "
+            f"AND a.point_id <> b.point_id "
+            f"AND SQRT((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) < {r}")
+
+
+PAIRS_WITHIN_5_SQL = _VP + (
+    "SELECT a.point_id, b.point_id AS other_id, "
+    "SQRT((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance "
+    f"FROM vp a JOIN vp b ON {_close('5')}")
+
+NEIGHBORS_WITHIN_10_SQL = _VP + (
+    "SELECT a.point_id, COUNT(b.point_id) AS neighbors "
+    f"FROM vp a LEFT JOIN vp b ON {_close('10')} GROUP BY a.point_id")
+
+OUTLIERS_R10_K3_SQL = _VP + (
+    "SELECT a.point_id, a.x, a.y, COUNT(b.point_id) AS neighbors "
+    f"FROM vp a LEFT JOIN vp b ON {_close('10')} GROUP BY a.point_id, a.x, a.y "
+    "HAVING COUNT(b.point_id) < 3")
+
+OUTLIER_COUNTS_BY_RADIUS_AND_K_SQL = _VP + (
+    ", radii AS (SELECT * FROM (VALUES (5.0), (10.0), (20.0), (50.0)) t(radius)), "
+    "ks AS (SELECT * FROM (VALUES (1), (3), (10)) t(k)), "
+    "counts AS (SELECT r.radius, a.point_id, COUNT(b.point_id) AS n "
+    "FROM vp a CROSS JOIN radii r LEFT JOIN vp b ON b.x > a.x - r.radius AND b.x < a.x + r.radius "
+    "AND b.y > a.y - r.radius AND b.y < a.y + r.radius AND a.point_id <> b.point_id "
+    "AND SQRT((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) < r.radius "
+    "GROUP BY r.radius, a.point_id) "
+    "SELECT c.radius, CAST(ks.k AS INTEGER) AS k, COUNT(*) FILTER (WHERE c.n < ks.k) AS outliers "
+    "FROM counts c CROSS JOIN ks GROUP BY c.radius, ks.k")
+
+HOTSPOT_OUTLIERS_SQL = (
+    "WITH w AS (SELECT * FROM search_windows WHERE label = 'hotspot'), "
+    "vp AS (SELECT DISTINCT p.point_id, p.x, p.y FROM geo_points p, w "
+    "WHERE isfinite(p.x) AND isfinite(p.y) AND p.x BETWEEN w.x AND w.x + w.width "
+    "AND p.y BETWEEN w.y AND w.y + w.height) "
+    "SELECT a.point_id, COUNT(b.point_id) AS neighbors "
+    f"FROM vp a LEFT JOIN vp b ON {_close('10')} GROUP BY a.point_id "
+    "HAVING COUNT(b.point_id) < 3")
