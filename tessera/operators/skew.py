@@ -67,18 +67,27 @@ def hot_keys(left: DataFrame, right: DataFrame, keys: list[str],
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str],
                 left_identity: list[str], right_identity: list[str],
                 rows_per_task_hint: int | None = None,
-                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Inner equi-join on ``keys`` that splits keys with more than ``T`` rows on either side.
+                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` that splits keys with more than ``T`` rows on either side.
 
     ``left_identity`` and ``right_identity`` name columns that tell rows of one
     key apart (their hash picks the salt).  Filters applied to the result are
     pushed into the join by Catalyst, so a range or distance condition becomes
     the join's residual condition.
+
+    ``how`` may also be ``left``, ``left_semi`` or ``left_anti``.  Then only
+    the left side is split and the right rows of a hot key are copied to every
+    split, so each left row still meets each right row of its key exactly
+    once and unmatched left rows appear once.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
     threshold = rows_per_task(left, rows_per_task_hint)
     hot = hot_keys(left, right, keys, threshold, max_hot_keys)
+    if how != "inner":
+        hot = [h[:-1] + (1,) for h in hot if h[-2] > 1]
     if not hot:
-        return left.join(right, keys, "inner")
+        return left.join(right, keys, how)
 
     key_fields = [f for f in left.schema.fields if f.name in keys]
     key_fields = [next(f for f in key_fields if f.name == k) for k in keys]
@@ -99,5 +108,5 @@ def salted_join(left: DataFrame, right: DataFrame, keys: list[str],
 
     left_s = salt(left, left_identity, "_ls", "_rs", "_salt_l", "_salt_r")
     right_s = salt(right, right_identity, "_rs", "_ls", "_salt_r", "_salt_l")
-    return (left_s.join(right_s, keys + ["_salt_l", "_salt_r"], "inner")
+    return (left_s.join(right_s, keys + ["_salt_l", "_salt_r"], how)
             .drop("_salt_l", "_salt_r"))
