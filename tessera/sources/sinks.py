@@ -67,7 +67,10 @@ def write_centroid_history(history: DataFrame, root: str, mode: str = "errorifex
     Lines are in cluster_id order, so reading a folder's lines in order
     restores the cluster order; a hidden ``_clusters`` folder beside them
     keeps ``cluster_id,n`` in the same order so a restart can restore the ids
-    of clusters that survived.  ``history`` is small: one row per step and
+    of clusters that survived; its ``_SUCCESS`` marker, written last, marks
+    the step complete.  ``mode`` is ``errorifexists`` (the root must not
+    exist), ``append`` (new step folders only) or ``overwrite`` (Spark
+    replaces each step folder).  ``history`` is small: one row per step and
     cluster.  Returns the folders written.
     """
     spark = history.sparkSession
@@ -75,14 +78,14 @@ def write_centroid_history(history: DataFrame, root: str, mode: str = "errorifex
         raise FileExistsError(f"output folder already exists: {root}")
     iterations = sorted(r[0] for r in history.select("iteration").distinct().collect())
     written = []
+    line_mode = "overwrite" if mode == "overwrite" else "errorifexists"
     for it in iterations:
         step = (history.filter(F.col("iteration") == it).repartition(1)
                 .sortWithinPartitions("cluster_id"))
         folder = f"{root.rstrip('/')}/{it}"
-        write_mode = "overwrite" if mode == "overwrite" else "errorifexists"
+        step.select(csv_line(["x", "y"]).alias("value")).write.mode(line_mode).text(folder)
+        # Written last, so a step whose _clusters/_SUCCESS exists is complete.
         step.select(csv_line(["cluster_id", "n"]).alias("value")) \
-            .write.mode(write_mode).text(f"{folder}/_clusters")
-        # The lines themselves are written last: a folder whose lines exist is complete.
-        step.select(csv_line(["x", "y"]).alias("value")).write.mode("append").text(folder)
+            .write.mode("errorifexists").text(f"{folder}/_clusters")
         written.append(folder)
     return written
