@@ -28,7 +28,11 @@ ITEMS = (1, 10)               # 1 to 10
 
 
 def uniform(seed: int, tag: str, row_id: Column) -> Column:
-    """A uniform double in [0, 1) from the seed, a tag naming the value and the row id."""
+    """A uniform double in [0, 1) from the seed, a tag naming the value and the row id.
+
+    Tags name the table as well as the column, so tables generated with one
+    seed are independent of each other.
+    """
     h = F.xxhash64(F.lit(int(seed)), F.lit(tag), row_id)
     return F.pmod(h, F.lit(1 << 53).cast("long")).cast("double") / F.lit(_TWO_53)
 
@@ -57,8 +61,8 @@ def generate_points(spark: SparkSession, n: int = 50_000, seed: int = 42) -> Dat
     """Points 1..n with x and y uniform in [0, 10001)."""
     ids = _ids(spark, n, "point_id")
     pid = F.col("point_id")
-    return ids.select("point_id", (uniform(seed, "x", pid) * COORD_SPAN).alias("x"),
-                      (uniform(seed, "y", pid) * COORD_SPAN).alias("y"))
+    return ids.select("point_id", (uniform(seed, "points.x", pid) * COORD_SPAN).alias("x"),
+                      (uniform(seed, "points.y", pid) * COORD_SPAN).alias("y"))
 
 
 def generate_rectangles(spark: SparkSession, n: int = 10_000, seed: int = 42) -> DataFrame:
@@ -66,21 +70,23 @@ def generate_rectangles(spark: SparkSession, n: int = 10_000, seed: int = 42) ->
     ids = _ids(spark, n, "rect_id")
     rid = F.col("rect_id")
     return ids.select(
-        "rect_id", (uniform(seed, "x", rid) * COORD_SPAN).alias("x"),
-        (uniform(seed, "y", rid) * COORD_SPAN).alias("y"),
-        (F.lit(HEIGHT_RANGE[0]) + uniform(seed, "height", rid) * HEIGHT_RANGE[1]).alias("height"),
-        (F.lit(WIDTH_RANGE[0]) + uniform(seed, "width", rid) * WIDTH_RANGE[1]).alias("width"))
+        "rect_id", (uniform(seed, "rects.x", rid) * COORD_SPAN).alias("x"),
+        (uniform(seed, "rects.y", rid) * COORD_SPAN).alias("y"),
+        (F.lit(HEIGHT_RANGE[0]) + uniform(seed, "rects.height", rid) * HEIGHT_RANGE[1])
+        .alias("height"),
+        (F.lit(WIDTH_RANGE[0]) + uniform(seed, "rects.width", rid) * WIDTH_RANGE[1])
+        .alias("width"))
 
 
 def generate_customers(spark: SparkSession, n: int = 50_000, seed: int = 42) -> DataFrame:
     """Customers 1..n: name, age, gender, country code and salary, each uniform over its range."""
     ids = _ids(spark, n, "id")
     cid = F.col("id")
-    gender = F.when(uniform(seed, "gender", cid) < 0.5, F.lit("male")).otherwise(F.lit("female"))
-    return ids.select("id", word(seed, "name", cid).alias("name"),
-                      uniform_int(seed, "age", cid, *AGE).alias("age"), gender.alias("gender"),
-                      uniform_int(seed, "country", cid, *COUNTRY).alias("country_code"),
-                      uniform_int(seed, "salary", cid, *SALARY).alias("salary"))
+    gender = F.when(uniform(seed, "customers.gender", cid) < 0.5, F.lit("male")).otherwise(F.lit("female"))
+    return ids.select("id", word(seed, "customers.name", cid).alias("name"),
+                      uniform_int(seed, "customers.age", cid, *AGE).alias("age"), gender.alias("customers.gender"),
+                      uniform_int(seed, "customers.country", cid, *COUNTRY).alias("country_code"),
+                      uniform_int(seed, "customers.salary", cid, *SALARY).alias("salary"))
 
 
 def generate_transactions(spark: SparkSession, n: int = 5_000_000, customers: int = 50_000,
@@ -90,7 +96,7 @@ def generate_transactions(spark: SparkSession, n: int = 5_000_000, customers: in
     tid = F.col("trans_id")
     return ids.select(
         "trans_id",
-        uniform_int(seed, "customer", tid, 1, customers).cast("long").alias("cust_id"),
-        uniform_int(seed, "total", tid, *TOTAL).alias("total"),
-        uniform_int(seed, "items", tid, *ITEMS).alias("num_items"),
-        word(seed, "description", tid).alias("description"))
+        uniform_int(seed, "transactions.customer", tid, 1, customers).cast("long").alias("cust_id"),
+        uniform_int(seed, "transactions.total", tid, *TOTAL).alias("total"),
+        uniform_int(seed, "transactions.items", tid, *ITEMS).alias("num_items"),
+        word(seed, "transactions.description", tid).alias("description"))

@@ -33,3 +33,9 @@ def test_rectangles_customers_and_transactions_stay_in_range(spark):
               F.min("num_items"), F.max("num_items")).first()
     assert tuple(s) == (1, 50, 10, 999, 1, 10)
     assert t.filter(F.col("description").rlike("z")).count() == 0
+
+
+def test_tables_from_one_seed_are_independent(spark):
+    p = gen.generate_points(spark, 1000, 42)
+    r = gen.generate_rectangles(spark, 1000, 42).withColumnRenamed("rect_id", "point_id")
+    assert p.join(r, ["point_id", "x"]).count() == 0
