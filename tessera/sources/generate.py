@@ -84,7 +84,7 @@ def generate_customers(spark: SparkSession, n: int = 50_000, seed: int = 42) ->
     cid = F.col("id")
     gender = F.when(uniform(seed, "customers.gender", cid) < 0.5, F.lit("male")).otherwise(F.lit("female"))
     return ids.select("id", word(seed, "customers.name", cid).alias("name"),
-                      uniform_int(seed, "customers.age", cid, *AGE).alias("age"), gender.alias("customers.gender"),
+                      uniform_int(seed, "customers.age", cid, *AGE).alias("age"), gender.alias("gender"),
                       uniform_int(seed, "customers.country", cid, *COUNTRY).alias("country_code"),
                       uniform_int(seed, "customers.salary", cid, *SALARY).alias("salary"))
 
