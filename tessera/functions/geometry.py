@@ -26,11 +26,17 @@ def is_finite(c) -> Column:
 
 
 def all_finite(*cols) -> Column:
+    """True when every column is non-null and finite; null or false otherwise.
+
+    Written as plain comparisons with the infinities (Spark orders NaN above
+    +Infinity, so ``v < inf`` is false for NaN), which Parquet scans accept
+    as pushed filters.
+    """
     cond = None
     for c in cols:
-        e = is_finite(c)
+        e = (col(c) > F.lit(-INF)) & (col(c) < F.lit(INF))
         cond = e if cond is None else (cond & e)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def distance(ax, ay, bx, by) -> Column:

@@ -34,6 +34,19 @@ def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Analyses that scan the same cleaned input several times (statistics,
+    hot-key counts, the join itself) would otherwise repeat its
+    de-duplication shuffle each time.  The reliable checkpoint also cuts the
+    lineage, so a lost executor does not send Spark back to the source.
+    """
+    from tessera.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def clean_points(points: DataFrame, key: str = "point_id", x: str = "x",
                  y: str = "y") -> DataFrame:
     """Valid points, one row per ``key``."""

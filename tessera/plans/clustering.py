@@ -67,9 +67,10 @@ def kmeans_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster sum of squared distances for the seeds and after every step."""
     seeds = seed_list(spark, tables_dir)
-    model = km.kmeans(points(spark, tables_dir), seeds, MAX_STEPS, TOLERANCE)
+    pts = points(spark, tables_dir)
+    model = km.kmeans(pts, seeds, MAX_STEPS, TOLERANCE)
     sets = [seeds] + [[(c, a, b) for c, a, b, _ in step] for step in model.history]
-    values = km.costs(points(spark, tables_dir), sets)
+    values = km.costs(pts, sets)
     schema = T.StructType([T.StructField("iteration", T.IntegerType(), False),
                            T.StructField("cost", T.DoubleType(), False)])
     return spark.createDataFrame(list(enumerate(values)), schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import contains_point, rect_within
 from tessera.operators import spatial as sp
-from tessera.operators.cleaning import clean_points, clean_rectangles
+from tessera.operators.cleaning import clean_points, clean_rectangles, materialize
 from tessera.sources.tables import read_table
 
 # The fixed site that ``with_distance`` measures from: the centre of the dense spot.
@@ -24,12 +24,16 @@ DENSITY_CELLS = 100
 MAX_LITERAL_WINDOWS = 64
 
 
-def points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_points(read_table(spark, tables_dir, "geo_points"))
+def points(spark: SparkSession, tables_dir: str, reuse: bool = False) -> DataFrame:
+    """Valid points, one per point_id; with ``reuse`` written once for several scans."""
+    pts = clean_points(read_table(spark, tables_dir, "geo_points"))
+    return materialize(pts) if reuse else pts
 
 
-def rectangles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_rectangles(read_table(spark, tables_dir, "geo_rects"))
+def rectangles(spark: SparkSession, tables_dir: str, reuse: bool = False) -> DataFrame:
+    """Valid rectangles, one per rect_id; with ``reuse`` written once for several scans."""
+    rects = clean_rectangles(read_table(spark, tables_dir, "geo_rects"))
+    return materialize(rects) if reuse else rects
 
 
 def named_window(spark: SparkSession, tables_dir: str, label: str) -> sp.Window:
@@ -42,8 +46,8 @@ def named_window(spark: SparkSession, tables_dir: str, label: str) -> sp.Window:
 
 def spatial_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (rectangle, point) pair with the point inside the rectangle, edges included."""
-    pairs = sp.spatial_join(points(spark, tables_dir), rectangles(spark, tables_dir),
-                            "point_id", "rect_id")
+    pairs = sp.spatial_join(points(spark, tables_dir, reuse=True),
+                            rectangles(spark, tables_dir, reuse=True), "point_id", "rect_id")
     return pairs.select("rect_id", "point_id")
 
 
@@ -159,16 +163,16 @@ def _with_zero_counts(counts: DataFrame, base: DataFrame, key: str, out: str) ->
 
 def rect_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct points inside every valid rectangle, zero included."""
-    rects = rectangles(spark, tables_dir)
-    pairs = sp.spatial_join(points(spark, tables_dir), rects, "point_id", "rect_id")
+    rects = rectangles(spark, tables_dir, reuse=True)
+    pairs = sp.spatial_join(points(spark, tables_dir, reuse=True), rects, "point_id", "rect_id")
     counts = pairs.groupBy("rect_id").agg(F.count(F.lit(1)).alias("points"))
     return _with_zero_counts(counts, rects, "rect_id", "points")
 
 
 def point_rect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rectangles containing every valid point, zero included."""
-    pts = points(spark, tables_dir)
-    pairs = sp.spatial_join(pts, rectangles(spark, tables_dir), "point_id", "rect_id")
+    pts = points(spark, tables_dir, reuse=True)
+    pairs = sp.spatial_join(pts, rectangles(spark, tables_dir, reuse=True), "point_id", "rect_id")
     counts = pairs.groupBy("point_id").agg(F.count(F.lit(1)).alias("rects"))
     return _with_zero_counts(counts, pts, "point_id", "rects")
 

@@ -26,26 +26,26 @@ SWEEP_KS = (1, 3, 10)
 
 def radius_self_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered pairs of different points closer than 5, with their distance."""
-    pairs = nb.radius_self_join(points(spark, tables_dir), PAIR_RADIUS, "point_id")
+    pairs = nb.radius_self_join(points(spark, tables_dir, reuse=True), PAIR_RADIUS, "point_id")
     return pairs.select("point_id", "other_point_id", "distance") \
         .withColumnRenamed("other_point_id", "other_id")
 
 
 def neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every valid point, the other points closer than 10."""
-    return nb.neighbor_counts(points(spark, tables_dir), COUNT_RADIUS, "point_id") \
+    return nb.neighbor_counts(points(spark, tables_dir, reuse=True), COUNT_RADIUS, "point_id") \
         .select("point_id", "neighbors")
 
 
 def distance_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points with fewer than 3 other points closer than 10."""
-    return nb.distance_outliers(points(spark, tables_dir), OUTLIER_RADIUS, OUTLIER_K,
+    return nb.distance_outliers(points(spark, tables_dir, reuse=True), OUTLIER_RADIUS, OUTLIER_K,
                                 "point_id").select("point_id", "x", "y", "neighbors")
 
 
 def approx_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbour counts within 10, allowing points up to 5 percent farther to count."""
-    return nb.approx_neighbor_counts(points(spark, tables_dir), COUNT_RADIUS, APPROX_SLACK,
+    return nb.approx_neighbor_counts(points(spark, tables_dir, reuse=True), COUNT_RADIUS, APPROX_SLACK,
                                      "point_id")
 
 
@@ -55,7 +55,7 @@ def outlier_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     For each radius the candidates are pruned for the largest k, their counts
     computed once, and every k read off the same counts.
     """
-    pts = points(spark, tables_dir)
+    pts = points(spark, tables_dir, reuse=True)
     k_max = max(SWEEP_KS)
     parts = []
     for r in SWEEP_RADII:
@@ -72,7 +72,7 @@ def outlier_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outliers_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance outliers (r = 10, k = 3) among only the points inside the ``hotspot`` window."""
     w = named_window(spark, tables_dir, "hotspot")
-    inside = sp.points_in_window(points(spark, tables_dir), w)
+    inside = sp.points_in_window(points(spark, tables_dir, reuse=True), w)
     return nb.distance_outliers(inside, OUTLIER_RADIUS, OUTLIER_K, "point_id") \
         .select("point_id", "neighbors")
 

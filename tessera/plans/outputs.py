@@ -25,7 +25,7 @@ PAIR_FIELDS = ["x", "y", "height", "width", "px", "py"]
 def write_pairs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the spatial join pairs as ``x,y,height,width,px,py`` lines into a new folder."""
     out = scratch_path(spark, "pairs-csv")
-    pairs = sp.spatial_join(points(spark, tables_dir), rectangles(spark, tables_dir),
+    pairs = sp.spatial_join(points(spark, tables_dir, reuse=True), rectangles(spark, tables_dir, reuse=True),
                             "point_id", "rect_id")
     write_csv_lines(pairs, PAIR_FIELDS, out, mode="errorifexists")
     return spark.read.text(out).withColumnRenamed("value", "line")
@@ -34,7 +34,7 @@ def write_pairs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_outliers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the distance outliers (r = 10, k = 3) as ``x,y`` lines into a new folder."""
     out = scratch_path(spark, "outliers-csv")
-    outliers = nb.distance_outliers(points(spark, tables_dir), OUTLIER_RADIUS, OUTLIER_K,
+    outliers = nb.distance_outliers(points(spark, tables_dir, reuse=True), OUTLIER_RADIUS, OUTLIER_K,
                                     "point_id")
     write_csv_lines(outliers, ["x", "y"], out, mode="errorifexists")
     return spark.read.text(out).withColumnRenamed("value", "line")

@@ -92,7 +92,7 @@ def start_spatial_join(points: DataFrame, rects: DataFrame, output: str, checkpo
 def stream_spatial_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = scratch_path(spark, "stream-join-out"), scratch_path(spark, "stream-join-chk")
     points = table_stream(spark, f"{tables_dir}/geo_points.parquet")
-    start_spatial_join(points, rectangles(spark, tables_dir), out, chk)
+    start_spatial_join(points, rectangles(spark, tables_dir, reuse=True), out, chk)
     return _read_batches(spark, out, "rect_id long, point_id long").select("rect_id", "point_id")
 
 
