@@ -113,7 +113,7 @@ def shopper_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("cluster_id", F.col("x").alias("age"), F.col("y").alias("salary"), "n"))
 
 
-# --- reference SQL (DuckDB) stating what each analysis returns ---------------
+# --- DuckDB SQL stating what each analysis returns ---------------
 
 _POINTS_AND_SEEDS = (
     "WITH vp AS (SELECT DISTINCT point_id, x, y FROM geo_points "

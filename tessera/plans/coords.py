@@ -37,7 +37,7 @@ def coord_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coords.coord_file_check(lines(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB) stating what each analysis returns ---------------
+# --- DuckDB SQL stating what each analysis returns ---------------
 
 _NUM = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 

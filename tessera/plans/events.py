@@ -14,7 +14,7 @@ def extract_event_props(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_json_fields(events, "props", {"k": "k"}).select("event_id", "k")
 
 
-# --- reference SQL (DuckDB) stating what the analysis returns ----------------
+# --- DuckDB SQL stating what the analysis returns ----------------
 
 EVENT_PROP_K_SQL = """
 SELECT event_id,

@@ -179,7 +179,7 @@ def point_rect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB) stating what each analysis returns ---------------
+# --- DuckDB SQL stating what each analysis returns ---------------
 
 VALID_POINTS_SQL = ("SELECT DISTINCT point_id, x, y FROM geo_points "
                     "WHERE isfinite(x) AND isfinite(y)")

@@ -189,7 +189,7 @@ def run_json_min_max(spark: SparkSession, input_path: str, output: str) -> DataF
     return ranges
 
 
-# --- reference SQL (DuckDB) stating what the jobs return -------------------------
+# --- DuckDB SQL stating what the jobs return -------------------------
 
 def _lines_sql():
     from tessera.plans.coords import POINT_LINES_SQL, RECT_LINES_SQL

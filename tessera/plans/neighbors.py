@@ -77,7 +77,7 @@ def outliers_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("point_id", "neighbors")
 
 
-# --- reference SQL (DuckDB) stating what each analysis returns ---------------
+# --- DuckDB SQL stating what each analysis returns ---------------
 
 _VP = ("WITH vp AS (SELECT DISTINCT point_id, x, y FROM geo_points "
        "WHERE isfinite(x) AND isfinite(y)) ")

@@ -6,7 +6,7 @@ import pytest
 from conftest import rows
 from tessera.operators import neighbors as nb
 
-# The 25 integer sample points shipped with the original outlier and k-means jobs.
+# A sample of 25 points with integer coordinates.
 SAMPLE = [(14, 20), (20, 2), (30, 20), (46, 44), (11, 18), (76, 49), (78, 61), (64, 50), (62, 20),
           (34, 84), (41, 68), (40, 80), (65, 12), (50, 73), (69, 42), (106, 133), (126, 116),
           (150, 129), (95, 106), (131, 104), (194, 180), (122, 103), (166, 149), (114, 174),
@@ -44,7 +44,7 @@ def test_edge_counts_and_k(spark):
     assert nb.distance_outliers(p, 5.0, 2).count() == 7
 
 
-def test_sample_points_reference_answers(spark):
+def test_sample_points_known_answers(spark):
     p = _sample(spark)
     assert nb.distance_outliers(p, 10.0, 3).count() == 25
     for (r, k), expected in SAMPLE_OUTLIERS.items():
