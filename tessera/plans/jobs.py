@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import kmeans as km
 from tessera.operators import neighbors as nb
 from tessera.operators import spatial as sp
+from tessera.operators.cleaning import materialize
 from tessera.plans.airfields import json_min_max
 from tessera.session import scratch_path
 from tessera.sources import coords
@@ -43,11 +44,13 @@ def _coord_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spatial_join_lines(lines: DataFrame) -> DataFrame:
     """Every (rectangle line, point line) with the point inside the rectangle; repeated lines count."""
-    pts = coords.read_point_lines(lines).select(
-        F.col("file_name").alias("point_file"), F.col("line_no").alias("point_line"), "x", "y")
-    rects = coords.read_rect_lines(lines).select(
+    # Parsed once and written to the checkpoint folder: the join scans both
+    # sides several times (statistics, hot-key counts, the join itself).
+    pts = materialize(coords.read_point_lines(lines).select(
+        F.col("file_name").alias("point_file"), F.col("line_no").alias("point_line"), "x", "y"))
+    rects = materialize(coords.read_rect_lines(lines).select(
         F.col("file_name").alias("rect_file"), F.col("line_no").alias("rect_line"),
-        "x", "y", "height", "width")
+        "x", "y", "height", "width"))
     pairs = sp.spatial_join(pts, rects, ["point_file", "point_line"], ["rect_file", "rect_line"])
     return pairs.select("rect_file", "rect_line", "point_file", "point_line",
                         "x", "y", "height", "width", "px", "py")
@@ -157,7 +160,7 @@ def kmeans_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outlier_lines(lines: DataFrame, radius: float = OUTLIER_RADIUS, k: int = OUTLIER_K) -> DataFrame:
     """Point lines with fewer than ``k`` other lines strictly closer than ``radius``."""
-    pts = coords.read_point_lines(lines)
+    pts = materialize(coords.read_point_lines(lines))
     out = nb.distance_outliers(pts, radius, k, ["file_name", "line_no"])
     return out.select("file_name", "line_no", "x", "y")
 

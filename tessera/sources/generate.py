@@ -3,8 +3,8 @@
 Every value is a function of ``(seed, tag, row id)`` only, through Spark's
 64-bit xxHash, so the same parameters give the same rows however the range
 is partitioned, and the generators scale to any cluster.  ``uniform`` maps
-the hash to a double in [0, 1); the ranges below are those of the original
-generators (names use the letters a to y; z never occurs).
+the hash to a double in [0, 1); the ranges below are the ones the generated
+tables promise (names use the letters a to y; z never occurs).
 """
 
 from __future__ import annotations
