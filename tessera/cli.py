@@ -1,7 +1,7 @@
 """Command-line entry points for the four batch jobs and the generators.
 
     python -m tessera.cli spatial-join --input DIR [--input DIR ...] --output DIR [--overwrite]
-    python -m tessera.cli kmeans --points DIR --seeds FILE_NAME --output DIR [--resume]
+    python -m tessera.cli kmeans --points DIR (--seeds FILE_NAME | --seed-path FILE) --output DIR [--resume]
     python -m tessera.cli json-min-max --input DIR --output DIR
     python -m tessera.cli outliers --input DIR --output DIR --radius 10 --k 3 [--overwrite]
     python -m tessera.cli generate {points,rectangles,customers,transactions} --n N --seed S --output DIR
@@ -16,6 +16,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import functions as F
+
 from tessera.session import build_session
 
 
@@ -33,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     k = sub.add_parser("kmeans", help="k-means from a seed file, one folder per step")
     k.add_argument("--points", required=True, help="folder whose points/ files are clustered")
     k.add_argument("--seeds", default="seeds/four.txt", help="seed file name within the folder")
+    k.add_argument("--seed-path", help="a seed file anywhere (overrides --seeds)")
     k.add_argument("--output", required=True)
     k.add_argument("--max-steps", type=int, default=6)
     k.add_argument("--resume", action="store_true", help="continue from the last complete step")
@@ -73,10 +76,17 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_spatial_join(spark, args.input, args.output, args.overwrite, args.quarantine)
     elif args.command == "kmeans":
         lines = read_text_lines(spark, args.points)
+        seeds = args.seeds
+        if args.seed_path:
+            folder, name = args.seed_path.rstrip("/").rsplit("/", 1)
+            seeds = f"seeds/{name}"
+            seed_lines = (read_text_lines(spark, folder).filter(F.col("file_name") == name)
+                          .withColumn("file_name", F.lit(seeds)))
+            lines = lines.filter(F.col("file_name") != seeds).unionByName(seed_lines)
         if args.resume:
             jobs.resume_kmeans_lines(lines, args.output, args.max_steps)
         else:
-            jobs.kmeans_lines(lines, args.output, args.seeds, args.max_steps, args.overwrite)
+            jobs.kmeans_lines(lines, args.output, seeds, args.max_steps, args.overwrite)
     elif args.command == "json-min-max":
         jobs.run_json_min_max(spark, args.input, args.output)
     elif args.command == "outliers":

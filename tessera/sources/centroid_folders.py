@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.sinks import path_exists
-from tessera.sources.text_lines import read_text_lines
 
 
 def complete_steps(spark: SparkSession, root: str, max_steps: int = 1000) -> list[int]:
@@ -19,26 +18,37 @@ def complete_steps(spark: SparkSession, root: str, max_steps: int = 1000) -> lis
     return steps
 
 
+def _lines(spark: SparkSession, folder: str) -> list[str]:
+    """The lines of a step folder's single file, in order (a folder holds one small file)."""
+    rows = (spark.read.text(folder)
+            .select("value", F.input_file_name().alias("f"),
+                    F.monotonically_increasing_id().alias("i"))
+            .orderBy("f", "i").collect())
+    return [r["value"] for r in rows]
+
+
+STEP_SCHEMA = "cluster_id int, x double, y double, n long"
+
+
 def read_step(spark: SparkSession, root: str, step: int) -> DataFrame:
     """One step folder as ``(cluster_id, x, y, n)``.
 
     The ``x,y`` lines give the centroids in cluster order; the hidden
     ``_clusters`` lines, in the same order, restore each line's cluster id
-    and point count.
+    and point count.  A step holds one line per surviving cluster, so the
+    lines are read to the Spark driver.
     """
     folder = f"{root.rstrip('/')}/{step}"
-    order = Window.orderBy("file_name", "line_no")
-    xy = (read_text_lines(spark, folder)
-          .withColumn("_pos", F.row_number().over(order))
-          .select("_pos", F.split("body", ",").alias("_f")))
-    ids = (read_text_lines(spark, f"{folder}/_clusters")
-           .withColumn("_pos", F.row_number().over(order))
-           .select("_pos", F.split("body", ",").alias("_g")))
-    return (xy.join(ids, "_pos")
-            .select(F.get("_g", 0).cast("int").alias("cluster_id"),
-                    F.get("_f", 0).cast("double").alias("x"),
-                    F.get("_f", 1).cast("double").alias("y"),
-                    F.get("_g", 1).cast("long").alias("n")))
+    xy = _lines(spark, folder)
+    ids = _lines(spark, f"{folder}/_clusters")
+    if len(xy) != len(ids):
+        raise ValueError(f"step folder {folder} is inconsistent")
+    rows = []
+    for line, meta in zip(xy, ids):
+        x, y = line.split(",")[:2]
+        cid, n = meta.split(",")[:2]
+        rows.append((int(cid), float(x), float(y), int(n)))
+    return spark.createDataFrame(rows, STEP_SCHEMA)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
