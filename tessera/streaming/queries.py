@@ -164,30 +164,52 @@ def stream_json_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- distance outliers ----------------------------------------------------------------
 
+# Stored points are partitioned by tiles this many radii wide; a batch reads
+# only the tiles around its new points.
+TILE_RADII = 256
+# Above this many touched tiles a batch reads every stored point instead.
+MAX_TILES = 10_000
+
+
 def start_distance_outliers(points: DataFrame, state: str, checkpoint: str,
                             radius: float = OUTLIER_RADIUS) -> None:
     """Maintain neighbour counts as points arrive; outliers are read off with ``current_outliers``.
 
-    Per batch, new points (valid, unseen ids) are stored under
-    ``state/points``, and count increments under ``state/counts``: each new
-    point's full count among all points so far, and +1 for every earlier
-    point per new point within ``radius``.  Both are written under the batch
-    id with overwrite, so a replayed batch replaces its own rows.
+    Per batch, new points (valid ids never seen before, thanks to the
+    stream's stateful de-duplication) are stored under ``state/points``,
+    partitioned by batch and by coarse tile, and count increments under
+    ``state/counts``: each new point's full count among all points so far,
+    and +1 for every earlier point per new point within ``radius``.  Only
+    stored tiles next to the batch's tiles are read, so a batch costs in
+    proportion to its neighbourhood, not to the whole stream.  Both outputs
+    are written under the batch id with overwrite, so a replayed batch
+    replaces its own rows.
     """
     spark = points.sparkSession
     fresh = points.filter(all_finite("x", "y")).dropDuplicates(["point_id"])
     pts_dir, cnt_dir = f"{state}/points", f"{state}/counts"
+    tile = radius * TILE_RADII
 
     def step(batch: DataFrame, bid: int) -> None:
-        new = batch.select("point_id", "x", "y")
+        new = (batch.select("point_id", "x", "y")
+               .withColumn("tx", F.floor(F.col("x") / tile))
+               .withColumn("ty", F.floor(F.col("y") / tile)))
+        # One file per tile and batch.
+        new.repartition("tx", "ty").write.mode("overwrite").partitionBy("tx", "ty") \
+            .parquet(f"{pts_dir}/batch_id={bid}")
+        new = spark.read.parquet(f"{pts_dir}/batch_id={bid}").select("point_id", "x", "y", "tx", "ty")
         if path_exists(spark, pts_dir):
-            old = spark.read.parquet(pts_dir).filter(F.col("batch_id") < bid) \
-                .select("point_id", "x", "y")
+            old = spark.read.parquet(pts_dir).filter(F.col("batch_id") < bid)
+            touched = new.select("tx", "ty").distinct().limit(MAX_TILES + 1).collect()
+            if len(touched) <= MAX_TILES:
+                xs = sorted({r["tx"] + d for r in touched for d in (-1, 0, 1)})
+                ys = sorted({r["ty"] + d for r in touched for d in (-1, 0, 1)})
+                # Static filters on the partition columns prune whole tile folders.
+                old = old.filter(F.col("tx").isin(xs) & F.col("ty").isin(ys))
+            old = old.select("point_id", "x", "y")
         else:
             old = spark.createDataFrame([], "point_id long, x double, y double")
-        new = new.join(old.select("point_id"), "point_id", "left_anti")
-        new.write.mode("overwrite").parquet(f"{pts_dir}/batch_id={bid}")
-        new = spark.read.parquet(f"{pts_dir}/batch_id={bid}")
+        new = new.select("point_id", "x", "y")
         everyone = old.unionByName(new)
         own = nb.neighbor_counts_for(new, everyone, radius, ["point_id"], "x", "y") \
             .select("point_id", F.col("neighbors").alias("inc"))
