@@ -1,4 +1,4 @@
-from conftest import rows
+from rowsets import rows
 from tessera.sources import coords
 from tessera.sources.text_lines import read_text_lines
 

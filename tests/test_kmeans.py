@@ -1,4 +1,4 @@
-from conftest import rows
+from rowsets import rows
 from tessera.operators import kmeans as km
 from test_neighbors import SAMPLE
 

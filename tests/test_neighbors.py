@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from conftest import rows
+from rowsets import rows
 from tessera.operators import neighbors as nb
 
 # A sample of 25 points with integer coordinates.

@@ -3,7 +3,7 @@ import random
 import pandas as pd
 import pytest
 
-from conftest import rows
+from rowsets import rows
 from tessera.operators.scan import prior_running
 from tessera.operators.skew import salted_join
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import rows
+from rowsets import rows
 from tessera.operators import kmeans as km
 from tessera.plans import jobs
 from tessera.sources import sinks

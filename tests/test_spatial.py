@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from conftest import rows
+from rowsets import rows
 from tessera.operators import spatial as sp
 
 # Rectangles as id: (x, y, height, width), and the points that test each containment rule.

@@ -1,4 +1,4 @@
-from conftest import rows
+from rowsets import rows
 from tessera.operators import neighbors as nb
 from tessera.operators import spatial as sp
 from tessera.streaming import queries as sq
