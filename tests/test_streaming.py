@@ -37,3 +37,39 @@ def test_streams_restart_from_their_checkpoint(spark, scratch):
     expect_out = rows(nb.distance_outliers(valid, 5.0, 3), "point_id", "neighbors")
     assert rows(sq.current_outliers(spark, f"{scratch}/state", 3), "point_id", "neighbors") == expect_out
     assert sorted(r[0] for r in rows(spark.read.parquet(f"{scratch}/near"), "point_id")) == [1, 2, 3, 5, 6, 7]
+
+
+def test_range_and_json_streams_restart_and_match_batch(spark, scratch):
+    from tessera.plans.airfields import json_min_max
+    from tessera.sources.airfields import read_airfield_objects
+    # Made-up purchases: shopper 7 buys often, one row arrives twice, one total is null.
+    first = [(1, 7, 10), (2, 8, 50), (3, 7, 999), (3, 7, 999)]
+    second = [(4, 7, -5), (5, 9, 20), (6, 8, None)]
+    schema = "trans_id long, shopper_id long, total int"
+    src = f"{scratch}/purchases"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{src}/a")
+    for i in range(2):
+        sq.start_purchase_range(spark.readStream.schema(schema).parquet(f"{src}/*"),
+                                f"{scratch}/ranges", f"{scratch}/ranges_chk")
+        if i == 0:
+            spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{src}/b")
+    written = spark.read.parquet(f"{scratch}/ranges")
+    got = rows(written.groupBy("shopper_id").agg({"min_total": "min", "max_total": "max"}))
+    assert got == [(7, -5, 999), (8, 50, 50), (9, 20, 20)]
+
+    # Made-up airfield files, one per micro-batch; each stream file holds whole JSON files.
+    files = {"a.json": '[{"ID": "a", "Flags": 7, "Elevation": 100},\n {"ID": "b", "Flags": 7, "Elevation": -20}]',
+             "b.json": '{"ID": "c", "Flags": "7", "Elevation": 9}\n{"ID": "d", "Flags": 12, "Elevation": 5}'}
+    lschema = "file_name string, line_no long, body string"
+    lsrc = f"{scratch}/lines"
+    batches = []
+    for n, (name, text) in enumerate(files.items()):
+        batch = [(name, i + 1, t) for i, t in enumerate(text.split("\n"))]
+        batches += batch
+        spark.createDataFrame(batch, lschema).coalesce(1).write.parquet(f"{lsrc}/{n}")
+        sq.start_json_min_max(spark.readStream.schema(lschema).parquet(f"{lsrc}/*"),
+                              f"{scratch}/json", f"{scratch}/json_chk")
+    parts = spark.read.parquet(f"{scratch}/json")
+    got = rows(parts.groupBy("flags").agg({"min_elevation": "min", "max_elevation": "max"}))
+    want = rows(json_min_max(read_airfield_objects(spark.createDataFrame(batches, lschema))))
+    assert got == want == [("12", 5, 5), ("7", -20, 100)]
