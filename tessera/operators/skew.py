@@ -41,9 +41,10 @@ def hot_keys(left: DataFrame, right: DataFrame, keys: list[str],
 
     Returns a list of tuples, at most ``max_hot_keys`` long, or an empty list.
     """
-    lc = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ln"))
-    rc = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rn"))
-    counts = (lc.join(rc, keys, "full")
+    # Both sides' keys in one partial aggregation: a single shuffle of per-task counts.
+    tagged = (left.select(*keys, F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+              .unionByName(right.select(*keys, F.lit(0).alias("_l"), F.lit(1).alias("_r"))))
+    counts = (tagged.groupBy(*keys).agg(F.sum("_l").alias("_ln"), F.sum("_r").alias("_rn"))
               .filter((F.col("_ln") > threshold) | (F.col("_rn") > threshold)))
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
