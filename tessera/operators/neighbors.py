@@ -47,20 +47,28 @@ def _check_radius(radius: float) -> float:
     return r
 
 
+# Cell indices are clamped well inside the long range, so that the neighbour
+# offsets below cannot overflow; far-away points share edge cells, which only
+# adds candidates that the distance test then rejects.
+_CELL_LIMIT = 1 << 60
+
+
+def _cell(v, side: float):
+    idx = F.floor(F.col(v) / F.lit(side))
+    return F.least(F.greatest(idx, F.lit(-_CELL_LIMIT)), F.lit(_CELL_LIMIT))
+
+
 def _with_cell(df: DataFrame, x: str, y: str, side: float) -> DataFrame:
-    s = F.lit(side)
-    return (df.withColumn("_cx", F.floor(F.col(x) / s))
-              .withColumn("_cy", F.floor(F.col(y) / s)))
+    return df.withColumn("_cx", _cell(x, side)).withColumn("_cy", _cell(y, side))
 
 
 def _with_block_copies(df: DataFrame, x: str, y: str, side: float) -> DataFrame:
     """One copy of each row for every cell of the 3 x 3 block around its own cell."""
     offsets = F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"),
                                  F.lit(dy).cast("long").alias("dy")) for dx, dy in _OFFSETS])
-    s = F.lit(side)
     return (df.withColumn("_o", F.explode(offsets))
-              .withColumn("_cx", F.floor(F.col(x) / s) + F.col("_o.dx"))
-              .withColumn("_cy", F.floor(F.col(y) / s) + F.col("_o.dy"))
+              .withColumn("_cx", _cell(x, side) + F.col("_o.dx"))
+              .withColumn("_cy", _cell(y, side) + F.col("_o.dy"))
               .drop("_o"))
 
 

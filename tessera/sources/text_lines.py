@@ -30,6 +30,10 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     root_path = root.rstrip("/")
     marker = os.path.normpath(root_path) if "://" not in root_path else root_path.split("://", 1)[1]
+    # File paths come back as percent-encoded URIs: decode them (keeping a
+    # literal "+", which URL decoding would turn into a space), then strip
+    # everything up to the folder that was read.
+    prefix = rf"^.*?\Q{marker}\E/"
     raw = (spark.read.option("recursiveFileLookup", "true").text(root_path)
            .select(F.col("value").alias("body"),
                    F.col("_metadata.file_path").alias("_path"),
@@ -43,7 +47,8 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     n_blocks = blocks.count()
     side = F.broadcast(blocks) if n_blocks <= MAX_BROADCAST_BLOCKS else blocks
     lines = raw.join(side, ["_path", "_start"])
-    rel = F.expr(f"substr(_path, instr(_path, '{marker}/') + {len(marker) + 1})")
+    decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    rel = F.regexp_replace(decoded, prefix, "")
     return lines.select(
         rel.alias("file_name"),
         (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("long").alias("line_no"),

@@ -65,3 +65,21 @@ def test_text_files_are_numbered_in_order_at_any_split(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == sorted(expected)
+
+
+def test_folder_names_with_spaces_and_quotes(spark, scratch):
+    import os
+    folder = f"{scratch}/it's a dir"
+    os.makedirs(f"{folder}/points")
+    with open(f"{folder}/points/p q.csv", "w") as f:
+        f.write("1,2\n3,4\n")
+    assert rows(read_text_lines(spark, folder)) == [("points/p q.csv", 1, "1,2"),
+                                                    ("points/p q.csv", 2, "3,4")]
+
+
+def test_plus_and_percent_in_file_names_survive(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/a+b")
+    with open(f"{scratch}/a+b/x%41.csv", "w") as f:
+        f.write("1,2\n")
+    assert rows(read_text_lines(spark, scratch)) == [("a+b/x%41.csv", 1, "1,2")]

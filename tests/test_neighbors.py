@@ -107,3 +107,10 @@ def test_bad_parameters_are_rejected(spark):
             nb.distance_outliers(p, r, 3)
     with pytest.raises(ValueError):
         nb.distance_outliers(p, 5.0, -1)
+
+
+def test_far_away_coordinates_do_not_overflow_cells(spark):
+    p = _points(spark, [(1, 1e300, 0.0), (2, 1e300, 1.0), (3, -1e300, 0.0), (4, 0.0, 0.0)])
+    counts = dict(rows(nb.neighbor_counts(p, 5.0), "point_id", "neighbors"))
+    assert counts == {1: 1, 2: 1, 3: 0, 4: 0}
+    assert len(rows(nb.radius_self_join(p, 5.0), "point_id")) == 2
