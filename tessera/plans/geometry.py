@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import contains_point, rect_within
 from tessera.operators import spatial as sp
-from tessera.operators.cleaning import clean_points, clean_rectangles, materialize
+from tessera.operators.cleaning import (clean_points, clean_rectangles, materialize,
+                                       valid_points, valid_rectangles)
 from tessera.sources.tables import read_table
 
 # The fixed site that ``with_distance`` measures from: the centre of the dense spot.
@@ -44,11 +45,32 @@ def named_window(spark: SparkSession, tables_dir: str, label: str) -> sp.Window:
     return sp.Window.from_row(rows[0])
 
 
+def raw_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid point rows as stored, copies included."""
+    return valid_points(read_table(spark, tables_dir, "geo_points")).select("point_id", "x", "y")
+
+
+def raw_rectangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rectangle rows as stored, copies included."""
+    return valid_rectangles(read_table(spark, tables_dir, "geo_rects")).select(
+        "rect_id", "x", "y", "height", "width")
+
+
+def pair_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (rectangle, point) pairs with both rows' columns.
+
+    Copies of a point or rectangle share its coordinates, so they produce
+    copies of the same pairs: the valid rows are joined as they are and only
+    the pairs are de-duplicated, which spares both inputs a full shuffle by id.
+    """
+    pairs = sp.spatial_join(raw_points(spark, tables_dir), raw_rectangles(spark, tables_dir),
+                            "point_id", "rect_id")
+    return pairs.select("rect_id", "x", "y", "height", "width", "point_id", "px", "py").distinct()
+
+
 def spatial_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (rectangle, point) pair with the point inside the rectangle, edges included."""
-    pairs = sp.spatial_join(points(spark, tables_dir, reuse=True),
-                            rectangles(spark, tables_dir, reuse=True), "point_id", "rect_id")
-    return pairs.select("rect_id", "point_id")
+    return pair_rows(spark, tables_dir).select("rect_id", "point_id")
 
 
 def points_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,18 +185,17 @@ def _with_zero_counts(counts: DataFrame, base: DataFrame, key: str, out: str) ->
 
 def rect_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct points inside every valid rectangle, zero included."""
-    rects = rectangles(spark, tables_dir, reuse=True)
-    pairs = sp.spatial_join(points(spark, tables_dir, reuse=True), rects, "point_id", "rect_id")
-    counts = pairs.groupBy("rect_id").agg(F.count(F.lit(1)).alias("points"))
-    return _with_zero_counts(counts, rects, "rect_id", "points")
+    counts = pair_rows(spark, tables_dir).groupBy("rect_id").agg(
+        F.count(F.lit(1)).alias("points"))
+    # Copies of a rectangle add zeros, which leave the sums unchanged.
+    return _with_zero_counts(counts, raw_rectangles(spark, tables_dir), "rect_id", "points")
 
 
 def point_rect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rectangles containing every valid point, zero included."""
-    pts = points(spark, tables_dir, reuse=True)
-    pairs = sp.spatial_join(pts, rectangles(spark, tables_dir, reuse=True), "point_id", "rect_id")
-    counts = pairs.groupBy("point_id").agg(F.count(F.lit(1)).alias("rects"))
-    return _with_zero_counts(counts, pts, "point_id", "rects")
+    counts = pair_rows(spark, tables_dir).groupBy("point_id").agg(
+        F.count(F.lit(1)).alias("rects"))
+    return _with_zero_counts(counts, raw_points(spark, tables_dir), "point_id", "rects")
 
 
 

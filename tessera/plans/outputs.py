@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import neighbors as nb
-from tessera.operators import spatial as sp
 from tessera.plans import clustering
-from tessera.plans.geometry import points, rectangles
+from tessera.plans.geometry import pair_rows, points
 from tessera.plans.neighbors import OUTLIER_K, OUTLIER_RADIUS
 from tessera.session import scratch_path
 from tessera.sources import sinks
@@ -25,9 +24,7 @@ PAIR_FIELDS = ["x", "y", "height", "width", "px", "py"]
 def write_pairs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the spatial join pairs as ``x,y,height,width,px,py`` lines into a new folder."""
     out = scratch_path(spark, "pairs-csv")
-    pairs = sp.spatial_join(points(spark, tables_dir, reuse=True), rectangles(spark, tables_dir, reuse=True),
-                            "point_id", "rect_id")
-    write_csv_lines(pairs, PAIR_FIELDS, out, mode="errorifexists")
+    write_csv_lines(pair_rows(spark, tables_dir), PAIR_FIELDS, out, mode="errorifexists")
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
