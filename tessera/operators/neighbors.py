@@ -72,14 +72,18 @@ def _with_block_copies(df: DataFrame, x: str, y: str, side: float) -> DataFrame:
               .drop("_o"))
 
 
-def weighted_coordinates(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
-    """Distinct coordinates with the number of rows at each (``nx``, ``ny``, ``w``).
-
-    A partial aggregation: a coordinate repeated a million times leaves each
-    map task as one row.
+def weighted_coordinates(points: DataFrame, x: str = "x", y: str = "y",
+                         distinct_keys: list[str] | None = None) -> DataFrame:
+    """Distinct coordinates with their weight (``nx``, ``ny``, ``w``).
+
+    The weight is the number of rows at the coordinate, or, with
+    ``distinct_keys``, the number of distinct keys (copies of a row count
+    once).  Either way it is one shuffle by coordinate with a map-side
+    partial step, so a coordinate repeated a million times leaves each map
+    task as one row.
     """
-    return (points.groupBy(F.col(x).alias("nx"), F.col(y).alias("ny"))
-            .agg(F.count(F.lit(1)).alias("w")))
+    w = F.count_distinct(*distinct_keys) if distinct_keys else F.count(F.lit(1))
+    return points.groupBy(F.col(x).alias("nx"), F.col(y).alias("ny")).agg(w.alias("w"))
 
 
 def weighted_sums(home: DataFrame, home_key: list[str], coords: DataFrame, radius: float,
@@ -170,12 +174,14 @@ def _drop_hot_cells(df: DataFrame, counts: DataFrame, cells: list[str], threshol
 
 
 def outlier_candidates(points: DataFrame, radius: float, k: int, keys: list[str],
-                       x: str, y: str, rows_per_task_hint: int | None = None) -> DataFrame:
-    """Rows that may have fewer than ``k`` neighbours: those in pruning cells of at most ``k`` rows."""
+                       x: str, y: str, rows_per_task_hint: int | None = None,
+                       copies: bool = False) -> DataFrame:
+    """Rows that may have fewer than ``k`` neighbours: those in pruning cells of at most ``k`` points."""
     side = radius / PRUNE_DIVISOR
     fine = (points.withColumn("_fx", F.floor(F.col(x) / F.lit(side)))
                   .withColumn("_fy", F.floor(F.col(y) / F.lit(side))))
-    counts = fine.groupBy("_fx", "_fy").agg(F.count(F.lit(1)).alias("_n"))
+    n = F.count_distinct(*keys) if copies else F.count(F.lit(1))
+    counts = fine.groupBy("_fx", "_fy").agg(n.alias("_n"))
     # A cell over the task threshold is far above k and cannot hold a
     # candidate: drop its rows map-side so no task receives all of them.
     threshold = max(rows_per_task(points, rows_per_task_hint), k + 1)
@@ -186,11 +192,15 @@ def outlier_candidates(points: DataFrame, radius: float, k: int, keys: list[str]
 
 def distance_outliers(points: DataFrame, radius: float, k: int, key="point_id",
                       x: str = "x", y: str = "y",
-                      rows_per_task_hint: int | None = None) -> DataFrame:
+                      rows_per_task_hint: int | None = None, copies: bool = False) -> DataFrame:
     """Rows with strictly fewer than ``k`` other rows strictly closer than ``radius``.
 
-    Returns the key columns, ``x``, ``y`` and ``neighbors``.  Rows must be
-    unique by key; coincident rows are neighbours of each other.
+    Returns the key columns, ``x``, ``y`` and ``neighbors``.  Coincident rows
+    with different keys are neighbours of each other.  Rows must be unique by
+    key unless ``copies`` is set: then rows sharing a key must be equal
+    copies, neighbours are counted by distinct key, and only the candidates
+    left after pruning are de-duplicated, so the input never needs a shuffle
+    by key.
     """
     r = _check_radius(radius)
     if int(k) < 0:
@@ -200,15 +210,20 @@ def distance_outliers(points: DataFrame, radius: float, k: int, key="point_id",
     pts = points.filter(all_finite(x, y)).select(*keys, x, y)
     if k == 0:
         return pts.withColumn("neighbors", F.lit(0).cast("long")).filter(F.lit(False))
-    cand = outlier_candidates(pts, r, k, keys, x, y, rows_per_task_hint)
-    counts = neighbor_counts_for(cand, pts, r, keys, x, y, rows_per_task_hint)
+    cand = outlier_candidates(pts, r, k, keys, x, y, rows_per_task_hint, copies)
+    if copies:
+        # Candidates sit in sparse cells: de-duplicating them is cheap, and a
+        # home row must be counted once.
+        cand = cand.distinct()
+    counts = neighbor_counts_for(cand, pts, r, keys, x, y, rows_per_task_hint, copies)
     return counts.filter(F.col("neighbors") < k)
 
 
 def neighbor_counts_for(home: DataFrame, points: DataFrame, radius: float, keys: list[str],
-                        x: str, y: str, rows_per_task_hint: int | None = None) -> DataFrame:
+                        x: str, y: str, rows_per_task_hint: int | None = None,
+                        copies: bool = False) -> DataFrame:
     """Neighbour counts of the ``home`` rows among all ``points`` (home rows are among them)."""
-    coords = weighted_coordinates(points, x, y)
+    coords = weighted_coordinates(points, x, y, keys if copies else None)
     sums = weighted_sums(home, keys, coords, radius, copy_home=True,
                          rows_per_task_hint=rows_per_task_hint, hx=x, hy=y)
     return sums.select(*keys, x, y, (F.col("_sum") - 1).cast("long").alias("neighbors"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import neighbors as nb
 from tessera.operators import spatial as sp
-from tessera.plans.geometry import named_window, points
+from tessera.plans.geometry import named_window, points, raw_points
 
 PAIR_RADIUS = 5.0
 COUNT_RADIUS = 10.0
@@ -39,8 +39,8 @@ def neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distance_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points with fewer than 3 other points closer than 10."""
-    return nb.distance_outliers(points(spark, tables_dir, reuse=True), OUTLIER_RADIUS, OUTLIER_K,
-                                "point_id").select("point_id", "x", "y", "neighbors")
+    return nb.distance_outliers(raw_points(spark, tables_dir), OUTLIER_RADIUS, OUTLIER_K,
+                                "point_id", copies=True).select("point_id", "x", "y", "neighbors")
 
 
 def approx_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,11 +55,11 @@ def outlier_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     For each radius the candidates are pruned for the largest k, their counts
     computed once, and every k read off the same counts.
     """
-    pts = points(spark, tables_dir, reuse=True)
+    pts = raw_points(spark, tables_dir)
     k_max = max(SWEEP_KS)
     parts = []
     for r in SWEEP_RADII:
-        counts = nb.distance_outliers(pts, r, k_max, "point_id")
+        counts = nb.distance_outliers(pts, r, k_max, "point_id", copies=True)
         row = counts.agg(*[F.sum(F.when(F.col("neighbors") < k, 1).otherwise(0)).alias(f"k{k}")
                            for k in SWEEP_KS])
         parts.append(row.select(F.inline(F.array(*[
@@ -72,8 +72,8 @@ def outlier_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outliers_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance outliers (r = 10, k = 3) among only the points inside the ``hotspot`` window."""
     w = named_window(spark, tables_dir, "hotspot")
-    inside = sp.points_in_window(points(spark, tables_dir, reuse=True), w)
-    return nb.distance_outliers(inside, OUTLIER_RADIUS, OUTLIER_K, "point_id") \
+    inside = sp.points_in_window(raw_points(spark, tables_dir), w)
+    return nb.distance_outliers(inside, OUTLIER_RADIUS, OUTLIER_K, "point_id", copies=True) \
         .select("point_id", "neighbors")
 
 

@@ -114,3 +114,15 @@ def test_far_away_coordinates_do_not_overflow_cells(spark):
     counts = dict(rows(nb.neighbor_counts(p, 5.0), "point_id", "neighbors"))
     assert counts == {1: 1, 2: 1, 3: 0, 4: 0}
     assert len(rows(nb.radius_self_join(p, 5.0), "point_id")) == 2
+
+
+@pytest.mark.parametrize("hint", [None, 20])
+def test_outliers_from_rows_with_copies(spark, hint):
+    pts = _random_points(9, 400)
+    with_copies = pts + [pts[i] for i in range(0, 400, 7)] + [pts[3]] * 5
+    expected = brute_counts(pts, 7.5)
+    p = _points(spark, with_copies)
+    for k in (1, 3):
+        got = rows(nb.distance_outliers(p, 7.5, k, copies=True, rows_per_task_hint=hint),
+                   "point_id", "neighbors")
+        assert got == sorted((a, c) for a, c in expected.items() if c < k)
