@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import neighbors as nb
 from tessera.plans import clustering
-from tessera.plans.geometry import pair_rows, raw_points
+from tessera.plans.geometry import pair_rows, points
 from tessera.plans.neighbors import OUTLIER_K, OUTLIER_RADIUS
 from tessera.session import scratch_path
 from tessera.sources import sinks
@@ -31,8 +31,8 @@ def write_pairs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_outliers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the distance outliers (r = 10, k = 3) as ``x,y`` lines into a new folder."""
     out = scratch_path(spark, "outliers-csv")
-    outliers = nb.distance_outliers(raw_points(spark, tables_dir), OUTLIER_RADIUS, OUTLIER_K,
-                                    "point_id", copies=True)
+    outliers = nb.distance_outliers(points(spark, tables_dir, reuse=True), OUTLIER_RADIUS, OUTLIER_K,
+                                    "point_id")
     write_csv_lines(outliers, ["x", "y"], out, mode="errorifexists")
     return spark.read.text(out).withColumnRenamed("value", "line")
 
