@@ -32,6 +32,7 @@ def test_keyed_text_replaces_earlier_output(spark, scratch):
 
 def test_pretty_json_round_trip(spark, scratch):
     from tessera.sources.airfields import read_airfield_objects
+    # Made-up records with quotes and a backslash in a name, and missing fields.
     df = spark.createDataFrame([(1, 'Field "One", \\ x', "7", 10), (2, None, None, 3)],
                                "ID long, Name string, Flags string, Elevation int")
     out = f"{scratch}/json"
