@@ -191,15 +191,23 @@ def kmeans_fixed_steps(points: DataFrame, seeds: DataFrame, steps: int = 6,
     return final_frame(points.sparkSession, model).select("cluster_id", "x", "y", "n")
 
 
-def step_frame(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "y") -> DataFrame:
-    """One Lloyd step as a DataFrame: each cluster's mean position and size (lazy)."""
-    assigned = nearest_centroid(points, centroids, x, y)
+def update_centroids(assigned: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+    """Mean position and size of each cluster of points labelled with ``cluster_id``.
+
+    Sums and counts are partial aggregates, so only one row per cluster and
+    task is shuffled; a cluster without points gives no row.
+    """
     return (assigned.groupBy("cluster_id")
             .agg(F.sum(x).alias("_sx"), F.sum(y).alias("_sy"), F.count(F.lit(1)).alias("n"))
             .select("cluster_id", (F.col("_sx") / F.col("n")).alias("x"),
                     (F.col("_sy") / F.col("n")).alias("y"), "n"))
 
 
+def step_frame(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "y") -> DataFrame:
+    """One Lloyd step as a DataFrame: each cluster's mean position and size (lazy)."""
+    return update_centroids(nearest_centroid(points, centroids, x, y), x, y)
+
+
 def costs(points: DataFrame, centroid_sets: list[Centroids], x: str = "x",
           y: str = "y") -> list[float]:
     """Sum of squared distances to the nearest centroid, for several centroid sets in one scan."""

@@ -126,3 +126,21 @@ def require_accepted(lines: DataFrame) -> None:
     if bad:
         names = ", ".join(f"{r['file_name']} ({r['malformed']} malformed)" for r in bad)
         raise RejectedInput(f"input files not accepted: {names}")
+
+
+def read_points(spark, path: str) -> DataFrame:
+    """Typed points from every ``points/`` file under ``path`` (file_name, line_no, x, y)."""
+    from tessera.sources.text_lines import read_text_lines
+    return read_point_lines(read_text_lines(spark, path))
+
+
+def read_rectangles(spark, path: str) -> DataFrame:
+    """Typed rectangles from every ``rects/`` file under ``path``."""
+    from tessera.sources.text_lines import read_text_lines
+    return read_rect_lines(read_text_lines(spark, path))
+
+
+def read_centroids(spark, path: str) -> DataFrame:
+    """Seed centroids of every ``seeds/`` file under ``path``, numbered by line order."""
+    from tessera.sources.text_lines import read_text_lines
+    return read_seed_files(read_text_lines(spark, path))

@@ -83,3 +83,18 @@ def test_plus_and_percent_in_file_names_survive(spark, scratch):
     with open(f"{scratch}/a+b/x%41.csv", "w") as f:
         f.write("1,2\n")
     assert rows(read_text_lines(spark, scratch)) == [("a+b/x%41.csv", 1, "1,2")]
+
+
+def test_path_readers(spark, scratch):
+    import os
+    from tessera.sources.airfields import read_json_objects
+    for sub, text in (("points", "1,2\n3,x\n"), ("rects", "0,0,5,5\n"), ("seeds", "1,1\n9,9\n"),
+                      ("json", '[{"a": 1, "b": "x"},\n {"a": 2}]\n')):
+        os.makedirs(f"{scratch}/{sub}")
+        with open(f"{scratch}/{sub}/f.txt", "w") as f:
+            f.write(text)
+    assert rows(coords.read_points(spark, scratch), "x", "y") == [(1.0, 2.0)]
+    assert rows(coords.read_rectangles(spark, scratch), "height", "width") == [(5.0, 5.0)]
+    assert rows(coords.read_centroids(spark, scratch), "cluster_id", "x") == [(0, 1.0), (1, 9.0)]
+    got = rows(read_json_objects(spark, f"{scratch}/json", ["a", "b"]), "object_no", "a", "b")
+    assert got == [(1, "1", "x"), (2, "2", None)]
