@@ -93,11 +93,17 @@ def _job_points(lines: DataFrame) -> DataFrame:
 
 
 def _job_seeds(lines: DataFrame, seed_file: str) -> km.Centroids:
-    seeds = coords.read_seed_files(lines.filter(F.col("file_name") == seed_file))
-    cents = km.collect_centroids(seeds)
-    if not cents:
-        raise ValueError(f"seed list {seed_file!r} is empty or was rejected")
-    return cents
+    """The well-formed lines of the seed file in line order; the position is the cluster id.
+
+    A seed file is a centroid list, small by nature, so its lines are read to
+    the Spark driver.
+    """
+    parsed = coords.with_parsed_fields(lines.filter(F.col("file_name") == seed_file), ["x", "y"])
+    kept = sorted((r["line_no"], r["x"], r["y"])
+                  for r in parsed.filter("_ok").select("line_no", "x", "y").collect())
+    if not kept:
+        raise ValueError(f"seed list {seed_file!r} is empty")
+    return [(i, x, y) for i, (_, x, y) in enumerate(kept)]
 
 
 def kmeans_lines(lines: DataFrame, output: str, seed_file: str = SEED_FILE,

@@ -88,3 +88,13 @@ def test_centroid_history_folders_restore_ids(spark, scratch):
     assert rows(read_history(spark, f"{scratch}/h")) == [(1, 0, 1.0, 2.0, 5), (1, 2, 3.5, 4.0, 1),
                                                           (2, 2, 3.0, 4.0, 6)]
     assert [r.value for r in spark.read.text(f"{scratch}/h/1").collect()] == ["1.0,2.0", "3.5,4.0"]
+
+
+def test_job_seeds_skip_malformed_lines_and_number_the_rest(spark, scratch):
+    # Made-up lines: a seed file with a malformed line between two good ones.
+    lines = _job_lines(spark).filter("file_name <> 'seeds/four.txt'").unionByName(
+        spark.createDataFrame([("seeds/four.txt", 1, "0,0"), ("seeds/four.txt", 2, "bad"),
+                               ("seeds/four.txt", 3, "100,0")],
+                              "file_name string, line_no long, body string"))
+    history = rows(jobs.kmeans_lines(lines, f"{scratch}/k", max_steps=1), "iteration", "cluster_id")
+    assert history == [(1, 0), (1, 1)]
