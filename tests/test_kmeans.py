@@ -57,3 +57,16 @@ def test_nearest_centroid_matches_brute_force(spark):
     expect = sorted((float(a), float(b), min(cents, key=lambda c: (((a - c[1]) ** 2 + (b - c[2]) ** 2) ** 0.5, c[0]))[0])
                     for a, b in pts)
     assert got == expect
+
+
+def test_many_centroids_use_the_array_form(spark):
+    import random
+    rnd = random.Random(2)
+    cents = [(i, float(rnd.randint(0, 300)), float(rnd.randint(0, 300))) for i in range(90)]
+    cents.append((90, cents[5][1], cents[5][2]))                 # a tie with centroid 5
+    pts = [(float(rnd.randint(0, 300)), float(rnd.randint(0, 300))) for _ in range(300)]
+    pts.append((cents[5][1], cents[5][2]))
+    got = rows(km.nearest_centroid(_points(spark, pts), cents), "x", "y", "cluster_id")
+    expect = sorted((a, b, min(cents, key=lambda c: (((a - c[1]) ** 2 + (b - c[2]) ** 2) ** 0.5, c[0]))[0])
+                    for a, b in pts)
+    assert got == expect

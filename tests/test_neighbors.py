@@ -126,3 +126,21 @@ def test_outliers_from_rows_with_copies(spark, hint):
         got = rows(nb.distance_outliers(p, 7.5, k, copies=True, rows_per_task_hint=hint),
                    "point_id", "neighbors")
         assert got == sorted((a, c) for a, c in expected.items() if c < k)
+
+
+def test_a_third_of_the_points_on_one_spot(spark):
+    # One coordinate holds a third of the rows: its cell is dropped before the
+    # candidate join and split in the counting join.
+    rnd = random.Random(4)
+    pts = [(i, 40.0 + rnd.random() * 0.01, 40.0) for i in range(150)]
+    pts += [(150 + i, float(rnd.randint(0, 200)), float(rnd.randint(0, 200))) for i in range(300)]
+    p = _points(spark, pts)
+    expected = brute_counts(pts, 6.0)
+    out = {t[0] for t in rows(nb.distance_outliers(p, 6.0, 3, rows_per_task_hint=20), "point_id")}
+    assert out == {a for a, c in expected.items() if c < 3}
+    got = dict(rows(nb.neighbor_counts(p, 6.0, rows_per_task_hint=20), "point_id", "neighbors"))
+    assert got == expected
+    approx = dict(rows(nb.approx_neighbor_counts(p, 6.0, 0.05, rows_per_task_hint=20),
+                       "point_id", "neighbors"))
+    high = brute_counts(pts, 6.0 * 1.05)
+    assert all(expected[k] <= v <= high[k] for k, v in approx.items())
