@@ -56,8 +56,12 @@ def raw_rectangles(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rect_id", "x", "y", "height", "width")
 
 
-def pair_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (rectangle, point) pairs with both rows' columns.
+PAIR_COLUMNS = ["rect_id", "x", "y", "height", "width", "point_id", "px", "py"]
+
+
+def pair_rows(spark: SparkSession, tables_dir: str,
+              columns: list[str] = PAIR_COLUMNS) -> DataFrame:
+    """Distinct (rectangle, point) pairs, keeping the given columns of both rows.
 
     Copies of a point or rectangle share its coordinates, so they produce
     copies of the same pairs: the valid rows are joined as they are and only
@@ -65,12 +69,13 @@ def pair_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pairs = sp.spatial_join(raw_points(spark, tables_dir), raw_rectangles(spark, tables_dir),
                             "point_id", "rect_id")
-    return pairs.select("rect_id", "x", "y", "height", "width", "point_id", "px", "py").distinct()
+    # Projected first, so the de-duplicating shuffle carries only what is kept.
+    return pairs.select(*columns).distinct()
 
 
 def spatial_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (rectangle, point) pair with the point inside the rectangle, edges included."""
-    return pair_rows(spark, tables_dir).select("rect_id", "point_id")
+    return pair_rows(spark, tables_dir, ["rect_id", "point_id"])
 
 
 def points_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +190,7 @@ def _with_zero_counts(counts: DataFrame, base: DataFrame, key: str, out: str) ->
 
 def rect_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct points inside every valid rectangle, zero included."""
-    counts = pair_rows(spark, tables_dir).groupBy("rect_id").agg(
+    counts = pair_rows(spark, tables_dir, ["rect_id", "point_id"]).groupBy("rect_id").agg(
         F.count(F.lit(1)).alias("points"))
     # Copies of a rectangle add zeros, which leave the sums unchanged.
     return _with_zero_counts(counts, raw_rectangles(spark, tables_dir), "rect_id", "points")
@@ -193,7 +198,7 @@ def rect_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def point_rect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rectangles containing every valid point, zero included."""
-    counts = pair_rows(spark, tables_dir).groupBy("point_id").agg(
+    counts = pair_rows(spark, tables_dir, ["rect_id", "point_id"]).groupBy("point_id").agg(
         F.count(F.lit(1)).alias("rects"))
     return _with_zero_counts(counts, raw_points(spark, tables_dir), "point_id", "rects")
 
