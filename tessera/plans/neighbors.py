@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import neighbors as nb
 from tessera.operators import spatial as sp
+from tessera.operators.cleaning import clean_points, materialize
 from tessera.plans.geometry import named_window, points
+from tessera.sources.tables import read_table
 
 PAIR_RADIUS = 5.0
 COUNT_RADIUS = 10.0
@@ -72,7 +74,10 @@ def outlier_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outliers_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance outliers (r = 10, k = 3) among only the points inside the ``hotspot`` window."""
     w = named_window(spark, tables_dir, "hotspot")
-    inside = sp.points_in_window(points(spark, tables_dir, reuse=True), w)
+    # The window filter reaches the Parquet scan; only the points inside are
+    # de-duplicated and written once for the several passes of the search.
+    raw = read_table(spark, tables_dir, "geo_points")
+    inside = materialize(clean_points(sp.points_in_window(raw, w)))
     return nb.distance_outliers(inside, OUTLIER_RADIUS, OUTLIER_K, "point_id") \
         .select("point_id", "neighbors")
 
