@@ -34,22 +34,21 @@ def build_session(app_name: str = "tessera", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting is always used when present.  Only when nothing is
-    configured (a local test run) is a fresh folder under the system's
-    temporary directory chosen and recorded in the session.
+    The cluster's setting is always used when present (it is fixed when the
+    application starts).  Only when nothing is configured and Spark runs on
+    a local master (a test run) is a fresh temporary folder given to the
+    SparkContext as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        root = sc_dir
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
         import tempfile
-        root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

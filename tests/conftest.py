@@ -18,8 +18,10 @@ def spark():
              .config("spark.sql.session.timeZone", "UTC")
              .getOrCreate())
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-test-chk-"))
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        # spark.checkpoint.dir is fixed at start-up; an unset one is replaced
+        # for the tests by a temporary checkpoint folder of the SparkContext.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-chk-"))
     yield spark
 
 
