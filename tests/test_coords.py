@@ -98,3 +98,11 @@ def test_path_readers(spark, scratch):
     assert rows(coords.read_centroids(spark, scratch), "cluster_id", "x") == [(0, 1.0), (1, 9.0)]
     got = rows(read_json_objects(spark, f"{scratch}/json", ["a", "b"]), "object_no", "a", "b")
     assert got == [(1, "1", "x"), (2, "2", None)]
+
+
+def test_strict_check_stops_on_a_file_with_malformed_lines(spark):
+    import pytest
+    lines = _lines(spark)
+    with pytest.raises(coords.RejectedInput, match="points/a.csv"):
+        coords.require_accepted(lines)
+    coords.require_accepted(lines.filter("file_name = 'seeds/good.txt'"))
