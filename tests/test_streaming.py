@@ -73,3 +73,14 @@ def test_range_and_json_streams_restart_and_match_batch(spark, scratch):
     got = rows(parts.groupBy("flags").agg({"min_elevation": "min", "max_elevation": "max"}))
     want = rows(json_min_max(read_airfield_objects(spark.createDataFrame(batches, lschema))))
     assert got == want == [("12", 5, 5), ("7", -20, 100)]
+
+
+def test_json_stream_fails_on_invalid_json(spark, scratch):
+    import pytest
+    lschema = "file_name string, line_no long, body string"
+    # Deliberately broken JSON, made up for the test: an unclosed object.
+    bad = [("bad.json", 1, '{"ID": "x", "Flags": 1, "Elevation": 2')]
+    spark.createDataFrame(bad, lschema).coalesce(1).write.parquet(f"{scratch}/lines/0")
+    with pytest.raises(Exception):
+        sq.start_json_min_max(spark.readStream.schema(lschema).parquet(f"{scratch}/lines/*"),
+                              f"{scratch}/json", f"{scratch}/json_chk")
