@@ -20,7 +20,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,10 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"  # its id follows the vocabulary
 
 CHUNK_CHARS = 256          # mean length of a chunk
-REMEMBERED_CHARS = 1 << 24  # text of the chunks that a task remembers
+REMEMBERED_CHARS = 1 << 23  # text of the chunks that a task remembers
 _BLOCK_CHARS = 1 << 20
 _WINDOW = 16                # characters under the rolling hash
+_ROWS = 256
 
 _SAFE_CUT = re.compile(r"(?<=[^\W_])(?= )")
 
@@ -127,17 +128,24 @@ def encoder(folder: str) -> Encoder:
     return Encoder(folder)
 
 
+def _slices(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Rows in small groups, so that a worker holds the results of few texts at a time."""
+    for rows in texts:
+        for at in range(0, len(rows), _ROWS):
+            yield rows[at:at + _ROWS]
+
+
 def with_token_ids(documents: DataFrame, tokenizer_folder: str, text: str = "text") -> DataFrame:
     """``documents`` with the column ``token_ids``.
 
     ``tokenizer_folder`` must hold the vocabulary file on every executor.
     """
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([encoder(tokenizer_folder).encode(t).tobytes() for t in texts],
-                            dtype=object)
+    @F.arrow_udf("binary")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in _slices(texts):
+            own = encoder(tokenizer_folder)
+            yield pa.array([own.encode(t.as_py()).tobytes() for t in rows], pa.binary())
 
     return documents.withColumn("token_ids", encode(text))
 
@@ -146,15 +154,33 @@ def with_decoded_text(tokens: DataFrame, tokenizer_folder: str,
                       token_ids: str = "token_ids") -> DataFrame:
     """``tokens`` with the column ``decoded_text``."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for packed in batches:
-            yield pd.Series([encoder(tokenizer_folder).decode(np.frombuffer(p or b"", "<u4"))
-                             for p in packed], dtype=object)
+    @F.arrow_udf("string")
+    def decode(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in _slices(packed):
+            own = encoder(tokenizer_folder)
+            yield pa.array([own.decode(np.frombuffer(p.as_py() or b"", "<u4")) for p in rows],
+                           pa.string())
 
     return tokens.withColumn("decoded_text", decode(token_ids))
 
 
+def with_round_trip(documents: DataFrame, tokenizer_folder: str, text: str = "text") -> DataFrame:
+    """Both ``token_ids`` and the ``decoded_text`` they give, in one pass over the texts."""
+
+    @F.arrow_udf("token_ids binary, decoded_text string")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in _slices(texts):
+            own = encoder(tokenizer_folder)
+            ids = [own.encode(t.as_py()) for t in rows]
+            yield pa.StructArray.from_arrays(
+                [pa.array([i.tobytes() for i in ids], pa.binary()),
+                 pa.array([own.decode(i) for i in ids], pa.string())],
+                ["token_ids", "decoded_text"])
+
+    return (documents.withColumn("_tokens", both(text))
+            .select(*documents.columns, "_tokens.token_ids", "_tokens.decoded_text"))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str,
                     tokenizer_folder: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them.
@@ -163,8 +189,7 @@ def document_tokens(spark: SparkSession, tables_dir: str,
     """
     folder = tokenizer_folder or default_tokenizer_folder()
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    tokens = with_decoded_text(with_token_ids(documents, folder).drop("text"), folder)
-    return tokens.select(
+    return with_round_trip(documents, folder).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"))

@@ -92,5 +92,6 @@ def test_token_columns(spark, corpus):
     coded = tokens.with_decoded_text(tokens.with_token_ids(corpus, folder), folder)
     rows = coded.collect()
     assert len(rows) == 403
+    assert sorted(map(str, rows)) == sorted(map(str, tokens.with_round_trip(corpus, folder).collect()))
     assert all(r.decoded_text == (r.text or "") for r in rows)
     assert {r.doc_id for r in rows if not r.token_ids} == {1000, 1001}
