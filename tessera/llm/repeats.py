@@ -8,9 +8,10 @@ windows always share an anchor at the same place within them.  Windows are then
 only around anchors that some other document has too, and a window's smallest document
 decides who keeps it.
 
-Every step sends one row per document and distinct hash, so a passage repeated within a
-document counts once, and the smallest document of a hash is found before the shuffle
-where possible.  Documents with a null text have no words.
+Whole copies are found first, by a hash of all their words; they are removed entirely and
+take no part in the search.  Every later step sends one row per document and distinct
+hash, so a passage repeated within a document counts once, and the smallest document of a
+hash is found before the shuffle where possible.  A null text has no words.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.hashing import sequence_hashes, word_hashes
+from tessera.llm.hashing import scramble, sequence_hashes, word_hashes
 from tessera.sources.tables import read_table
 
 WINDOW = 50
@@ -61,7 +62,7 @@ def _per_document(rows: Callable[[np.ndarray, np.ndarray], list[np.ndarray]], na
             found = b.column("found") if "found" in b.schema.names else None
             for i, (doc, text) in enumerate(zip(b.column("doc_id"), b.column("text"))):
                 words = word_hashes((text.as_py() or "").encode())
-                if len(words) < WINDOW:
+                if len(words) < WINDOW:  # too short to hold a window
                     continue
                 known = found[i].values.to_numpy().view(np.uint64) if found is not None else None
                 columns = rows(words, known)
@@ -76,6 +77,12 @@ def _per_document(rows: Callable[[np.ndarray, np.ndarray], list[np.ndarray]], na
     return run
 
 
+def _whole_rows(words: np.ndarray, _: None) -> list[np.ndarray]:
+    """Two hashes of all words in their order."""
+    placed = words + np.arange(1, len(words) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return [scramble(placed).sum(keepdims=True), scramble(~placed).sum(keepdims=True)]
+
+
 def _anchor_rows(words: np.ndarray, _: None) -> list[np.ndarray]:
     hashes = np.unique(_anchors(words))
     return [hashes[hashes != 0]]
@@ -95,9 +102,9 @@ def _window_rows(words: np.ndarray, found: np.ndarray) -> list[np.ndarray]:
 def _kept_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         n_words, n_removed, kept = [], [], []
-        for text, found in zip(b.column("text"), b.column("found")):
+        for text, found, copied in zip(b.column("text"), b.column("found"), b.column("copied")):
             words = (text.as_py() or "").encode().split()
-            marked = np.zeros(len(words), bool)
+            marked = np.full(len(words), copied.is_valid)
             if found.is_valid:
                 hashes = word_hashes(text.as_py().encode())
                 marked = _marked(hashes, sequence_hashes(hashes, WINDOW), WINDOW,
@@ -116,24 +123,27 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     A word goes if a window of ``WINDOW`` words around it also starts in a document with a
     smaller id.  Returns doc_id, n_words, n_removed and kept_text (words joined by a space).
     """
+    # All joins with the texts are on doc_id, so they share one shuffle.
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
 
-    def shared(rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Hashes that occur in more than one document, with the smallest."""
-        return (rows.groupBy(*keys).agg(F.min("doc_id").alias("smallest"),
-                                        F.max("doc_id").alias("largest"))
-                .filter(F.col("smallest") < F.col("largest")).drop("largest"))
+    def smallest(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
 
     def found(rows: DataFrame) -> DataFrame:
         return rows.groupBy("doc_id").agg(F.collect_list("h").alias("found"))
 
-    anchors = texts.mapInArrow(_per_document(_anchor_rows, ["h"]), "doc_id long, h long")
-    near = texts.join(found(anchors.join(shared(anchors, ["h"]), "h")), "doc_id")
+    whole = texts.mapInArrow(_per_document(_whole_rows, ["h", "g"]), "doc_id long, h long, g long")
+    copies = (whole.join(smallest(whole, ["h", "g"]), ["h", "g"])
+              .filter("smallest < doc_id").select("doc_id", F.lit(True).alias("copied")))
+    originals = texts.join(copies, "doc_id", "left_anti")
+    anchors = originals.mapInArrow(_per_document(_anchor_rows, ["h"]), "doc_id long, h long")
+    shared = smallest(anchors, ["h"]).filter("smallest < largest").select("h")
+    near = texts.join(found(anchors.join(shared, "h")), "doc_id")
     windows = near.mapInArrow(_per_document(_window_rows, ["h", "g"]), "doc_id long, h long, g long")
-    repeated = (windows.join(shared(windows, ["h", "g"]), ["h", "g"])
-                .filter(F.col("smallest") < F.col("doc_id")))
-    return texts.join(found(repeated), "doc_id", "left").mapInArrow(
-        _kept_text, "doc_id long, n_words long, n_removed long, kept_text string")
+    repeated = (windows.join(smallest(windows, ["h", "g"]).drop("largest"), ["h", "g"])
+                .filter("smallest < doc_id"))
+    return (texts.join(found(repeated), "doc_id", "left").join(copies, "doc_id", "left")
+            .mapInArrow(_kept_text, "doc_id long, n_words long, n_removed long, kept_text string"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
