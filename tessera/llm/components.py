@@ -14,6 +14,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df``, to be copied to every task in joins if it has at most ``max_rows`` (short) rows."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for every node of ``links``.
 
