@@ -20,7 +20,7 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import saved
+from tessera.llm.components import broadcast_if_small, saved
 from tessera.sources.tables import read_table
 
 WINDOW = 8
@@ -110,7 +110,8 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that contain benchmark questions."""
-    return documents.join(find_contaminated(documents, benchmark), "doc_id", "left_anti")
+    found = saved(find_contaminated(documents, benchmark).select("doc_id"))
+    return documents.join(broadcast_if_small(found), "doc_id", "left_anti").select(*documents.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
