@@ -84,7 +84,7 @@ def main(argv: list[str] | None = None) -> int:
                           .withColumn("file_name", F.lit(seeds)))
             lines = lines.filter(F.col("file_name") != seeds).unionByName(seed_lines)
         if args.resume:
-            jobs.resume_kmeans_lines(lines, args.output, args.max_steps)
+            jobs.resume_kmeans_lines(lines, args.output, args.max_steps, seeds)
         else:
             jobs.kmeans_lines(lines, args.output, seeds, args.max_steps, args.overwrite)
     elif args.command == "json-min-max":

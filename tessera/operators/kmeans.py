@@ -18,6 +18,7 @@ which no surviving centroid moved more than ``tol``.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -27,26 +28,14 @@ from pyspark.sql import types as T
 
 from tessera.functions.geometry import all_finite
 
-# Up to this many centroids the distance terms are unrolled (fully code-generated);
-# beyond it one array literal and a higher-order function are used.
-UNROLL_LIMIT = 64
-
 Centroids = list  # list of (cluster_id, x, y)
 
 
 def _nearest(centroids: Centroids, x: Column, y: Column) -> Column:
     """Struct (d, id) of the nearest centroid; ``array_min`` breaks ties by the lower id."""
-    if len(centroids) <= UNROLL_LIMIT:
-        terms = []
-        for cid, cx, cy in centroids:
-            dx = x - F.lit(float(cx))
-            dy = y - F.lit(float(cy))
-            terms.append(F.struct(F.sqrt(dx * dx + dy * dy).alias("d"),
-                                  F.lit(int(cid)).alias("id")))
-        return F.array_min(F.array(*terms))
-    arr = F.array(*[F.struct(F.lit(int(c)).alias("id"), F.lit(float(a)).alias("cx"),
-                             F.lit(float(b)).alias("cy")) for c, a, b in centroids])
-    return F.array_min(F.transform(arr, lambda c: F.struct(
+    listed = F.array(*[F.struct(F.lit(int(c)).alias("id"), F.lit(float(a)).alias("cx"),
+                                F.lit(float(b)).alias("cy")) for c, a, b in centroids])
+    return F.array_min(F.transform(listed, lambda c: F.struct(
         F.sqrt((x - c["cx"]) * (x - c["cx"]) + (y - c["cy"]) * (y - c["cy"])).alias("d"),
         c["id"].alias("id"))))
 
@@ -100,7 +89,8 @@ def _step_all(points: DataFrame, models: list[Model], x: str, y: str) -> dict:
     return out
 
 
-def _moved(old: Centroids, new: list) -> float:
+def moved(old: Centroids, new: list) -> float:
+    """How far the centroid that moved most is from its place before."""
     prev = {c: (a, b) for c, a, b in old}
     worst = 0.0
     for cid, nx, ny, _ in new:
@@ -110,11 +100,13 @@ def _moved(old: Centroids, new: list) -> float:
 
 
 def kmeans_models(points: DataFrame, seeds: dict, max_steps: int = 6, tol: float | None = 1e-6,
-                  x: str = "x", y: str = "y", start_step: int = 0) -> list[Model]:
+                  x: str = "x", y: str = "y", start_step: int = 0,
+                  after_step: Callable[[Model], None] | None = None) -> list[Model]:
     """Run one k-means model per seed list, all sharing one scan per step.
 
     ``seeds`` maps a model name to a list of ``(cluster_id, x, y)``.  With
-    ``tol=None`` every model runs exactly ``max_steps`` steps.  The points are
+    ``tol=None`` every model runs exactly ``max_steps`` steps.  ``after_step`` is
+    called with each model after each of its steps, before the next.  The points are
     persisted for the run (memory and disk); a lost executor recomputes its
     blocks from the short lineage.
     """
@@ -135,13 +127,15 @@ def kmeans_models(points: DataFrame, seeds: dict, max_steps: int = 6, tol: float
                 new = result[i]
                 m.steps += 1
                 m.history.append(new)
-                moved = _moved(m.centroids, new) if new else 0.0
+                distance = moved(m.centroids, new) if new else 0.0
                 m.centroids = [(c, a, b) for c, a, b, _ in new]
                 if not new:
                     m.done = True
-                elif tol is not None and moved <= tol:
+                elif tol is not None and distance <= tol:
                     m.converged = True
                     m.done = True
+                if after_step:
+                    after_step(m)
     finally:
         pts.unpersist()
     return models
@@ -211,12 +205,7 @@ def step_frame(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "
 def costs(points: DataFrame, centroid_sets: list[Centroids], x: str = "x",
           y: str = "y") -> list[float]:
     """Sum of squared distances to the nearest centroid, for several centroid sets in one scan."""
-    px, py = F.col(x), F.col(y)
-    aggs = []
-    for i, cents in enumerate(centroid_sets):
-        terms = [(px - F.lit(float(a))) * (px - F.lit(float(a)))
-                 + (py - F.lit(float(b))) * (py - F.lit(float(b))) for _, a, b in cents]
-        best = terms[0] if len(terms) == 1 else F.least(*terms)
-        aggs.append(F.sum(best).alias(f"c{i}"))
-    row = points.filter(all_finite(x, y)).agg(*aggs).collect()[0]
+    best = [_nearest(cents, F.col(x), F.col(y))["d"] for cents in centroid_sets]
+    row = points.filter(all_finite(x, y)).agg(
+        *[F.sum(d * d).alias(f"c{i}") for i, d in enumerate(best)]).first()
     return [float(row[f"c{i}"] or 0.0) for i in range(len(centroid_sets))]

@@ -8,7 +8,9 @@ work on the ``coord_lines`` and ``airfield_lines`` tables.
 
 from __future__ import annotations
 
+import contextlib
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,8 @@ from tessera.plans.airfields import json_min_max
 from tessera.session import scratch_path
 from tessera.sources import coords
 from tessera.sources.airfields import read_airfield_objects
-from tessera.sources.centroid_folders import complete_steps, read_history, read_step
-from tessera.sources.sinks import (path_exists, write_centroid_history, write_csv_lines,
-                                   write_keyed_text)
+from tessera.sources.centroid_folders import read_history, read_steps, start_steps, write_step
+from tessera.sources.sinks import write_csv_lines, write_keyed_text
 from tessera.sources.tables import read_table
 from tessera.sources.text_lines import read_text_lines
 
@@ -106,47 +107,41 @@ def _job_seeds(lines: DataFrame, seed_file: str) -> km.Centroids:
     return [(i, x, y) for i, (_, x, y) in enumerate(kept)]
 
 
+def run_steps(points: DataFrame, seeds: km.Centroids, output: str, max_steps: int = MAX_STEPS,
+              save: Callable = write_step) -> None:
+    """Run k-means from the last complete step under ``output``, or from the seeds without one.
+
+    Each step is written before the next begins, so a crash loses only the step it hits.
+    Steps and the stop rule count from the original start.
+    """
+    spark = points.sparkSession
+    steps = [[(c, a, b, 0) for c, a, b in sorted(seeds)], *read_steps(spark, output)]
+    current, last = [row[:3] for row in steps[-1]], len(steps) - 1
+    if last >= max_steps or last and (
+            not current or km.moved([r[:3] for r in steps[-2]], steps[-1]) <= TOLERANCE):
+        return
+    km.kmeans_models(points, {"run": current}, max_steps, TOLERANCE, start_step=last,
+                     after_step=lambda m: save(spark, output, m.steps, m.history[-1]))
+
+
 def kmeans_lines(lines: DataFrame, output: str, seed_file: str = SEED_FILE,
                  max_steps: int = MAX_STEPS, overwrite: bool = False) -> DataFrame:
     """k-means over the point lines from the seed file; every step is written to ``output/<n>``."""
-    spark = lines.sparkSession
-    model = km.kmeans(_job_points(lines), _job_seeds(lines, seed_file), max_steps, TOLERANCE)
-    history = km.history_frame(spark, model)
-    write_centroid_history(history, output, mode="overwrite" if overwrite else "errorifexists")
-    return history
+    seeds = _job_seeds(lines, seed_file)
+    start_steps(lines.sparkSession, output, overwrite)
+    run_steps(_job_points(lines), seeds, output, max_steps)
+    return read_history(lines.sparkSession, output)
 
 
-def resume_kmeans_lines(lines: DataFrame, output: str, max_steps: int = MAX_STEPS) -> DataFrame:
-    """Continue a k-means job from its last complete step folder.
+def resume_kmeans_lines(lines: DataFrame, output: str, max_steps: int = MAX_STEPS,
+                        seed_file: str = SEED_FILE) -> DataFrame:
+    """Continue a k-means job that stopped, and return its full history.
 
-    The centroids and cluster ids of that step seed the next one, numbering
-    continues after it, and the stop rule counts steps from the original
-    start.  Earlier folders are left as they are.  If the stop rule already
-    held at the last written step, nothing is added.  Returns the full
-    history read back from the folders.
+    Complete step folders stay as they are; an incomplete one is replaced.  If the stop
+    rule already held at the last step, nothing is added.
     """
-    spark = lines.sparkSession
-    done = complete_steps(spark, output)
-    if not done:
-        raise FileNotFoundError(f"no complete step folder under {output}")
-    last = done[-1]
-    current = [(r["cluster_id"], r["x"], r["y"]) for r in read_step(spark, output, last).collect()]
-    if last >= 2:
-        before = {r["cluster_id"]: (r["x"], r["y"])
-                  for r in read_step(spark, output, last - 1).collect()}
-    else:
-        before = {c: (a, b) for c, a, b in _job_seeds(lines, SEED_FILE)}
-    moved = max(math.hypot(a - before[c][0], b - before[c][1]) for c, a, b in current)
-    if moved > TOLERANCE and last < max_steps:
-        model = km.kmeans_models(_job_points(lines), {"resume": current}, max_steps, TOLERANCE,
-                                 start_step=last)[0]
-        rest = km.history_frame(spark, model, first_iteration=last + 1)
-        root = output.rstrip("/")
-        for it in sorted(r[0] for r in rest.select("iteration").distinct().collect()):
-            if path_exists(spark, f"{root}/{it}"):
-                raise FileExistsError(f"step folder already exists: {root}/{it}")
-        write_centroid_history(rest, root, mode="append")
-    return read_history(spark, output)
+    run_steps(_job_points(lines), _job_seeds(lines, seed_file), output, max_steps)
+    return read_history(lines.sparkSession, output)
 
 
 def kmeans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,6 +157,32 @@ def kmeans_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_kmeans_lines(lines, out)
 
 
+class Crash(RuntimeError):
+    """Stands for the loss of the Spark driver in a rehearsal."""
+
+
+def _crash_in(step: int) -> Callable:
+    def save(spark: SparkSession, output: str, number: int, centroids: list) -> None:
+        if number == step:  # some lines are there, the cluster ids are not
+            spark.createDataFrame([("0.0,0.0",)], "value string").write.text(f"{output}/{number}")
+            raise Crash(f"while writing step {number}")
+        write_step(spark, output, number, centroids)
+
+    return save
+
+
+def kmeans_crash_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rehearse a crash while step 3 of a k-means run from grid9 is written, and the restart."""
+    seeds = [(r["ordinal"], r["x"], r["y"]) for r in read_table(spark, tables_dir, "seed_sets")
+             .filter("seed_set = 'grid9'").select("ordinal", "x", "y").collect()]
+    points, out = _job_points(_coord_lines(spark, tables_dir)), scratch_path(spark, "kmeans-crash")
+    start_steps(spark, out)
+    with contextlib.suppress(Crash):
+        run_steps(points, seeds, out, save=_crash_in(step=3))
+    run_steps(points, seeds, out)
+    return read_history(spark, out)
+
+
 # --- outliers -------------------------------------------------------------------
 
 def outlier_lines(lines: DataFrame, radius: float = OUTLIER_RADIUS, k: int = OUTLIER_K) -> DataFrame:

@@ -6,17 +6,16 @@ folder and returns what was written, read back from the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import neighbors as nb
 from tessera.plans import clustering
 from tessera.plans.geometry import pair_rows, points
+from tessera.plans.jobs import run_steps
 from tessera.plans.neighbors import OUTLIER_K, OUTLIER_RADIUS
 from tessera.session import scratch_path
-from tessera.sources import sinks
+from tessera.sources.centroid_folders import centroid_line, read_steps, start_steps
 from tessera.sources.sinks import write_csv_lines
-from tessera.sources.text_lines import read_text_lines
 
 PAIR_FIELDS = ["x", "y", "height", "width", "px", "py"]
 
@@ -38,19 +37,14 @@ def write_outliers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_centroid_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each step of the grid9 k-means run to its own numbered folder, and read the lines back.
+    """Write each step of the grid9 k-means run to its own numbered folder, and read it back.
 
-    Returns one row per written line: the folder number, the cluster id that
-    the line's position restores, and the line itself.
+    Returns one row per written line: the folder number, the cluster id that the folder
+    keeps for the line, and the line itself.
     """
     root = scratch_path(spark, "centroid-history")
-    history = clustering.kmeans_history(spark, tables_dir)
-    sinks.write_centroid_history(history, root, mode="errorifexists")
-    lines = read_text_lines(spark, root)
-    iteration = F.substring_index("file_name", "/", 1).cast("int")
-    pos = F.row_number().over(Window.partitionBy("iteration").orderBy("file_name", "line_no")) - 1
-    positioned = lines.withColumn("iteration", iteration).withColumn("_pos", pos)
-    ids = history.withColumn("_pos", F.row_number().over(
-        Window.partitionBy("iteration").orderBy("cluster_id")) - 1)
-    return (positioned.join(ids.select("iteration", "_pos", "cluster_id"), ["iteration", "_pos"])
-            .select("iteration", "cluster_id", F.col("body").alias("line")))
+    start_steps(spark, root)
+    run_steps(points(spark, tables_dir), clustering.seed_list(spark, tables_dir), root)
+    rows = [(i, cluster, centroid_line(x, y))
+            for i, step in enumerate(read_steps(spark, root), 1) for cluster, x, y, _ in step]
+    return spark.createDataFrame(rows, "iteration int, cluster_id int, line string")

@@ -1,63 +1,95 @@
-"""Reading k-means step folders written by ``write_centroid_history``."""
+"""K-means step folders: one numbered folder per step, written before the next step begins.
+
+``<root>/<step>`` holds the centroids as ``x,y`` lines in cluster order.  A hidden file
+``_clusters`` beside them, written last, keeps the cluster ids and point counts, which
+line order cannot show once a cluster has vanished.  A step without a whole ``_clusters``
+file is incomplete: it is not read, and is replaced when the step runs again.
+
+A step has one line per surviving cluster, at most as many as there are seeds, so steps
+are written from and read to the Spark driver.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tessera.operators.kmeans import HISTORY_SCHEMA
 from tessera.sources.sinks import path_exists
 
+_IDS = "_clusters"
+
+
+def _folder(spark: SparkSession, path: str):
+    """The path and its file system, as the JVM sees them."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-def complete_steps(spark: SparkSession, root: str, max_steps: int = 1000) -> list[int]:
-    """Step numbers 1, 2, ... whose folders finished writing (``_clusters/_SUCCESS`` exists)."""
-    steps = []
-    for i in range(1, max_steps + 1):
-        if not path_exists(spark, f"{root.rstrip('/')}/{i}/_clusters/_SUCCESS"):
-            break
-        steps.append(i)
-    return steps
 
+def _read_text(spark: SparkSession, path: str) -> list[str]:
+    hadoop_path, files = _folder(spark, path)
+    stream = files.open(hadoop_path)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+    finally:
+        stream.close()
 
-def _lines(spark: SparkSession, folder: str) -> list[str]:
-    """The lines of a step folder's single file, in order (a folder holds one small file)."""
-    rows = (spark.read.text(folder)
-            .select("value", F.input_file_name().alias("f"),
-                    F.monotonically_increasing_id().alias("i"))
-            .orderBy("f", "i").collect())
-    return [r["value"] for r in rows]
 
+def centroid_line(x: float, y: float) -> str:
+    """``x,y`` with the digits that read back as exactly the same numbers."""
+    return f"{float(x)!r},{float(y)!r}"
 
-STEP_SCHEMA = "cluster_id int, x double, y double, n long"
 
+def start_steps(spark: SparkSession, root: str, overwrite: bool = False) -> None:
+    """Make the folder for a run's steps; ``overwrite`` replaces one with all its steps."""
+    if path_exists(spark, root) and not overwrite:
+        raise FileExistsError(f"output folder already exists: {root}")
+    spark.createDataFrame([], "value string").write.mode("overwrite").text(root)
 
-def read_step(spark: SparkSession, root: str, step: int) -> DataFrame:
-    """One step folder as ``(cluster_id, x, y, n)``.
 
-    The ``x,y`` lines give the centroids in cluster order; the hidden
-    ``_clusters`` lines, in the same order, restore each line's cluster id
-    and point count.  A step holds one line per surviving cluster, so the
-    lines are read to the Spark driver.
-    """
-    folder = f"{root.rstrip('/')}/{step}"
-    xy = _lines(spark, folder)
-    ids = _lines(spark, f"{folder}/_clusters")
-    if len(xy) != len(ids):
-        raise ValueError(f"step folder {folder} is inconsistent")
-    rows = []
-    for line, meta in zip(xy, ids):
-        x, y = line.split(",")[:2]
-        cid, n = meta.split(",")[:2]
-        rows.append((int(cid), float(x), float(y), int(n)))
-    return spark.createDataFrame(rows, STEP_SCHEMA)
+def write_step(spark: SparkSession, root: str, step: int, centroids: list) -> None:
+    """Write one step's ``(cluster_id, x, y, n)`` rows, replacing an incomplete folder."""
+    folder, rows = f"{root.rstrip('/')}/{step}", sorted(centroids)
+    lines = spark.createDataFrame([(centroid_line(x, y),) for _, x, y, _ in rows], "value string")
+    lines.coalesce(1).write.mode("overwrite").text(folder)
+    ids = [str(len(rows)), *(f"{c},{n}" for c, _, _, n in rows)]
+    path, files = _folder(spark, f"{folder}/{_IDS}")
+    stream = files.create(path, True)
+    try:
+        stream.write(bytearray("\n".join(ids).encode()))
+    finally:
+        stream.close()
+
+
+def _ids(spark: SparkSession, root: str, step: int) -> list[list[str]] | None:
+    """``[cluster_id, n]`` per line of a complete step, else None."""
+    path = f"{root.rstrip('/')}/{step}/{_IDS}"
+    if not path_exists(spark, path):
+        return None
+    count, *ids = _read_text(spark, path)
+    ids = [i.split(",") for i in ids]
+    whole = count.isdigit() and int(count) == len(ids) and all(len(i) == 2 for i in ids)
+    return ids if whole else None
+
+
+def read_steps(spark: SparkSession, root: str) -> list[list]:
+    """The rows ``(cluster_id, x, y, n)`` of steps 1, 2, ... up to the last complete one."""
+    steps = []
+    while (ids := _ids(spark, root, len(steps) + 1)) is not None:
+        folder, files = _folder(spark, f"{root.rstrip('/')}/{len(steps) + 1}")
+        names = sorted(f.getPath().toString() for f in files.listStatus(folder)
+                       if f.getPath().getName()[0] not in "._")
+        lines = [line for name in names for line in _read_text(spark, name) if line]
+        if len(lines) != len(ids):
+            raise ValueError(f"step folder {folder} is inconsistent")
+        steps.append([(int(c), *map(float, line.split(",")[:2]), int(n))
+                      for line, (c, n) in zip(lines, ids)])
+    return steps
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """Every complete step folder as ``(iteration, cluster_id, x, y, n)``."""
-    frames = [read_step(spark, root, i).withColumn("iteration", F.lit(i))
-              for i in complete_steps(spark, root)]
-    if not frames:
+    steps = read_steps(spark, root)
+    if not steps:
         raise FileNotFoundError(f"no complete step folder under {root}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("iteration", "cluster_id", "x", "y", "n")
+    return spark.createDataFrame([(i, *row) for i, step in enumerate(steps, 1) for row in step],
+                                 HISTORY_SCHEMA)

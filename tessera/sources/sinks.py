@@ -1,4 +1,4 @@
-"""Writers: headerless comma-separated lines, key-tab-values lines, pretty JSON and step folders.
+"""Writers: headerless comma-separated lines, key-tab-values lines and pretty JSON.
 
 Doubles are written by Spark's cast to string, which prints the shortest
 digits that read back as exactly the same double (``14.0``, ``1.0E7``).
@@ -59,33 +59,3 @@ def write_json_objects(df: DataFrame, path: str, fields: list[str],
                        mode: str = "errorifexists") -> None:
     """Write rows as pretty-printed JSON objects, one after another, without null fields."""
     df.select(pretty_json(fields).alias("value")).write.mode(mode).text(path)
-
-
-def write_centroid_history(history: DataFrame, root: str, mode: str = "errorifexists") -> list[str]:
-    """Write each iteration's centroids to ``root/<iteration>`` as ``x,y`` lines.
-
-    Lines are in cluster_id order, so reading a folder's lines in order
-    restores the cluster order; a hidden ``_clusters`` folder beside them
-    keeps ``cluster_id,n`` in the same order so a restart can restore the ids
-    of clusters that survived; its ``_SUCCESS`` marker, written last, marks
-    the step complete.  ``mode`` is ``errorifexists`` (the root must not
-    exist), ``append`` (new step folders only) or ``overwrite`` (Spark
-    replaces each step folder).  ``history`` is small: one row per step and
-    cluster.  Returns the folders written.
-    """
-    spark = history.sparkSession
-    if mode == "errorifexists" and path_exists(spark, root):
-        raise FileExistsError(f"output folder already exists: {root}")
-    iterations = sorted(r[0] for r in history.select("iteration").distinct().collect())
-    written = []
-    line_mode = "overwrite" if mode == "overwrite" else "errorifexists"
-    for it in iterations:
-        step = (history.filter(F.col("iteration") == it).repartition(1)
-                .sortWithinPartitions("cluster_id"))
-        folder = f"{root.rstrip('/')}/{it}"
-        step.select(csv_line(["x", "y"]).alias("value")).write.mode(line_mode).text(folder)
-        # Written last, so a step whose _clusters/_SUCCESS exists is complete.
-        step.select(csv_line(["cluster_id", "n"]).alias("value")) \
-            .write.mode("errorifexists").text(f"{folder}/_clusters")
-        written.append(folder)
-    return written

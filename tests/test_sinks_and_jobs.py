@@ -1,12 +1,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowsets import rows
-from tessera.operators import kmeans as km
+from pyspark.errors import AnalysisException
 from tessera.plans import jobs
 from tessera.sources import sinks
-from tessera.sources.centroid_folders import complete_steps, read_history
+from tessera.sources.centroid_folders import read_history, read_steps, start_steps, write_step
 from tessera.sources.text_lines import read_text_lines
 
 
@@ -17,7 +18,7 @@ def test_csv_lines_parse_back_to_the_same_doubles(spark, scratch):
     sinks.write_csv_lines(df, ["x", "y"], out)
     back = sorted(tuple(float(v) for v in r.value.split(",")) for r in spark.read.text(out).collect())
     assert back == sorted(vals)
-    with pytest.raises(Exception):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         sinks.write_csv_lines(df, ["x", "y"], out)                 # refuses an existing folder
     sinks.write_csv_lines(df, ["x", "y"], out, mode="overwrite")
 
@@ -70,8 +71,8 @@ def test_kmeans_resume_equals_an_uninterrupted_run(spark, scratch):
     for a, b in zip(resumed, full):
         assert abs(a[2] - b[2]) < 1e-9 and abs(a[3] - b[3]) < 1e-9
     assert sorted(os.listdir(f"{scratch}/cut/1")) == before
-    assert complete_steps(spark, f"{scratch}/cut") == sorted({r[0] for r in full})
-    with pytest.raises(Exception):
+    assert len(read_steps(spark, f"{scratch}/cut")) == len({r[0] for r in full})
+    with pytest.raises(FileExistsError, match="already exists"):
         jobs.kmeans_lines(lines, f"{scratch}/full")                 # refuses to overwrite
 
 
@@ -81,13 +82,35 @@ def test_empty_seed_list_is_rejected(spark, scratch):
         jobs.kmeans_lines(lines, f"{scratch}/k", seed_file="seeds/missing.txt")
 
 
-def test_centroid_history_folders_restore_ids(spark, scratch):
-    model = km.Model("m", [], history=[[(0, 1.0, 2.0, 5), (2, 3.5, 4.0, 1)], [(2, 3.0, 4.0, 6)]],
-                     steps=2)
-    sinks.write_centroid_history(km.history_frame(spark, model), f"{scratch}/h")
-    assert rows(read_history(spark, f"{scratch}/h")) == [(1, 0, 1.0, 2.0, 5), (1, 2, 3.5, 4.0, 1),
-                                                          (2, 2, 3.0, 4.0, 6)]
-    assert [r.value for r in spark.read.text(f"{scratch}/h/1").collect()] == ["1.0,2.0", "3.5,4.0"]
+def test_step_folders_restore_ids_and_overwriting_removes_old_steps(spark, scratch):
+    root = f"{scratch}/h"
+    start_steps(spark, root)
+    for i, step in enumerate([[(0, 1.0, 2.0, 5), (2, 3.5, 4.0, 1)], [(2, 1e-300, 4.0, 6)], [(2, 3.0, 4.0, 6)]], 1):
+        write_step(spark, root, i, step)
+    assert rows(read_history(spark, root)) == [(1, 0, 1.0, 2.0, 5), (1, 2, 3.5, 4.0, 1),
+                                               (2, 2, 1e-300, 4.0, 6), (3, 2, 3.0, 4.0, 6)]
+    assert [r.value for r in spark.read.text(f"{root}/1").collect()] == ["1.0,2.0", "3.5,4.0"]
+    with pytest.raises(FileExistsError, match="already exists"):
+        start_steps(spark, root)
+    start_steps(spark, root, overwrite=True)
+    write_step(spark, root, 1, [(4, 0.0, 0.0, 2)])
+    assert rows(read_history(spark, root)) == [(1, 4, 0.0, 0.0, 2)]
+
+
+@pytest.mark.parametrize("step", [1, 3])
+def test_a_crash_loses_only_the_step_being_written(spark, scratch, step):
+    lines, seed_file = _job_lines(spark), "seeds/other.txt"
+    lines = lines.withColumn("file_name", F.regexp_replace("file_name", "seeds/four", "seeds/other"))
+    full = rows(jobs.kmeans_lines(lines, f"{scratch}/full", seed_file))
+    assert max(r[0] for r in full) >= 3
+    out = f"{scratch}/crashed"
+    start_steps(spark, out)
+    with pytest.raises(jobs.Crash, match=f"step {step}"):
+        jobs.run_steps(jobs._job_points(lines), jobs._job_seeds(lines, seed_file), out, save=jobs._crash_in(step))
+    assert len(read_steps(spark, out)) == step - 1 and os.path.exists(f"{out}/{step}")
+    kept = {i: sorted(os.listdir(f"{out}/{i}")) for i in range(1, step)}
+    assert rows(jobs.resume_kmeans_lines(lines, out, seed_file=seed_file)) == full
+    assert kept == {i: sorted(os.listdir(f"{out}/{i}")) for i in range(1, step)}
 
 
 def test_job_seeds_skip_malformed_lines_and_number_the_rest(spark, scratch):
