@@ -194,10 +194,12 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(
             spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = (documents.withColumn("base", base_spans(F.col("text")))
              .withColumn("all", with_more_spans(F.col("text"), F.col("base"))))
     return found.select(
-        "doc_id", *(F.size(F.filter("base", lambda s, k=d.kind: s["kind"] == k)).cast("long")
-                    .alias(f"n_{d.kind}") for d in BASE_DETECTORS),
+        "doc_id", *(number(d.kind).alias(f"n_{d.kind}") for d in BASE_DETECTORS),
         F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("all").alias("spans"))

@@ -1,5 +1,6 @@
 """Personal data against Python's regular expressions, checksums, context and masking."""
 
+import hashlib
 import random
 import re
 
@@ -64,3 +65,12 @@ def test_masking_leaves_the_rest_unchanged(spark):
         assert (got[i] == t) or expected_spans(t)
     left = masked.select(F.size(F.filter(privacy.base_spans(F.col("text")), lambda s: s["kind"] == "email")).alias("n"))
     assert left.agg(F.sum("n")).first()[0] == 0
+
+
+def test_report_over_stored_documents(spark, tmp_path):
+    rows = [(1, "a@b.c or 1.2.3.4"), (2, None), (3, "plain")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in privacy.personal_data(spark, str(tmp_path)).collect()}
+    assert got[1].spans == "email:0:5,ip:9:16"
+    assert (got[1].n_email, got[1].n_ip, got[1].n_card, got[1].n_phone) == (1, 1, 0, 0)
+    assert got[2].spans == got[3].spans == "" and got[2].base_sha256 == hashlib.sha256(b"").hexdigest()
