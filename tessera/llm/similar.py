@@ -13,7 +13,7 @@ The join works in the metric space of Jaccard distances, and it is exact.
   inequality also to every pivot that is farther by no more than twice the reach.  The
   parts are divided again until they are small.
 * Regions that do not come apart hold points that are close together.  Their points are
-  compared with one pivot; then only points of different groups are compared.
+  compared with the most typical one; then only points of different groups are compared.
 * Pairs within the reach by their counts are compared by their full sets.
 
 Words are split at spaces and the control characters 9 to 13, with A to Z lower-cased.  A
@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, saved
+from tessera.llm.components import broadcast_if_small, connected_components, saved
 from tessera.llm.hashing import scramble, sequence_hashes, word_hashes
 from tessera.sources.tables import read_table
 
@@ -39,7 +39,8 @@ REGION = 64
 PIVOTS = 8
 MAX_DIVISIONS = 6
 _COUNTS = 128
-_HEAT_BITS = 18
+_BUCKET_BITS = 22
+_PARTS = 1 << 10
 
 
 def runs_of(text: str | None) -> np.ndarray:
@@ -48,37 +49,56 @@ def runs_of(text: str | None) -> np.ndarray:
     return np.unique(sequence_hashes(words, min(RUN, len(words)))) if len(words) else words
 
 
-def _common_runs(texts: DataFrame) -> np.ndarray:
-    """How far each of 2**18 buckets of runs exceeds the usual count."""
+def _bucket(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
+
+
+def _commonness(texts: DataFrame) -> np.ndarray:
+    """For each of 2**22 buckets of runs, how many runs fell into it, on a logarithmic scale."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(1 << _HEAT_BITS, np.int64)
+        n = np.zeros(1 << _BUCKET_BITS, np.uint32)
         for b in batches:
             for text in b.column("text"):
-                np.add.at(n, (runs_of(text.as_py()) >> np.uint64(64 - _HEAT_BITS)).astype(np.int64), 1)
-        usual = n.mean()
-        full = np.flatnonzero(n > usual + 3 * usual**0.5 + 1)
-        yield pa.RecordBatch.from_pydict({"bucket": full.astype(np.int32),
-                                          "n": (n[full] - usual).astype(np.int64)})
+                np.add.at(n, _bucket(runs_of(text.as_py())), 1)
+        if n.any():
+            yield pa.RecordBatch.from_pydict({
+                "part": np.arange(_PARTS), "n": [part.tobytes() for part in n.reshape(_PARTS, -1)]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for b in batches:
+            for part, n in zip(b.column("part").to_pylist(), b.column("n")):
+                total[part] = total.get(part, 0) + np.frombuffer(n.as_py(), np.uint32).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(total), pa.int64()),
+             pa.array([np.round(4 * np.log2(n + 1)).astype(np.uint8).tobytes() for n in total.values()],
+                      pa.binary())], ["part", "n"])
 
-    found = (texts.select("text").mapInArrow(count, "bucket int, n long")
-             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())  # at most 2**18 short rows
-    heat = np.zeros(1 << _HEAT_BITS, np.int64)
-    heat[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    return heat
+    found = (texts.select("text").mapInArrow(count, "part long, n binary")
+             .repartition("part").mapInArrow(add, "part long, n binary").toArrow())  # 4 MB in all
+    level = np.zeros((_PARTS, (1 << _BUCKET_BITS) // _PARTS), np.uint8)
+    for part, n in zip(found["part"].to_pylist(), found["n"]):
+        level[part] = np.frombuffer(n.as_py(), np.uint8)
+    return level.ravel()
 
 
 def _points(texts: DataFrame) -> DataFrame:
-    """doc_id, key (equal for equal sets), size, counts and first regions of every document."""
-    heat = texts.sparkSession.sparkContext.broadcast(_common_runs(texts))
+    """What the join needs to know of every document.
+
+    ``key`` is equal for equal sets, ``typical`` tells how common a document's runs are.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(_commonness(texts))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            keys, sizes, counts, regions = [], [], [], []
+            keys, sizes, typical, counts, regions = [], [], [], [], []
             for text in b.column("text"):
                 runs = runs_of(text.as_py())
                 n = len(runs)
-                order = np.lexsort((runs, heat.value[(runs >> np.uint64(64 - _HEAT_BITS)).astype(np.int64)]))
+                level = common.value[_bucket(runs)]
+                order = np.lexsort((runs, level))
+                typical.append(float(level.sum()) / max(1, n))
                 keys.append(int(scramble(np.array([scramble(runs).sum() + np.uint64(n)], np.uint64))
                                 .view(np.int64)[0]))
                 sizes.append(n)
@@ -88,10 +108,12 @@ def _points(texts: DataFrame) -> DataFrame:
                 regions.append(runs[order[:n - -(-4 * n // 5) + 1]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(counts, pa.binary()), pa.array(regions, pa.list_(pa.int64()))],
-                ["doc_id", "key", "size", "counts", "regions"])
+                 pa.array(typical, pa.float64()), pa.array(counts, pa.binary()),
+                 pa.array(regions, pa.list_(pa.int64()))],
+                ["doc_id", "key", "size", "typical", "counts", "regions"])
 
-    return texts.mapInArrow(describe, "doc_id long, key long, size long, counts binary, regions array<long>")
+    return texts.mapInArrow(describe, "doc_id long, key long, size long, typical double, counts binary, "
+                                      "regions array<long>")
 
 
 def _difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -104,7 +126,10 @@ def _reach(size: int) -> int:
 
 
 def _divide(large: DataFrame) -> DataFrame:
-    """Rows (region, key, size, counts) dealt among pivots of their region, with ``region`` anew."""
+    """Rows (region, key, size, early, counts) with the ``cell`` of each pivot that they go to.
+
+    Counts are left out again.
+    """
     pivots = (large.groupBy("region")
               .agg(*(F.min_by(F.struct("key", "counts"), F.xxhash64("key", F.lit(i))).alias(f"p{i}")
                      for i in range(PIVOTS)))
@@ -122,31 +147,39 @@ def _divide(large: DataFrame) -> DataFrame:
                 rows.extend([i] * len(cells))
                 regions.extend(cells.tolist())
             yield pa.RecordBatch.from_arrays(
-                [b.column(c).take(pa.array(rows, pa.int64())) for c in ("region", "key", "size", "counts")]
-                + [pa.array(regions, pa.int64())], ["region", "key", "size", "counts", "cell"])
+                [b.column(c).take(pa.array(rows, pa.int64())) for c in ("region", "key", "size", "early")]
+                + [pa.array(regions, pa.int64())], ["region", "key", "size", "early", "cell"])
 
-    return large.join(pivots, "region").select("region", "key", "size", "counts", "pivots").mapInArrow(
-        deal, "region long, key long, size long, counts binary, cell long")
+    return large.join(pivots, "region").select("region", "key", "size", "early", "counts", "pivots").mapInArrow(
+        deal, "region long, key long, size long, early boolean, cell long")
 
 
-def _pairs(left: DataFrame, right: DataFrame, different: str = "l.key < r.key") -> DataFrame:
-    """Pairs of points of one region that sizes and counts allow to be similar."""
+def _pairs(left: DataFrame, right: DataFrame, points: DataFrame, different: str) -> DataFrame:
+    """Pairs of points (region, key, size, early) that regions, sizes and counts allow to be similar."""
 
     @F.arrow_udf("boolean")
     def near(a: pa.Array, b: pa.Array, size: pa.Array) -> pa.Array:
         a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, _COUNTS) for x in (a, b))
         return pa.array(_difference(a, b) <= size.to_numpy() // 9)  # what 0.8 leaves of both sizes
 
-    return (left.alias("l").join(right.alias("r"), "region")
-            .filter(f"{different} AND 5 * least(l.size, r.size) >= 4 * greatest(l.size, r.size)")
-            .select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b"),
-                    F.col("l.counts").alias("x"), F.col("r.counts").alias("y"),
-                    F.expr("l.size + r.size").alias("sizes"))
-            .dropDuplicates(["a", "b"]).filter(near("x", "y", "sizes")).select("a", "b"))
+    pairs = (left.alias("l").join(right.alias("r"), "region")
+             .filter(f"{different} AND 5 * least(l.size, r.size) >= 4 * greatest(l.size, r.size)"
+                     " AND (l.early OR l.size > r.size) AND (r.early OR r.size > l.size)")
+             .select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b"),
+                     F.expr("l.size + r.size").alias("sizes")).distinct())
+    return (pairs.join(points.select(F.col("key").alias("a"), F.col("counts").alias("x")), "a")
+            .join(points.select(F.col("key").alias("b"), F.col("counts").alias("y")), "b")
+            .filter(near("x", "y", "sizes")).select("a", "b"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets have a similarity of 0.8 or more."""
+def _similar(pairs: DataFrame, texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """The pairs of keys whose sets have a similarity of 0.8 or more."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays(
+                [b.column("key"), pa.array([runs_of(t.as_py()).view(np.int64).tobytes()
+                                            for t in b.column("text")], pa.binary())], ["key", "runs"])
 
     @F.arrow_udf("boolean")
     def similar(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -157,6 +190,9 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             out.append(100 * both >= 80 * (len(a) + len(b) - both))
         return pa.array(out, pa.bool_())
 
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = broadcast_if_small(saved(copies.select("doc_id", "key").join(keys, "key")))
+    sets = saved(texts.join(wanted, "doc_id").select("key", "text").mapInArrow(pack, "key long, runs binary"))
     return (pairs.join(sets.select(F.col("key").alias("a"), F.col("runs").alias("x")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("runs").alias("y")), "b")
             .filter(similar("x", "y")).select("a", "b"))
@@ -170,41 +206,45 @@ def similar_groups(documents: DataFrame, region: int = REGION) -> DataFrame:
     """
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     points = saved(_points(texts))
-    rows = points.filter("size > 0").select(F.explode("regions").alias("region"), "key")
-    shared = (rows.groupBy("region").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-              .filter("low < high").select("region"))
+    rows = points.filter("size > 0").select("key", "size", F.posexplode("regions").alias("place", "region"))
+    # A set shares one of its first n - ceil(8 n / 9) + 1 runs with any similar set as large or larger.
+    rows = rows.select("region", "key", "size", (F.col("place") <= F.floor(F.col("size") / 9)).alias("early"))
+    shared = (rows.groupBy("region").agg(F.min("key").alias("low"), F.max("key").alias("high"),
+                                         F.max("early").alias("early"))
+              .filter("low < high AND early").select("region"))
     copies = points.filter("size > 0").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("counts").alias("counts"))
-    now = saved(rows.join(shared, "region").distinct().join(copies.drop("doc_id"), "key"))
+        F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts"),
+        F.first("typical").alias("typical"))
+    counts = copies.select("key", "counts")
+    now = saved(rows.join(shared, "region").distinct())
 
     pairs, dense = None, None
     for division in range(MAX_DIVISIONS + 1):
         sizes = now.groupBy("region").agg(F.count("*").alias("n"))
         now = now.join(sizes, "region")
-        small, large = now.filter(F.col("n") <= region), now.filter(F.col("n") > region)
-        found = _pairs(small, small)
+        small, large = now.filter(F.col("n") <= region), now.filter(F.col("n") > region).drop("n")
+        found = _pairs(small, small, counts, "l.key < r.key")
         pairs = found if pairs is None else pairs.unionByName(found)
         if large.isEmpty():
             break
-        parts = saved(_divide(large.drop("n")))
+        parts = saved(_divide(large.join(counts, "key")))
         # A division that copies most points into most parts leads nowhere.
-        copied = (parts.groupBy("region").agg(F.count("*").alias("copies")).join(sizes, "region")
-                  .select("region", (F.col("copies") > 2 * F.col("n")).alias("close"))
-                  if division < MAX_DIVISIONS else sizes.select("region", F.lit(True).alias("close")))
-        close = large.join(copied.filter("close"), "region").select("region", "key", "size", "counts")
+        copied = parts.groupBy("region").agg(F.count("*").alias("copies")).join(sizes, "region")
+        copied = copied.select("region", ((F.col("copies") > 2 * F.col("n"))
+                                          | F.lit(division == MAX_DIVISIONS)).alias("close"))
+        close = large.join(copied.filter("close"), "region").drop("close")
         dense = close if dense is None else dense.unionByName(close)
         now = saved(parts.join(copied.filter("NOT close"), "region").select(
-            F.xxhash64("region", "cell").alias("region"), "key", "size", "counts").distinct())
+            F.xxhash64("region", "cell").alias("region"), "key", "size", "early").distinct())
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key"))
     if dense is not None:
         dense = saved(dense)
-        centre = dense.groupBy("region").agg(F.min_by(F.struct("key", "size", "counts"), "key").alias("c"))
-        pairs = pairs.unionByName(_pairs(dense, centre.select("region", "c.*"), "l.key <> r.key"))
-        wanted = wanted.unionByName(dense.select("key"))
+        # The text that near copies come from has the most common runs of them all.
+        centre = dense.join(copies.select("key", "typical"), "key").groupBy("region").agg(
+            F.max_by(F.struct("key", "size", "early"), F.struct("typical", "key")).alias("c"))
+        pairs = pairs.unionByName(_pairs(dense, centre.select("region", "c.*"), counts, "l.key <> r.key"))
     pairs = saved(pairs.distinct())
-    sets = saved(_sets(texts, copies.select("doc_id", "key").join(wanted.distinct(), "key")))
-    links = saved(_similar(pairs, sets))
+    links = saved(_similar(pairs, texts, copies))
     groups = connected_components(links)
     if dense is not None:
         part = (dense.join(groups.withColumnRenamed("node", "key"), "key", "left")
@@ -212,8 +252,8 @@ def similar_groups(documents: DataFrame, region: int = REGION) -> DataFrame:
         largest = (part.groupBy("region", "component").agg(F.count("*").alias("n"))
                    .groupBy("region").agg(F.max_by("component", F.struct("n", "component")).alias("main")))
         others = part.join(largest, "region").filter("component <> main")
-        more = _similar(_pairs(others, part, "l.component <> r.component"), sets)
-        groups = connected_components(links.unionByName(more))
+        more = saved(_pairs(others, part, counts, "l.component <> r.component"))
+        groups = connected_components(links.unionByName(_similar(more, texts, copies)))
 
     named = (points.filter("size > 0").select("doc_id", "key", "size")
              .join(groups.withColumnRenamed("node", "key"), "key", "left")
@@ -225,22 +265,11 @@ def similar_groups(documents: DataFrame, region: int = REGION) -> DataFrame:
                 "doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))))
 
 
-def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """key and packed runs of the documents in ``wanted`` (doc_id, key)."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield pa.RecordBatch.from_arrays(
-                [b.column("key"), pa.array([runs_of(t.as_py()).view(np.int64).tobytes()
-                                            for t in b.column("text")], pa.binary())], ["key", "runs"])
-
-    return texts.join(wanted, "doc_id").select("key", "text").mapInArrow(pack, "key long, runs binary")
-
-
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of every group, with its own columns."""
+    """``documents`` without those that lead to a similar document with a smaller doc_id."""
     groups = similar_groups(documents)
-    return documents.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    others = saved(groups.filter("doc_id <> component_id").select("doc_id").distinct())
+    return documents.join(broadcast_if_small(others), "doc_id", "left_anti").select(*documents.columns)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
