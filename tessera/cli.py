@@ -28,8 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     j = sub.add_parser("spatial-join", help="pairs of rectangle and point lines, written as text")
     j.add_argument("--input", action="append", required=True)
     j.add_argument("--output", required=True)
-    j.add_argument("--quarantine", help="folder for the malformed lines (Parquet)")
-    j.add_argument("--strict", action="store_true", help="stop if any file has a malformed line")
+    j.add_argument("--quarantine", help="folder for the malformed lines (default: OUTPUT-malformed)")
     j.add_argument("--overwrite", action="store_true")
 
     k = sub.add_parser("kmeans", help="k-means from a seed file, one folder per step")
@@ -52,6 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     o.add_argument("--k", type=int, required=True)
     o.add_argument("--overwrite", action="store_true")
 
+    for files in (j, k, o):
+        files.add_argument("--strict", action="store_true", help="stop if any file has a malformed line")
+
     g = sub.add_parser("generate", help="seeded synthetic table written as headerless lines")
     g.add_argument("table", choices=["points", "rectangles", "customers", "transactions"])
     g.add_argument("--n", type=int)
@@ -69,10 +71,11 @@ def main(argv: list[str] | None = None) -> int:
     from tessera.sources import coords, sinks
     from tessera.sources.text_lines import read_text_lines
 
+    if getattr(args, "strict", False):
+        inputs = [args.points] if args.command == "kmeans" else args.input
+        for path in [inputs] if isinstance(inputs, str) else inputs:
+            coords.require_accepted(read_text_lines(spark, path))
     if args.command == "spatial-join":
-        if args.strict:
-            for path in args.input:
-                coords.require_accepted(read_text_lines(spark, path))
         jobs.run_spatial_join(spark, args.input, args.output, args.overwrite, args.quarantine)
     elif args.command == "kmeans":
         lines = read_text_lines(spark, args.points)

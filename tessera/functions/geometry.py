@@ -46,12 +46,6 @@ def distance(ax, ay, bx, by) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
-def squared_distance(ax, ay, bx, by) -> Column:
-    dx = _lit_or_col(ax) - _lit_or_col(bx)
-    dy = _lit_or_col(ay) - _lit_or_col(by)
-    return dx * dx + dy * dy
-
-
 def _lit_or_col(v) -> Column:
     if isinstance(v, Column):
         return v
@@ -82,8 +76,3 @@ def rect_within(rx, ry, height, width, wx, wy, wheight, wwidth) -> Column:
         _lit_or_col, (rx, ry, height, width, wx, wy, wheight, wwidth))
     return ((rx >= wx) & (ry >= wy)
             & (rx + width <= wx + wwidth) & (ry + height <= wy + wheight))
-
-
-def unbounded_cell(v, size) -> Column:
-    """Index of the half-open cell of side ``size`` on an unbounded grid."""
-    return F.floor(_lit_or_col(v) / _lit_or_col(size)).cast("long")

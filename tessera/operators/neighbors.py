@@ -22,10 +22,9 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.geometry import all_finite, distance
-from tessera.operators.skew import DEFAULT_MAX_HOT_KEYS, rows_per_task, salted_join
+from tessera.operators.skew import salted_join
 
 # Cells are this much wider than the radius, so that rounding in x / side can
 # never put a true pair two cells apart (safe for cell indices up to ~1e9).
@@ -51,6 +50,13 @@ def _check_radius(radius: float) -> float:
 # offsets below cannot overflow; far-away points share edge cells, which only
 # adds candidates that the distance test then rejects.
 _CELL_LIMIT = 1 << 60
+# Up to this index, rounding moves a cell's border by less than a thousandth of the cell.
+# Points beyond are never judged by their cell, only by distances.
+_EXACT_CELLS = float(1 << 40)
+
+
+def _beyond_exact_cells(x: str, y: str, side: float):
+    return F.greatest(F.abs(x), F.abs(y)) >= F.lit(side * _EXACT_CELLS)
 
 
 def _cell(v, side: float):
@@ -154,40 +160,18 @@ def neighbor_counts(points: DataFrame, radius: float, key="point_id", x: str = "
     return sums.select(*keys, x, y, (F.col("_sum") - 1).cast("long").alias("neighbors"))
 
 
-def _drop_hot_cells(df: DataFrame, counts: DataFrame, cells: list[str], threshold: int,
-                    max_hot: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Remove rows of cells holding more than ``threshold`` rows, before any shuffle.
-
-    The cells are found from ``counts`` and broadcast; there are at most
-    ``max_hot`` of them because the threshold doubles until that holds.
-    """
-    while True:
-        rows = counts.filter(F.col("_n") > threshold).select(*cells).limit(max_hot + 1).collect()
-        if len(rows) <= max_hot:
-            break
-        threshold *= 2
-    if not rows:
-        return df
-    schema = T.StructType([T.StructField(c, T.LongType(), True) for c in cells])
-    hot = df.sparkSession.createDataFrame([tuple(r) for r in rows], schema)
-    return df.join(F.broadcast(hot), cells, "left_anti")
-
-
 def outlier_candidates(points: DataFrame, radius: float, k: int, keys: list[str],
-                       x: str, y: str, rows_per_task_hint: int | None = None,
-                       copies: bool = False) -> DataFrame:
+                       x: str, y: str, copies: bool = False) -> DataFrame:
     """Rows that may have fewer than ``k`` neighbours: those in pruning cells of at most ``k`` points."""
     side = radius / PRUNE_DIVISOR
-    fine = (points.withColumn("_fx", F.floor(F.col(x) / F.lit(side)))
+    far = _beyond_exact_cells(x, y, side)
+    fine = (points.filter(~far).withColumn("_fx", F.floor(F.col(x) / F.lit(side)))
                   .withColumn("_fy", F.floor(F.col(y) / F.lit(side))))
     n = F.count_distinct(*keys) if copies else F.count(F.lit(1))
-    counts = fine.groupBy("_fx", "_fy").agg(n.alias("_n"))
-    # A cell over the task threshold is far above k and cannot hold a
-    # candidate: drop its rows map-side so no task receives all of them.
-    threshold = max(rows_per_task(points, rows_per_task_hint), k + 1)
-    fine = _drop_hot_cells(fine, counts, ["_fx", "_fy"], threshold)
-    sparse = counts.filter(F.col("_n") <= k).select("_fx", "_fy")
-    return fine.join(sparse, ["_fx", "_fy"], "left_semi").drop("_fx", "_fy")
+    sparse = fine.groupBy("_fx", "_fy").agg(n.alias("_n")).filter(F.col("_n") <= k)
+    # A crowded cell has no row on the right, so Spark may split its rows freely.
+    near = fine.join(sparse.select("_fx", "_fy"), ["_fx", "_fy"], "left_semi").drop("_fx", "_fy")
+    return near.unionByName(points.filter(far))
 
 
 def distance_outliers(points: DataFrame, radius: float, k: int, key="point_id",
@@ -210,7 +194,7 @@ def distance_outliers(points: DataFrame, radius: float, k: int, key="point_id",
     pts = points.filter(all_finite(x, y)).select(*keys, x, y)
     if k == 0:
         return pts.withColumn("neighbors", F.lit(0).cast("long")).filter(F.lit(False))
-    cand = outlier_candidates(pts, r, k, keys, x, y, rows_per_task_hint, copies)
+    cand = outlier_candidates(pts, r, k, keys, x, y, copies)
     if copies:
         # Candidates sit in sparse cells: de-duplicating them is cheap, and a
         # home row must be counted once.
@@ -239,14 +223,19 @@ def approx_neighbor_counts(points: DataFrame, radius: float, slack: float, key="
     snapped cells (with weights) whose centres are closer than ``r + s sqrt 2``
     catches every true neighbour and nothing beyond ``r (1 + slack)``.  Dense
     regions collapse to few cells, so the work stays near linear where an
-    exact count is quadratic.
+    exact count is quadratic.  Points too far out for exact cells are counted
+    exactly.
     """
     r = _check_radius(radius)
     if not (slack > 0 and math.isfinite(slack)):
         raise ValueError("slack must be finite and positive")
     keys = _keys(key)
     s = slack * r / (2.0 * math.sqrt(2.0))
-    pts = (points.filter(all_finite(x, y)).select(*keys, x, y)
+    valid = points.filter(all_finite(x, y)).select(*keys, x, y)
+    far = _beyond_exact_cells(x, y, s)
+    exact = neighbor_counts_for(valid.filter(far), valid, r, keys, x, y, rows_per_task_hint)
+    # Points a little farther out than those counted here may still be their neighbours.
+    pts = (valid.filter(~_beyond_exact_cells(x, y, 2 * s))
            .withColumn("_sx", F.floor(F.col(x) / F.lit(s)))
            .withColumn("_sy", F.floor(F.col(y) / F.lit(s))))
     cells = (pts.groupBy("_sx", "_sy").agg(F.count(F.lit(1)).alias("w"))
@@ -258,4 +247,5 @@ def approx_neighbor_counts(points: DataFrame, radius: float, slack: float, key="
                          rows_per_task_hint=rows_per_task_hint, hx="_mx", hy="_my")
     joined = salted_join(pts, sums.select("_sx", "_sy", "_sum"), ["_sx", "_sy"], keys,
                          ["_sx", "_sy"], rows_per_task_hint)
-    return joined.select(*keys, (F.col("_sum") - 1).cast("long").alias("neighbors"))
+    return (joined.filter(~far).select(*keys, (F.col("_sum") - 1).cast("long").alias("neighbors"))
+            .unionByName(exact.select(*keys, "neighbors")))

@@ -1,30 +1,29 @@
 """Equi-joins that split hot keys across many tasks.
 
 A plain shuffle join sends every row of one key to one task, so a key holding
-a third of a table would stall the job on one executor.  ``salted_join``
-counts the rows per key on both sides first (a partial aggregation, so the
-count itself is cheap and skew-proof).  A key with ``L`` left rows and ``R``
-right rows gets ``a = ceil(L / T)`` left salts and ``b = ceil(R / T)`` right
-salts.  Each left row of the key picks one of the ``a`` salts from a hash of
-its identity and is copied to the ``b`` right salts, and symmetrically.  Every
-left/right pair of the key then meets in exactly one of the ``a * b`` tasks,
-each with about ``2 T`` input rows.  Keys below the threshold join unchanged.
-
-The table of hot keys is broadcast.  Its size is bounded: at most
-``max_hot_keys`` rows, because the threshold doubles until that holds.
+a third of a table would stall the job on one executor.  ``salted_join`` first
+estimates the rows per key on both sides from a sample.  A key is split when it
+has more than ``T`` rows on a side or more than ``PAIRS_PER_TASK`` pairs, so the
+limit is on work, not only on rows.  It gets ``a`` left and ``b`` right salts:
+each left row picks one of the ``a`` from a hash of its identity and is copied
+to the ``b`` right salts, and symmetrically, so every pair of the key meets in
+exactly one of the ``a * b`` tasks.  Other keys join unchanged.
+
+The sample decides only how the work is split, never the result.  All hot keys
+are split; there are at most as many as the threshold fits into the table.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_TASK = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 10_000
+PAIRS_PER_TASK = 1_000_000_000
+# Sampled rows that a key at the threshold has, about.
+SAMPLED_ROWS = 300
+# More hot keys than this are joined by a shuffle instead of being sent to every task.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def rows_per_task(df: DataFrame, override: int | None = None) -> int:
@@ -35,41 +34,30 @@ def rows_per_task(df: DataFrame, override: int | None = None) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_TASK
 
 
-def hot_keys(left: DataFrame, right: DataFrame, keys: list[str],
-             threshold: int, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS):
-    """Rows ``(keys..., left_salts, right_salts)`` for keys over the threshold on either side.
-
-    Returns a list of tuples, at most ``max_hot_keys`` long, or an empty list.
-    """
+def hot_keys(left: DataFrame, right: DataFrame, keys: list[str], threshold: int,
+             pairs: int = PAIRS_PER_TASK) -> DataFrame:
+    """Rows ``(keys..., _ls, _rs)``: the left and right salts of every key that must be split."""
+    side = min(threshold, pairs ** 0.5)  # rows on both sides that make a full task
+    part = min(1.0, SAMPLED_ROWS / side)
     # Both sides' keys in one partial aggregation: a single shuffle of per-task counts.
     tagged = (left.select(*keys, F.lit(1).alias("_l"), F.lit(0).alias("_r"))
               .unionByName(right.select(*keys, F.lit(0).alias("_l"), F.lit(1).alias("_r"))))
-    counts = (tagged.groupBy(*keys).agg(F.sum("_l").alias("_ln"), F.sum("_r").alias("_rn"))
-              .filter((F.col("_ln") > threshold) | (F.col("_rn") > threshold)))
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        while True:
-            rows = (counts.filter((F.col("_ln") > threshold) | (F.col("_rn") > threshold))
-                    .limit(max_hot_keys + 1).collect())
-            if len(rows) <= max_hot_keys:
-                break
-            threshold *= 2
-    finally:
-        counts.unpersist()
-    out = []
-    for r in rows:
-        ln = r["_ln"] or 0
-        rn = r["_rn"] or 0
-        out.append(tuple(r[k] for k in keys)
-                   + (max(1, math.ceil(ln / threshold)), max(1, math.ceil(rn / threshold))))
-    return out
+    counts = tagged.sample(part, seed=1).groupBy(*keys).agg(
+        (F.sum("_l") / part).alias("_ln"), (F.sum("_r") / part).alias("_rn"))
+    n, m = F.greatest("_ln", F.lit(1.0)), F.greatest("_rn", F.lit(1.0))
+
+    def salts(own, other):
+        by_pairs = own * F.least(other, F.lit(float(side))) / F.lit(float(pairs))
+        return F.ceil(F.greatest(own / threshold, by_pairs, F.lit(1.0))).cast("int")
+
+    return (counts.select(*keys, salts(n, m).alias("_ls"), salts(m, n).alias("_rs"))
+            .filter("_ls > 1 OR _rs > 1"))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str],
                 left_identity: list[str], right_identity: list[str],
-                rows_per_task_hint: int | None = None,
-                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` that splits keys with more than ``T`` rows on either side.
+                rows_per_task_hint: int | None = None, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` that splits keys with too much work for one task.
 
     ``left_identity`` and ``right_identity`` name columns that tell rows of one
     key apart (their hash picks the salt).  Filters applied to the result are
@@ -83,20 +71,15 @@ def salted_join(left: DataFrame, right: DataFrame, keys: list[str],
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    threshold = rows_per_task(left, rows_per_task_hint)
-    hot = hot_keys(left, right, keys, threshold, max_hot_keys)
+    hot = hot_keys(left, right, keys, rows_per_task(left, rows_per_task_hint))
     if how != "inner":
-        hot = [h[:-1] + (1,) for h in hot if h[-2] > 1]
-    if not hot:
+        hot = hot.filter("_ls > 1").withColumn("_rs", F.lit(1))
+    hot = hot.cache()
+    found = hot.count()
+    if not found:
+        hot.unpersist()
         return left.join(right, keys, how)
-
-    key_fields = [f for f in left.schema.fields if f.name in keys]
-    key_fields = [next(f for f in key_fields if f.name == k) for k in keys]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [T.StructField("_ls", T.IntegerType(), False),
-           T.StructField("_rs", T.IntegerType(), False)])
-    hot_df = F.broadcast(left.sparkSession.createDataFrame(hot, schema))
+    hot_df = F.broadcast(hot) if found <= MAX_BROADCAST_KEYS else hot
 
     def salt(df, identity, own, other, own_col, other_col):
         joined = df.join(hot_df, keys, "left")

@@ -112,24 +112,16 @@ def assign_rectangle_cells(rects: DataFrame, grid: Grid = Grid()) -> DataFrame:
     return r.withColumn("cell_id", grid.cell_id(F.col("_c"), F.col("_r"))).drop("_c", "_r")
 
 
-def cell_counts(points: DataFrame, size: float, cells: int, x: str = "x", y: str = "y",
-                key: str = "point_id") -> DataFrame:
-    """Distinct keys per cell of a ``cells`` by ``cells`` grid of side ``size`` from the origin."""
-    grid = Grid(0.0, 0.0, size * cells, size * cells, cells, cells, side=size)
-    return (assign_point_cells(points, grid, x, y)
-            .groupBy("cell_id").agg(F.count_distinct(key).alias("points")))
-
-
 # --- the range join -------------------------------------------------------
 
 LEVEL_FACTOR = 4.0
 
 
 def default_cell_size(rects: DataFrame) -> float:
-    """Mean of the larger extent of the rectangles: one small single-row aggregate."""
+    """Median of the larger extent of the rectangles, which a few huge ones do not move."""
     row = (rects.filter(all_finite("x", "y", "height", "width")
                         & (F.col("height") >= 0) & (F.col("width") >= 0))
-           .agg(F.avg(F.greatest("height", "width")).alias("m")).collect()[0])
+           .agg(F.percentile_approx(F.greatest("height", "width"), 0.5).alias("m")).collect()[0])
     m = row["m"]
     if m is None or not math.isfinite(m) or m <= 0:
         return 1.0
@@ -140,6 +132,52 @@ def _level_size(base: float, level) -> F.Column:
     return F.lit(base) * F.pow(F.lit(LEVEL_FACTOR), level)
 
 
+def _with_level(rects: DataFrame, base: float) -> DataFrame:
+    """Valid rectangles with the lowest grid level on which they span at most two cells a side."""
+    ratio = F.greatest("height", "width") / F.lit(2.0 * base)
+    level = F.when(ratio <= 1.0, F.lit(0)).otherwise(F.ceil(F.log(LEVEL_FACTOR, ratio))).cast("int")
+    return (rects.filter(all_finite("x", "y", "height", "width")
+                         & (F.col("height") >= 0) & (F.col("width") >= 0)).withColumn("_level", level))
+
+
+def _with_cells(rects: DataFrame, base: float) -> DataFrame:
+    """One row per cell of level ``_level`` that a rectangle touches."""
+    size = _level_size(base, F.col("_level"))
+    return (rects.withColumn("_cx", F.explode(F.sequence(
+                F.floor(F.col("x") / size), F.floor((F.col("x") + F.col("width")) / size))))
+            .withColumn("_cy", F.explode(F.sequence(
+                F.floor(F.col("y") / size), F.floor((F.col("y") + F.col("height")) / size)))))
+
+
+def rectangle_overlaps(rects: DataFrame, key: str = "rect_id", cell_size: float | None = None,
+                       rows_per_task: int | None = None) -> DataFrame:
+    """Pairs of rectangles that share at least one point, with the area they share.
+
+    The larger one of a pair (by grid level) waits in the cells of its level, and the
+    other visits them.  A pair counts in the one cell that holds the lower left corner
+    of the shared part.  Returns ``key``, ``other_id`` (the higher key) and ``area``.
+    """
+    base = float(cell_size) if cell_size else default_cell_size(rects)
+    own = _with_level(rects.select(key, "x", "y", "height", "width"), base)
+    levels = [row["_level"] for row in own.select("_level").distinct().collect()]
+    visits = (own.withColumnRenamed("_level", "own").withColumn(
+        "_level", F.explode(F.array(*[F.lit(v) for v in levels]).cast("array<int>"))).filter("_level >= own"))
+    waiting = _with_cells(own, base).select("_level", "_cx", "_cy", *(
+        F.col(c).alias(f"a_{c}") for c in (key, "x", "y", "height", "width")))
+    visits = _with_cells(visits, base).select("_level", "_cx", "_cy", "own", *(
+        F.col(c).alias(f"b_{c}") for c in (key, "x", "y", "height", "width")))
+    met = salted_join(waiting, visits, ["_level", "_cx", "_cy"], [f"a_{key}"], [f"b_{key}"], rows_per_task)
+    left, low = F.greatest("a_x", "b_x"), F.greatest("a_y", "b_y")
+    width = F.least(F.expr("a_x + a_width"), F.expr("b_x + b_width")) - left
+    height = F.least(F.expr("a_y + a_height"), F.expr("b_y + b_height")) - low
+    size = _level_size(base, F.col("_level"))
+    first = (F.floor(left / size) == F.col("_cx")) & (F.floor(low / size) == F.col("_cy"))
+    once = (F.col("own") < F.col("_level")) | (F.col(f"a_{key}") < F.col(f"b_{key}"))
+    return (met.filter((width >= 0) & (height >= 0) & first & once & (F.col(f"a_{key}") != F.col(f"b_{key}")))
+            .select(F.least(f"a_{key}", f"b_{key}").alias(key), F.greatest(f"a_{key}", f"b_{key}").alias("other_id"),
+                    (width * height).alias("area")))
+
+
 def spatial_join(points: DataFrame, rects: DataFrame, point_key, rect_key,
                  cell_size: float | None = None, rows_per_task: int | None = None) -> DataFrame:
     """Inner range join: one row per rectangle and point inside it, edges included.
@@ -163,22 +201,11 @@ def spatial_join(points: DataFrame, rects: DataFrame, point_key, rect_key,
     rect_key = [rect_key] if isinstance(rect_key, str) else list(rect_key)
     base = float(cell_size) if cell_size else default_cell_size(rects)
 
-    r = (rects.filter(all_finite("x", "y", "height", "width")
-                      & (F.col("height") >= 0) & (F.col("width") >= 0)))
-    extent = F.greatest("height", "width")
-    ratio = extent / F.lit(2.0 * base)
-    level = F.when(ratio <= 1.0, F.lit(0)).otherwise(
-        F.ceil(F.log(LEVEL_FACTOR, ratio))).cast("int")
-    r = r.withColumn("_level", level)
+    r = _with_level(rects, base)
     levels = sorted(row["_level"] for row in r.select("_level").distinct().collect())
     if not levels:
         levels = [0]
-
-    size = _level_size(base, F.col("_level"))
-    r = (r.withColumn("_cx", F.explode(F.sequence(
-            F.floor(F.col("x") / size), F.floor((F.col("x") + F.col("width")) / size))))
-          .withColumn("_cy", F.explode(F.sequence(
-            F.floor(F.col("y") / size), F.floor((F.col("y") + F.col("height")) / size)))))
+    r = _with_cells(r, base)
 
     p = (points.filter(all_finite("x", "y"))
          .withColumnRenamed("x", "px").withColumnRenamed("y", "py")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import scratch_path
 from tessera.sources import coords
 from tessera.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "coord_lines").select("file_name", "line_no", "body")
@@ -23,13 +28,23 @@ def read_rect_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_seed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seed centroids numbered by line order, from seed files without malformed lines."""
-    return coords.read_seed_files(lines(spark, tables_dir))
+    """Seed centroids numbered by line order, from seed files without malformed lines.
+
+    Rejected files are reported in a table in the shared scratch folder and in the log.
+    """
+    found, report = lines(spark, tables_dir), scratch_path(spark, "rejected-seed-files")
+    coords.rejected_seed_files(found).write.parquet(report)
+    rejected = spark.read.parquet(report).count()
+    if rejected:
+        log.warning("%d seed files rejected; see %s", rejected, report)
+    return coords.read_seed_files(found)
 
 
 def coord_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every malformed coordinate line with a reason, so bad input is set aside, not lost."""
-    return coords.coord_line_quarantine(lines(spark, tables_dir))
+    """Write every malformed coordinate line, with a reason, to a table of its own."""
+    path = scratch_path(spark, "malformed-lines")
+    coords.coord_line_quarantine(lines(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def coord_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,6 +78,11 @@ def spatial_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_rows(spark, tables_dir, ["rect_id", "point_id"])
 
 
+def rect_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of rectangles that overlap or touch, with the area they share."""
+    return sp.rectangle_overlaps(rectangles(spark, tables_dir, reuse=True))
+
+
 def points_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points inside the window labelled ``center``."""
     w = named_window(spark, tables_dir, "center")
@@ -262,3 +267,13 @@ POINTS_PER_RECTANGLE_SQL = _WITH + (
 RECTANGLES_PER_POINT_SQL = _WITH + (
     f"SELECT p.point_id, COUNT(r.rect_id) AS rects FROM vp p LEFT JOIN vr r ON {_INSIDE} "
     "GROUP BY p.point_id")
+
+RECTANGLE_OVERLAPS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM geo_rects WHERE isfinite(x) AND isfinite(y) AND isfinite(height)
+           AND isfinite(width) AND height >= 0 AND width >= 0)
+SELECT a.rect_id, b.rect_id AS other_id,
+       (least(a.x + a.width, b.x + b.width) - greatest(a.x, b.x))
+       * (least(a.y + a.height, b.y + b.height) - greatest(a.y, b.y)) AS area
+FROM r a JOIN r b ON a.rect_id < b.rect_id AND a.x <= b.x + b.width AND b.x <= a.x + a.width
+  AND a.y <= b.y + b.height AND b.y <= a.y + a.height
+"""

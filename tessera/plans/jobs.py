@@ -24,7 +24,7 @@ from tessera.session import scratch_path
 from tessera.sources import coords
 from tessera.sources.airfields import read_airfield_objects
 from tessera.sources.centroid_folders import read_history, read_steps, start_steps, write_step
-from tessera.sources.sinks import write_csv_lines, write_keyed_text
+from tessera.sources.sinks import path_exists, write_csv_lines, write_keyed_text
 from tessera.sources.tables import read_table
 from tessera.sources.text_lines import read_text_lines
 
@@ -57,28 +57,45 @@ def spatial_join_lines(lines: DataFrame) -> DataFrame:
                         "x", "y", "height", "width", "px", "py")
 
 
+def set_aside(lines: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
+    """Write the malformed lines with their reasons to ``folder``, and read them from there."""
+    coords.coord_line_quarantine(lines).write.mode(
+        "overwrite" if overwrite else "errorifexists").parquet(folder)
+    return lines.sparkSession.read.parquet(folder)
+
+
 def spatial_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The spatial join job over the ``coord_lines`` table."""
-    return spatial_join_lines(_coord_lines(spark, tables_dir))
+    """The spatial join job over the ``coord_lines`` table; malformed lines are set aside."""
+    lines = _coord_lines(spark, tables_dir)
+    set_aside(lines, scratch_path(spark, "malformed-lines"))
+    return spatial_join_lines(lines)
 
 
 def run_spatial_join(spark: SparkSession, inputs: list[str], output: str,
                      overwrite: bool = False, quarantine: str | None = None) -> DataFrame:
     """Read point and rectangle files, write the pairs as ``x,y,height,width,px,py`` lines.
 
-    Malformed lines are skipped; with ``quarantine`` they are also written
-    there with their file name, line number and reason.
+    Malformed lines are set aside in ``quarantine``, by default ``<output>-malformed``.
     """
+    refuse_existing(spark, output, overwrite)
     lines = _read_all(spark, inputs)
-    if quarantine:
-        coords.coord_line_quarantine(lines).write.mode(
-            "overwrite" if overwrite else "errorifexists").parquet(quarantine)
+    set_aside(lines, quarantine or malformed_folder(output), overwrite)
     pairs = spatial_join_lines(lines)
     write_csv_lines(pairs, ["x", "y", "height", "width", "px", "py"], output,
                     mode="overwrite" if overwrite else "errorifexists")
     return pairs
 
 
+def malformed_folder(output: str) -> str:
+    return f"{output.rstrip('/')}-malformed"
+
+
+def refuse_existing(spark: SparkSession, output: str, overwrite: bool) -> None:
+    """Stop before any work if the output is there and must stay."""
+    if not overwrite and path_exists(spark, output):
+        raise FileExistsError(f"output folder already exists: {output}")
+
+
 def _read_all(spark: SparkSession, inputs: list[str]) -> DataFrame:
     frames = [read_text_lines(spark, p) for p in inputs]
     out = frames[0]
@@ -199,12 +216,15 @@ def outlier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_outliers(spark: SparkSession, input_path: str, output: str, radius: float, k: int,
                  overwrite: bool = False) -> DataFrame:
-    """Read point files, write the outliers as ``x,y`` lines."""
+    """Read point files, write the outliers as ``x,y`` lines; set malformed lines aside."""
     if not (math.isfinite(radius) and radius > 0):
         raise ValueError("radius must be finite and positive")
     if k < 0:
         raise ValueError("k must be at least 0")
-    out = outlier_lines(read_text_lines(spark, input_path), radius, k)
+    refuse_existing(spark, output, overwrite)
+    lines = read_text_lines(spark, input_path)
+    set_aside(lines, malformed_folder(output), overwrite)
+    out = outlier_lines(lines, radius, k)
     write_csv_lines(out, ["x", "y"], output, mode="overwrite" if overwrite else "errorifexists")
     return out
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import parse_decimal
+from tessera.session import scratch_path
 
 # Leading numeric fields each kind of file needs, and their names in order.
 FIELDS = {
@@ -42,7 +43,7 @@ def with_parsed_fields(lines: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _of_kind(lines: DataFrame, kind: str) -> DataFrame:
-    return with_parsed_fields(lines.filter(file_kind("file_name") == kind), FIELDS[kind])
+    return with_parsed_fields(lines.filter(F.col("file_name").startswith(f"{kind}/")), FIELDS[kind])
 
 
 def read_point_lines(lines: DataFrame) -> DataFrame:
@@ -121,11 +122,20 @@ class RejectedInput(ValueError):
 
 
 def require_accepted(lines: DataFrame) -> None:
-    """Stop with ``RejectedInput`` if any file holds a malformed line."""
-    bad = coord_file_check(lines).filter(~F.col("accepted")).limit(20).collect()
-    if bad:
-        names = ", ".join(f"{r['file_name']} ({r['malformed']} malformed)" for r in bad)
-        raise RejectedInput(f"input files not accepted: {names}")
+    """Stop with ``RejectedInput`` if any file holds a malformed line.
+
+    The files that are not accepted are then listed in a table in the shared scratch folder.
+    """
+    bad = coord_file_check(lines).filter(~F.col("accepted")).cache()
+    try:
+        first = bad.orderBy("file_name").first()
+        if first:
+            report = scratch_path(lines.sparkSession, "rejected-files")
+            bad.write.parquet(report)
+            raise RejectedInput(f"{bad.count()} input files not accepted, such as {first['file_name']} "
+                                f"({first['malformed']} malformed lines); all are listed in {report}")
+    finally:
+        bad.unpersist()
 
 
 def read_points(spark, path: str) -> DataFrame:

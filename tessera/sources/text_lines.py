@@ -17,9 +17,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Block tables up to this many rows are broadcast to the lines; larger ones are joined.
-MAX_BROADCAST_BLOCKS = 100_000
-
 
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """All files under ``root`` as ``(file_name, line_no, body)`` rows.
@@ -44,12 +41,14 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     before = Window.partitionBy("_path").orderBy("_start").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    n_blocks = blocks.count()
-    side = F.broadcast(blocks) if n_blocks <= MAX_BROADCAST_BLOCKS else blocks
-    lines = raw.join(side, ["_path", "_start"])
+    # Both scans must cut files at the same places.  If they did not, because the session
+    # changed in between, lines would have no number: stop rather than lose them.
+    lines = raw.join(blocks, ["_path", "_start"], "left")
+    number = (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("long")
+    lost = F.raise_error(F.concat(F.lit("files were split differently while numbering lines of "), "_path"))
     decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
     rel = F.regexp_replace(decoded, prefix, "")
     return lines.select(
         rel.alias("file_name"),
-        (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("long").alias("line_no"),
+        F.coalesce(number, lost.cast("long")).alias("line_no"),
         "body")

@@ -22,13 +22,16 @@ from tessera.functions.geometry import all_finite
 from tessera.operators import kmeans as km
 from tessera.operators import neighbors as nb
 from tessera.operators import spatial as sp
+from tessera.operators.cleaning import materialize
 from tessera.operators.records import min_max_by_key
 from tessera.plans.airfields import json_min_max
 from tessera.plans.clustering import seed_list
 from tessera.plans.geometry import rectangles
 from tessera.session import scratch_path
+from tessera.sources import coords
 from tessera.sources.airfields import read_airfield_objects
 from tessera.sources.sinks import path_exists
+from tessera.sources.tables import read_table
 
 OUTLIER_RADIUS = 10.0
 OUTLIER_K = 3
@@ -96,6 +99,38 @@ def stream_spatial_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_batches(spark, out, "rect_id long, point_id long").select("rect_id", "point_id")
 
 
+def stream_spatial_join_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match a stream of point files with the rectangle files, stop once, restart, and verify.
+
+    Every point file of ``coord_lines`` becomes a folder of the stream's input.  The first
+    run sees some of them; the second starts from the saved progress and sees the rest.
+    Fails if the pairs differ from those of the batch join.
+    """
+    lines = read_table(spark, tables_dir, "coord_lines").select("file_name", "line_no", "body")
+    source, out, progress = (scratch_path(spark, f"stream-lines-{n}") for n in ("in", "out", "progress"))
+    point_lines = lines.filter(F.col("file_name").startswith("points/"))
+    rects = materialize(coords.read_rect_lines(lines).withColumnsRenamed(
+        {"file_name": "rect_file", "line_no": "rect_line"}))
+
+    def pairs(batch: DataFrame, _bid: int) -> DataFrame:
+        points = coords.read_point_lines(batch).withColumnsRenamed(
+            {"file_name": "point_file", "line_no": "point_line"})
+        return sp.spatial_join(points, rects, ["point_file", "point_line"], ["rect_file", "rect_line"]).select(
+            "rect_file", "rect_line", "point_file", "point_line")
+
+    for half in (0, 1):
+        part = point_lines.filter(F.pmod(F.xxhash64("file_name"), F.lit(2)) == half)
+        part.repartition("file_name").write.parquet(f"{source}/{half}")
+        stream = spark.readStream.schema(lines.schema).parquet(f"{source}/*")
+        _run(stream.writeStream.foreachBatch(_batch_writer(out, pairs)), progress)
+    found = _read_batches(spark, out, "rect_file string, rect_line long, point_file string, point_line long").select(
+        "rect_file", "rect_line", "point_file", "point_line")
+    batch = pairs(point_lines, 0)
+    if not (found.exceptAll(batch).isEmpty() and batch.exceptAll(found).isEmpty()):
+        raise AssertionError("the stream's pairs differ from those of the batch join")
+    return found
+
+
 # --- nearest centroid ----------------------------------------------------------
 
 def start_nearest_centroid(points: DataFrame, centroids: km.Centroids, output: str,
@@ -167,8 +202,9 @@ def stream_json_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Stored points are partitioned by tiles this many radii wide; a batch reads
 # only the tiles around its new points.
 TILE_RADII = 256
-# Above this many touched tiles a batch reads every stored point instead.
-MAX_TILES = 10_000
+# Tasks that write the new points of one tile, so that a busy tile has many writers.
+TILE_WRITERS = 16
+STORED_POINTS = "point_id long, x double, y double, batch_id long, tx long, ty long"
 
 
 def start_distance_outliers(points: DataFrame, state: str, checkpoint: str,
@@ -191,24 +227,23 @@ def start_distance_outliers(points: DataFrame, state: str, checkpoint: str,
     tile = radius * TILE_RADII
 
     def step(batch: DataFrame, bid: int) -> None:
+        if batch.isEmpty():  # only repeated or invalid points
+            return
         new = (batch.select("point_id", "x", "y")
                .withColumn("tx", F.floor(F.col("x") / tile))
                .withColumn("ty", F.floor(F.col("y") / tile)))
-        # One file per tile and batch.
-        new.repartition("tx", "ty").write.mode("overwrite").partitionBy("tx", "ty") \
+        new.repartition("tx", "ty", F.pmod("point_id", F.lit(TILE_WRITERS))).write.mode("overwrite").partitionBy("tx", "ty") \
             .parquet(f"{pts_dir}/batch_id={bid}")
-        new = spark.read.parquet(f"{pts_dir}/batch_id={bid}").select("point_id", "x", "y", "tx", "ty")
-        if path_exists(spark, pts_dir):
-            old = spark.read.parquet(pts_dir).filter(F.col("batch_id") < bid)
-            touched = new.select("tx", "ty").distinct().limit(MAX_TILES + 1).collect()
-            if len(touched) <= MAX_TILES:
-                xs = sorted({r["tx"] + d for r in touched for d in (-1, 0, 1)})
-                ys = sorted({r["ty"] + d for r in touched for d in (-1, 0, 1)})
-                # Static filters on the partition columns prune whole tile folders.
-                old = old.filter(F.col("tx").isin(xs) & F.col("ty").isin(ys))
-            old = old.select("point_id", "x", "y")
-        else:
-            old = spark.createDataFrame([], "point_id long, x double, y double")
+        stored = spark.read.schema(STORED_POINTS).parquet(pts_dir)
+        new = stored.filter(F.col("batch_id") == bid)
+        # The tiles next to the new points; as partition columns they limit what is read.
+        beside = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+        tiles = (new.select("tx", "ty").distinct().withColumn("dx", F.explode(beside))
+                 .withColumn("dy", F.explode(beside))
+                 .select((F.col("tx") + F.col("dx")).alias("tx"), (F.col("ty") + F.col("dy")).alias("ty"))
+                 .distinct())
+        old = (stored.filter(F.col("batch_id") < bid).join(tiles, ["tx", "ty"], "left_semi")
+               .select("point_id", "x", "y"))
         new = new.select("point_id", "x", "y")
         everyone = old.unionByName(new)
         own = nb.neighbor_counts_for(new, everyone, radius, ["point_id"], "x", "y") \

@@ -103,6 +103,8 @@ def test_path_readers(spark, scratch):
 def test_strict_check_stops_on_a_file_with_malformed_lines(spark):
     import pytest
     lines = _lines(spark)
-    with pytest.raises(coords.RejectedInput, match="points/a.csv"):
+    with pytest.raises(coords.RejectedInput, match="all are listed in") as stopped:
         coords.require_accepted(lines)
+    listed = spark.read.parquet(str(stopped.value).rpartition(" ")[2])
+    assert rows(listed) == rows(coords.coord_file_check(lines).filter("NOT accepted"))
     coords.require_accepted(lines.filter("file_name = 'seeds/good.txt'"))

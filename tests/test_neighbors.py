@@ -144,3 +144,11 @@ def test_a_third_of_the_points_on_one_spot(spark):
                        "point_id", "neighbors"))
     high = brute_counts(pts, 6.0 * 1.05)
     assert all(expected[k] <= v <= high[k] for k, v in approx.items())
+
+
+def test_isolated_points_far_out_are_outliers(spark):
+    pts = spark.createDataFrame([(i, i * 1e20, -i * 1e20) for i in range(1, 6)] + [(9, 1e300, 5.0), (10, 1e300, 5.0)],
+                                "point_id long, x double, y double")
+    assert rows(nb.distance_outliers(pts, 10.0, 1, "point_id"), "point_id", "neighbors") == [(i, 0) for i in range(1, 6)]
+    assert rows(nb.approx_neighbor_counts(pts, 10.0, 0.05, "point_id"), "point_id", "neighbors") == [
+        *((i, 0) for i in range(1, 6)), (9, 1), (10, 1)]

@@ -4,8 +4,8 @@ import pandas as pd
 import pytest
 
 from rowsets import rows
-from tessera.operators.scan import prior_running
-from tessera.operators.skew import salted_join
+from tessera.operators.scan import prior_running, with_even_blocks
+from tessera.operators.skew import hot_keys, salted_join
 
 
 def test_running_sum_and_max_across_many_blocks(spark):
@@ -54,3 +54,19 @@ def test_salted_join_equals_plain_join_with_hot_keys(spark, how):
     salted = salted_join(ldf, rdf, ["key"], ["lid"], ["rid"], rows_per_task_hint=25, how=how)
     assert sorted(salted.columns) == sorted(plain.columns)
     assert rows(salted, *sorted(plain.columns)) == rows(plain, *sorted(plain.columns))
+
+
+def test_blocks_stay_even_with_a_stray_id(spark):
+    df = spark.range(20_000).selectExpr("id AS o", "id % 7 AS v").union(spark.createDataFrame([(10**12, 9)], "o long, v long"))
+    blocked = with_even_blocks(df, "o", block_rows=2_000)
+    sizes = [r["count"] for r in blocked.groupBy("_blk").count().collect()]
+    assert len(sizes) >= 9 and max(sizes) < 3 * 2_000
+    last = prior_running(blocked, [], "o", ["v"], "max").filter("o = 1000000000000").first()
+    assert last.v_prior == 6
+
+
+def test_keys_are_split_by_pairs_as_well_as_rows(spark):
+    left = spark.createDataFrame([(k,) for k, n in ((1, 200), (2, 200), (3, 5)) for _ in range(n)], "key long")
+    right = spark.createDataFrame([(k,) for k, n in ((1, 200), (2, 1), (3, 5)) for _ in range(n)], "key long")
+    got = {r.key: (r._ls, r._rs) for r in hot_keys(left, right, ["key"], threshold=1000, pairs=10_000).collect()}
+    assert got == {1: (2, 2)}

@@ -94,3 +94,20 @@ def test_with_distance(spark):
     p = spark.createDataFrame([(1, 2500.0, 7500.0), (2, 2503.0, 7504.0)], "point_id long, x double, y double")
     got = dict(rows(sp.with_distance(p, to=(2500.0, 7500.0)), "point_id", "distance"))
     assert got == {1: 0.0, 2: 5.0}
+
+
+@pytest.mark.parametrize("cell", [None, 2.0, 400.0])
+def test_rectangle_overlaps_equal_brute_force(spark, cell):
+    rnd = random.Random(5)
+    rects = [(i, float(rnd.randint(-40, 90)), float(rnd.randint(-40, 90)), float(rnd.choice([0, 1, 3, 9, 120])),
+              float(rnd.choice([0, 1, 3, 9, 120]))) for i in range(150)]
+    rects += [(900, 0.0, 0.0, 1e9, 1e9), (901, 0.0, 0.0, 1.0, -1.0), (902, 5.0, 5.0, 0.0, 0.0)]
+    _, r = _frames(spark, POINTS, rects)
+    expect = set()
+    for a, ax, ay, ah, aw in rects:
+        for b, bx, by, bh, bw in rects:
+            w, h = min(ax + aw, bx + bw) - max(ax, bx), min(ay + ah, by + bh) - max(ay, by)
+            if a < b and w >= 0 and h >= 0 and min(aw, bw) >= 0:
+                expect.add((a, b, w * h))
+    got = rows(sp.rectangle_overlaps(r, cell_size=cell))
+    assert len(got) == len(expect) and set(got) == expect

@@ -19,7 +19,8 @@ def test_streams_restart_from_their_checkpoint(spark, scratch):
     rects = spark.createDataFrame([(1, -1.0, -1.0, 5.0, 5.0), (2, 45.0, 45.0, 10.0, 10.0)],
                                   "rect_id long, x double, y double, height double, width double")
     # First run sees only the first file; the second run picks up where it stopped.
-    for _ in range(2):
+    # The third run finds only repeated and invalid points.
+    for _ in range(3):
         stream = spark.readStream.schema(SCHEMA).parquet(f"{src}/*")
         sq.start_spatial_join(stream, rects, f"{scratch}/pairs", f"{scratch}/pairs_chk")
         stream = spark.readStream.schema(SCHEMA).parquet(f"{src}/*")
@@ -29,6 +30,8 @@ def test_streams_restart_from_their_checkpoint(spark, scratch):
                                   f"{scratch}/near", f"{scratch}/near_chk")
         if _ == 0:
             _write(spark, SECOND, f"{src}/b")
+        if _ == 1:
+            _write(spark, SECOND[:1] + FIRST[3:], f"{src}/c")
     everything = spark.createDataFrame(FIRST + SECOND, SCHEMA).dropDuplicates(["point_id"])
     valid = everything.filter("not isnan(x)")
     expect_pairs = rows(sp.spatial_join(valid, rects, "point_id", "rect_id")
@@ -81,6 +84,16 @@ def test_json_stream_fails_on_invalid_json(spark, scratch):
     # Deliberately broken JSON, made up for the test: an unclosed object.
     bad = [("bad.json", 1, '{"ID": "x", "Flags": 1, "Elevation": 2')]
     spark.createDataFrame(bad, lschema).coalesce(1).write.parquet(f"{scratch}/lines/0")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="never closed"):
         sq.start_json_min_max(spark.readStream.schema(lschema).parquet(f"{scratch}/lines/*"),
                               f"{scratch}/json", f"{scratch}/json_chk")
+
+
+def test_join_stream_restarts_with_all_pairs(spark, scratch):
+    # Made-up coordinate files with repeated and malformed lines.
+    data = [(f"points/{n}.csv", i + 1, line) for n in range(5)
+            for i, line in enumerate([f"{n},{n}", "bad", f"{n},{n}", "50,50"])]
+    data += [("rects/r.csv", 1, "0,0,3,3"), ("rects/r.csv", 2, "0,0,3,3"), ("rects/r.csv", 3, "x")]
+    spark.createDataFrame(data, "file_name string, line_no long, body string").write.parquet(
+        f"{scratch}/coord_lines.parquet")
+    assert sq.stream_spatial_join_restart(spark, scratch).count() == 4 * 2 * 2
