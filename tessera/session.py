@@ -26,6 +26,8 @@ def build_session(app_name: str = "tessera", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               # Checkpoints go once nothing refers to them any more.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.shuffle.partitions",
                        str(shuffle_partitions or max(8, cpus))))
     return builder.getOrCreate()
