@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.geometry import contains_point, rect_within
+from tessera.functions.geometry import rect_within
 from tessera.operators import spatial as sp
 from tessera.operators.cleaning import (clean_points, clean_rectangles, materialize,
                                        valid_points, valid_rectangles)
@@ -21,8 +21,6 @@ DENSE_SITE = (2500.0, 7500.0)
 # Side and count of the fine density grid over the main square.
 DENSITY_CELL = 100.0
 DENSITY_CELLS = 100
-# Above this many windows the window counts use the range join instead of literals.
-MAX_LITERAL_WINDOWS = 64
 
 
 def points(spark: SparkSession, tables_dir: str, reuse: bool = False) -> DataFrame:
@@ -99,40 +97,19 @@ def rectangles_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("rect_id", "x", "y", "height", "width").dropDuplicates(["rect_id"]))
 
 
-def _count_in_windows(items: DataFrame, windows: DataFrame, inside, key: str,
-                      out: str, join_counts) -> DataFrame:
-    """Count items per window: literal tests for a small window list, else a join."""
-    small = windows.limit(MAX_LITERAL_WINDOWS + 1).collect()
-    if len(small) <= MAX_LITERAL_WINDOWS:
-        aggs = [F.sum(F.when(inside(sp.Window.from_row(w)), 1).otherwise(0)).alias(f"w{i}")
-                for i, w in enumerate(small)]
-        if not aggs:
-            return windows.select("window_id", "label", F.lit(0).cast("long").alias(out))
-        totals = items.agg(*aggs)
-        # One row of totals: turn it into one row per window without a join.
-        pairs = F.array(*[F.struct(F.lit(w["window_id"]).cast("long").alias("window_id"),
-                                   F.lit(w["label"]).alias("label"),
-                                   F.coalesce(F.col(f"w{i}"), F.lit(0)).cast("long").alias(out))
-                          for i, w in enumerate(small)])
-        return totals.select(F.inline(pairs))
-    counts = join_counts().groupBy("window_id").agg(F.count(F.lit(1)).alias(out))
+def _per_window(windows: DataFrame, matches: DataFrame, out: str) -> DataFrame:
+    """Rows of ``matches`` per window, zero included; counted in each task before the shuffle."""
+    counts = matches.groupBy("window_id").agg(F.count(F.lit(1)).alias(out))
     return (windows.select("window_id", "label").join(counts, "window_id", "left")
             .select("window_id", "label", F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out)))
 
 
 def window_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct points inside every search window, zero included."""
-    pts = points(spark, tables_dir)
     windows = read_table(spark, tables_dir, "search_windows")
-
-    def inside(w):
-        return contains_point(w.x, w.y, w.height, w.width, F.col("x"), F.col("y"))
-
-    def join_counts():
-        return sp.spatial_join(pts, windows.select("window_id", "x", "y", "height", "width"),
-                               "point_id", "window_id")
-
-    return _count_in_windows(pts, windows, inside, "point_id", "points", join_counts)
+    inside = sp.spatial_join(points(spark, tables_dir), windows.select("window_id", "x", "y", "height", "width"),
+                             "point_id", "window_id")
+    return _per_window(windows, inside, "points")
 
 
 def window_rect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,28 +117,22 @@ def window_rect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rects = rectangles(spark, tables_dir)
     windows = read_table(spark, tables_dir, "search_windows")
 
-    def inside(w):
-        return rect_within("x", "y", "height", "width", w.x, w.y, w.height, w.width)
-
-    def join_counts():
-        # A rectangle inside a window has its corner (x, y) in the window
-        # widened on the far side by the rectangle's own negative extents.
-        # Widening every window by the largest negative extents (one
-        # single-row statistic) gives candidate pairs by the range join; the
-        # exact four-comparison test then decides.
-        row = rects.agg(F.min("width").alias("w"), F.min("height").alias("h")).collect()[0]
-        grow_w = max(0.0, -(row["w"] or 0.0))
-        grow_h = max(0.0, -(row["h"] or 0.0))
-        corners = rects.select("rect_id", "x", "y", F.col("height").alias("rh"),
-                               F.col("width").alias("rw"))
-        w = windows.select("window_id", "x", "y",
-                           (F.col("height") + grow_h).alias("height"),
+    def inside(some: DataFrame, grow_h: float = 0.0, grow_w: float = 0.0) -> DataFrame:
+        corners = some.select("rect_id", "x", "y", F.col("height").alias("rh"), F.col("width").alias("rw"))
+        w = windows.select("window_id", "x", "y", (F.col("height") + grow_h).alias("height"),
                            (F.col("width") + grow_w).alias("width"),
                            F.col("height").alias("wh"), F.col("width").alias("ww"))
-        pairs = sp.spatial_join(corners, w, "rect_id", "window_id")
-        return pairs.filter(rect_within("px", "py", "rh", "rw", "x", "y", "wh", "ww"))
+        return (sp.spatial_join(corners, w, "rect_id", "window_id")
+                .filter(rect_within("px", "py", "rh", "rw", "x", "y", "wh", "ww")).select("window_id"))
 
-    return _count_in_windows(rects, windows, inside, "rect_id", "rects", join_counts)
+    # A rectangle's corner lies in its window, except that a negative extent may keep it
+    # outside by that much: only the few such rectangles meet widened windows.
+    negative = (F.col("height") < 0) | (F.col("width") < 0)
+    odd = rects.filter(negative)
+    least = odd.agg(F.min("height").alias("h"), F.min("width").alias("w")).first()
+    matches = inside(rects.filter(~negative)).unionByName(
+        inside(odd, max(0.0, -(least["h"] or 0.0)), max(0.0, -(least["w"] or 0.0))))
+    return _per_window(windows, matches, "rects")
 
 
 def assign_point_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,9 +164,14 @@ def _with_zero_counts(counts: DataFrame, base: DataFrame, key: str, out: str) ->
     return counts.unionByName(zeros).groupBy(key).agg(F.sum(out).alias(out))
 
 
+def _matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point in each rectangle, once; counted where they are made, so pairs are never moved."""
+    return sp.spatial_join(points(spark, tables_dir), rectangles(spark, tables_dir), "point_id", "rect_id")
+
+
 def rect_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct points inside every valid rectangle, zero included."""
-    counts = pair_rows(spark, tables_dir, ["rect_id", "point_id"]).groupBy("rect_id").agg(
+    counts = _matches(spark, tables_dir).groupBy("rect_id").agg(
         F.count(F.lit(1)).alias("points"))
     # Copies of a rectangle add zeros, which leave the sums unchanged.
     return _with_zero_counts(counts, raw_rectangles(spark, tables_dir), "rect_id", "points")
@@ -203,7 +179,7 @@ def rect_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def point_rect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rectangles containing every valid point, zero included."""
-    counts = pair_rows(spark, tables_dir, ["rect_id", "point_id"]).groupBy("point_id").agg(
+    counts = _matches(spark, tables_dir).groupBy("point_id").agg(
         F.count(F.lit(1)).alias("rects"))
     return _with_zero_counts(counts, raw_points(spark, tables_dir), "point_id", "rects")
 
