@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than space and the control characters 9 to 13.
 Hashes depend only on the word's bytes, so tasks on different machines agree.
-Texts are worked through in blocks of about a megabyte, which bounds the memory
+Texts are worked through in blocks of a quarter of a megabyte, which bounds the memory
 of a task whatever the length of a text.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
@@ -96,8 +96,8 @@ def sequence_hashes(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray
     return scramble(total)
 
 
-def text_batches(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, bytes]]:
-    """Row number and UTF-8 bytes of each text; null counts as empty."""
-    texts = batch.column(column).cast(pa.binary())
-    for i in range(len(texts)):
-        yield i, texts[i].as_py() or b""
+def small_batches(arrays: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The rows of ``arrays`` in small groups, so that a worker holds few results at a time."""
+    for array in arrays:
+        for at in range(0, len(array), rows):
+            yield array[at:at + rows]

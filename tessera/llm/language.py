@@ -15,11 +15,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.hashing import small_batches
 from tessera.sources.tables import read_table
 
 BUCKETS = 1 << 15
@@ -79,7 +79,7 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
             for text, lang in zip(b.column("text"), b.column("lang").to_pylist()):
                 if lang not in held and len(held) == _LANGUAGES_HELD:
                     yield from passed_on()
-                # Bucket 0 of a spare first place keeps the number of texts for the prior.
+                # The place after the buckets keeps the number of texts, for the prior.
                 n = held.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
                 n[BUCKETS] += 1
                 for grams in ngram_buckets(text.as_py() or ""):
@@ -102,11 +102,13 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``documents`` with the columns ``predicted_lang`` and ``lang_score`` (0 to 1)."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([shared.value.predict(t) for t in texts],
-                               columns=["lang", "score"])
+    @F.arrow_udf("lang string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in small_batches(batches):
+            found = [shared.value.predict(t.as_py()) for t in texts]
+            yield pa.StructArray.from_arrays(
+                [pa.array([lang for lang, _ in found], pa.string()),
+                 pa.array([score for _, score in found], pa.float64())], ["lang", "score"])
 
     return (documents.withColumn("_predicted", predict("text"))
             .select(*documents.columns, F.col("_predicted.lang").alias("predicted_lang"),

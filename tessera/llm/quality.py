@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.hashing import small_batches
 from tessera.sources.tables import read_table
 
 #: Labelled documents used for fitting, at most.
@@ -142,11 +142,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame,
 def with_quality_score(documents: DataFrame, forest: Forest) -> DataFrame:
     """``documents`` with a column ``quality_score`` from 0 to 1 (higher is better)."""
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            x = np.array([text_statistics(t) for t in texts], np.float64)
-            yield pd.Series(forest.score(x.reshape(len(texts), len(STATISTICS))))
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in small_batches(batches):
+            x = np.array([text_statistics(t.as_py()) for t in texts], np.float64)
+            yield pa.array(forest.score(x.reshape(len(texts), len(STATISTICS))))
 
     return documents.withColumn("quality_score", score("text"))
 

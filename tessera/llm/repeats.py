@@ -96,7 +96,8 @@ def _window_rows(words: np.ndarray, found: np.ndarray) -> list[np.ndarray]:
     np.subtract.at(near, starts + 1, 1)
     windows = np.flatnonzero(np.cumsum(near)[:len(words) - WINDOW + 1] > 0)
     first, at = np.unique(sequence_hashes(words, WINDOW)[windows], return_index=True)
-    return [first, sequence_hashes(words, WINDOW, seed=1)[windows[at]]]
+    # 16 bits more make false matches as good as impossible, and travel in two bytes.
+    return [first, sequence_hashes(words, WINDOW, seed=1)[windows[at]] & np.uint64(0xFFFF)]
 
 
 def _kept_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,7 +72,7 @@ def _commonness(texts: DataFrame) -> np.ndarray:
                 total[part] = total.get(part, 0) + np.frombuffer(n.as_py(), np.uint32).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(total), pa.int64()),
-             pa.array([np.round(4 * np.log2(n + 1)).astype(np.uint8).tobytes() for n in total.values()],
+             pa.array([np.round(4 * np.log2(n + 1.0)).astype(np.uint8).tobytes() for n in total.values()],
                       pa.binary())], ["part", "n"])
 
     found = (texts.select("text").mapInArrow(count, "part long, n binary")

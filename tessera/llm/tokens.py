@@ -25,6 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.hashing import small_batches
 from tessera.sources.tables import read_table
 
 #: How the vocabulary splits text before it merges bytes.
@@ -34,10 +35,9 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"  # its id follows the vocabulary
 
 CHUNK_CHARS = 256          # mean length of a chunk
-REMEMBERED_CHARS = 1 << 23  # text of the chunks that a task remembers
+REMEMBERED_CHARS = 1 << 22  # text of the chunks that a task remembers
 _BLOCK_CHARS = 1 << 20
 _WINDOW = 16                # characters under the rolling hash
-_ROWS = 256
 
 _SAFE_CUT = re.compile(r"(?<=[^\W_])(?= )")
 
@@ -128,13 +128,6 @@ def encoder(folder: str) -> Encoder:
     return Encoder(folder)
 
 
-def _slices(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Rows in small groups, so that a worker holds the results of few texts at a time."""
-    for rows in texts:
-        for at in range(0, len(rows), _ROWS):
-            yield rows[at:at + _ROWS]
-
-
 def with_token_ids(documents: DataFrame, tokenizer_folder: str, text: str = "text") -> DataFrame:
     """``documents`` with the column ``token_ids``.
 
@@ -143,7 +136,7 @@ def with_token_ids(documents: DataFrame, tokenizer_folder: str, text: str = "tex
 
     @F.arrow_udf("binary")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in _slices(texts):
+        for rows in small_batches(texts):
             own = encoder(tokenizer_folder)
             yield pa.array([own.encode(t.as_py()).tobytes() for t in rows], pa.binary())
 
@@ -156,7 +149,7 @@ def with_decoded_text(tokens: DataFrame, tokenizer_folder: str,
 
     @F.arrow_udf("string")
     def decode(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in _slices(packed):
+        for rows in small_batches(packed):
             own = encoder(tokenizer_folder)
             yield pa.array([own.decode(np.frombuffer(p.as_py() or b"", "<u4")) for p in rows],
                            pa.string())
@@ -169,7 +162,7 @@ def with_round_trip(documents: DataFrame, tokenizer_folder: str, text: str = "te
 
     @F.arrow_udf("token_ids binary, decoded_text string")
     def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in _slices(texts):
+        for rows in small_batches(texts):
             own = encoder(tokenizer_folder)
             ids = [own.encode(t.as_py()) for t in rows]
             yield pa.StructArray.from_arrays(
