@@ -232,8 +232,8 @@ def start_distance_outliers(points: DataFrame, state: str, checkpoint: str,
         new = (batch.select("point_id", "x", "y")
                .withColumn("tx", F.floor(F.col("x") / tile))
                .withColumn("ty", F.floor(F.col("y") / tile)))
-        new.repartition("tx", "ty", F.pmod("point_id", F.lit(TILE_WRITERS))).write.mode("overwrite").partitionBy("tx", "ty") \
-            .parquet(f"{pts_dir}/batch_id={bid}")
+        (new.repartition("tx", "ty", F.pmod("point_id", F.lit(TILE_WRITERS)))
+         .write.mode("overwrite").partitionBy("tx", "ty").parquet(f"{pts_dir}/batch_id={bid}"))
         stored = spark.read.schema(STORED_POINTS).parquet(pts_dir)
         new = stored.filter(F.col("batch_id") == bid)
         # The tiles next to the new points; as partition columns they limit what is read.

@@ -57,7 +57,8 @@ def test_salted_join_equals_plain_join_with_hot_keys(spark, how):
 
 
 def test_blocks_stay_even_with_a_stray_id(spark):
-    df = spark.range(20_000).selectExpr("id AS o", "id % 7 AS v").union(spark.createDataFrame([(10**12, 9)], "o long, v long"))
+    stray = spark.createDataFrame([(10**12, 9)], "o long, v long")
+    df = spark.range(20_000).selectExpr("id AS o", "id % 7 AS v").union(stray)
     blocked = with_even_blocks(df, "o", block_rows=2_000)
     sizes = [r["count"] for r in blocked.groupBy("_blk").count().collect()]
     assert len(sizes) >= 9 and max(sizes) < 3 * 2_000
