@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import os
 import re
 from collections.abc import Iterator
 
@@ -190,5 +191,4 @@ def document_tokens(spark: SparkSession, tables_dir: str,
 
 def default_tokenizer_folder() -> str:
     """The folder that the environment variable TOKENIZER_DIR names."""
-    import os
     return os.environ["TOKENIZER_DIR"]

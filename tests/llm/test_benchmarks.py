@@ -27,7 +27,8 @@ def test_contaminated_documents(spark):
     other_values = q1.replace("Anna", "Maria").replace("12", "450").replace("3 dollars", "9 euros")
     inconsistent = other_values.replace("to Maria every", "to Petra every")
     texts = {1: filler(30) + ". " + q1 + " " + filler(9), 2: filler(31) + " " + q2.upper(), 3: other_values,
-             4: inconsistent, 5: filler(400), 6: None, 7: "", 8: q1 + "\n" + q2 + q1, 9: "Which river runs through the old",
+             4: inconsistent, 5: filler(400), 6: None, 7: "", 8: q1 + "\n" + q2 + q1,
+             9: "Which river runs through the old",
              10: filler(8) + q2 * 40}
     rows = [(i, t, "x", 0) for i, t in texts.items()]
     df = spark.createDataFrame(rows, "doc_id long, text string, window string, place int")

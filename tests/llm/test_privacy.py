@@ -31,8 +31,9 @@ def expected_spans(text):
 def made_up_texts():
     """Made-up numbers and addresses; none belongs to a person."""
     rng = random.Random(17)
-    bits = ["4417 7442 8035 1547", "4539578763621486", "1.2.3.4", "10.0.0.256", "001.02.3.255.9", "+1 (487) 555-7209",
-            "+44 20 7946 0958", "a.b@c.de", "x@y", "@", "+", "-", " ", "é", "😀", ".", "7", "12", "\u0001", "me@mail.example.com_x@b.org"]
+    bits = ["4417 7442 8035 1547", "4539578763621486", "1.2.3.4", "10.0.0.256", "001.02.3.255.9",
+            "+1 (487) 555-7209", "+44 20 7946 0958", "a.b@c.de", "x@y", "@", "+", "-", " ", "é", "😀", ".",
+            "7", "12", "\u0001", "me@mail.example.com_x@b.org"]
     texts = ["".join(rng.choice(bits) for _ in range(rng.randint(1, 25))) for _ in range(500)]
     return texts + [None, "", "9" * 5000, "a" * 5000 + "@b.c", "1.2.3.4 x " * 900, "+1" + "." * 3000]
 
