@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.components import saved
 from tessera.llm.hashing import scramble, sequence_hashes, word_hashes
 from tessera.sources.tables import read_table
 
@@ -30,13 +31,14 @@ WINDOW = 50
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)  # every number below 31 is a difference of two of these
 ANCHOR = WINDOW - PERIOD + 1
+_ON_COVER = np.isin(np.arange(PERIOD), COVER)
 _ROWS = 1 << 18
 
 
 def _anchors(words: np.ndarray) -> np.ndarray:
     """Hashes of the anchors, with 0 where none starts."""
     hashes = sequence_hashes(words, ANCHOR)
-    return np.where(np.isin(np.arange(len(hashes)) % PERIOD, COVER), hashes, np.uint64(0))
+    return hashes * np.resize(_ON_COVER, len(hashes))
 
 
 def _marked(words: np.ndarray, hashes: np.ndarray, length: int, found: np.ndarray) -> np.ndarray:
@@ -133,7 +135,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     def found(rows: DataFrame) -> DataFrame:
         return rows.groupBy("doc_id").agg(F.collect_list("h").alias("found"))
 
-    whole = texts.mapInArrow(_per_document(_whole_rows, ["h", "g"]), "doc_id long, h long, g long")
+    whole = saved(texts.mapInArrow(_per_document(_whole_rows, ["h", "g"]), "doc_id long, h long, g long"))
     copies = (whole.join(smallest(whole, ["h", "g"]), ["h", "g"])
               .filter("smallest < doc_id").select("doc_id", F.lit(True).alias("copied")))
     originals = texts.join(copies, "doc_id", "left_anti")
