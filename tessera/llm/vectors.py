@@ -1,13 +1,17 @@
 """Near-duplicate vectors: a neighbour graph refined by neighbours of neighbours.
 
 * Vectors that are equal after scaling are one node, with a weight.
-* Random planes cut space into cells several times over; the nearest ``neighbours`` of each
-  node within its cells start its list.
+* Random planes cut space into cells, so many times over that two nodes at the linking angle
+  share a cell with a chance of ``1 - MISSED`` at any table size.  The nearest ``neighbours``
+  of each node within its cells start its list.
 * Each round brings a node's neighbours, and the nodes that list it, together: whoever is
   near the same node may be near each other.  Every node keeps its best.
-* An audit compares up to ``AUDIT`` vectors with all others.  While fewer than
-  ``MIN_RECALL`` of their links lie within one component of the graph, lists grow by half
-  and another round follows.
+* An audit compares samples of nodes with all others, until ``AUDITED`` nodes with links have
+  been seen.  Each counts alike, and nodes outside large components have a sample of their
+  own, so that a large group cannot hide lost pairs.  While less than ``MIN_RECALL`` of a
+  node's links lie within its component on average, lists grow by half and another round
+  follows, with new cuts.  Where links are too rare for the samples, rounds go on until one
+  finds next to nothing new.  A search that stays below ``MIN_RECALL`` fails.
 * In a dense group the best neighbours fill a list and hide the rest.  So links are counted
   anew among all members of a component, in blocks.  Members within half the linking angle
   of a large group's centre are all linked with each other and need no comparison.
@@ -26,15 +30,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, saved
+from tessera.llm.components import broadcast_if_small, connected_components, saved
 from tessera.sources.tables import read_table
 
 MIN_COSINE = 0.9
 NEIGHBOURS = 10
 CELL = 256          # nodes of a cell, about
-CUTS = 6            # times that space is cut into cells
+MISSED = 0.01       # chance that no cut leaves a pair at the linking angle in one cell
 BLOCK = 512         # vectors compared at once, and the size from which a group has a centre
-AUDIT = 256
+AUDIT = 1024        # nodes of a sample, about
+AUDITED = 200       # nodes with links that an audit looks for
+MAX_SAMPLES = 8
 MIN_RECALL = 0.98
 MAX_ROUNDS = 8
 _CENTRE_MEMBERS = 16
@@ -75,11 +81,14 @@ def _top(edges: DataFrame, k: int) -> DataFrame:
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).drop("rank"))
 
 
-def _grouped(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
-    """Lists ``members`` of the rows (key, weight, vector) of each group, at most about ``most`` long."""
+def _grouped(rows: DataFrame, keys: list[str], most: int, turn: int = 0) -> DataFrame:
+    """Lists ``members`` of the rows (key, weight, vector) of each group, at most about ``most`` long.
+
+    Large groups are split differently each time, so that no two members stay apart for good.
+    """
     parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / most).alias("parts"))
     return (rows.join(parts, keys)
-            .groupBy(*keys, F.pmod(F.xxhash64("key", F.lit(7)), "parts").alias("part"))
+            .groupBy(*keys, F.pmod(F.xxhash64("key", *keys, F.lit(turn)), "parts").alias("part"))
             .agg(F.collect_list(F.struct("key", "weight", "vector")).alias("members")))
 
 
@@ -104,52 +113,82 @@ def _best_within(groups: DataFrame, k: int) -> DataFrame:
     return groups.select("members").mapInArrow(compare, "node long, other long, cosine double")
 
 
-def _first_graph(nodes: DataFrame, count: int, size: int, k: int) -> DataFrame:
+def _cuts(planes: int) -> int:
+    """How often space must be cut by ``planes`` planes for the chance ``MISSED``."""
+    together = (1 - np.arccos(MIN_COSINE) / np.pi) ** planes
+    return int(np.ceil(np.log(MISSED) / np.log1p(-together))) if planes else 1
+
+
+def _cell_graph(nodes: DataFrame, count: int, size: int, k: int, turn: int) -> DataFrame:
+    """The nearest others of every node within its cells; each turn cuts anew."""
     planes = max(0, int(np.ceil(np.log2(max(1, count / CELL)))))
-    normals = np.random.default_rng(1).standard_normal((size, max(1, CUTS * planes)))
+    cuts = _cuts(planes)
+    normals = np.random.default_rng(turn + 1).standard_normal((cuts, size, planes))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if not b.num_rows:
                 continue
-            side = (_matrix(b.column("vector").to_pylist()) @ normals > 0).astype(np.int64)
-            for cut in range(CUTS if planes else 1):
-                code = side[:, cut * planes:(cut + 1) * planes] @ (1 << np.arange(planes, dtype=np.int64))
+            x = _matrix(b.column("vector").to_pylist())
+            for cut in range(cuts):
+                code = (x @ normals[cut] > 0) @ (1 << np.arange(planes, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [*(b.column(c) for c in ("key", "weight", "vector")),
-                     pa.array(code * CUTS + cut, pa.int64())], ["key", "weight", "vector", "cell"])
+                     pa.array(code * cuts + cut, pa.int64())], ["key", "weight", "vector", "cell"])
 
     dealt = nodes.mapInArrow(cells, "key long, weight long, vector binary, cell long")
-    return _top(_best_within(_grouped(dealt, ["cell"], 2 * CELL), k), k)
+    return _top(_best_within(_grouped(dealt, ["cell"], 2 * CELL, turn), k), k)
 
 
-def _refined(graph: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+def _refined(graph: DataFrame, nodes: DataFrame, k: int, turn: int) -> DataFrame:
     """The graph after each node's surroundings have been compared with each other."""
     around = (graph.select(F.col("node").alias("hub"), F.col("other").alias("key"))
               .unionByName(graph.select(F.col("other").alias("hub"), F.col("node").alias("key"))).distinct())
-    found = _best_within(_grouped(around.join(nodes, "key"), ["hub"], 4 * k), k)
+    found = _best_within(_grouped(around.join(nodes, "key"), ["hub"], 4 * k, turn), k)
     return _top(graph.unionByName(found), k)
 
 
-def _recall(placed: DataFrame, queries: list) -> float:
-    """Share of the links of ``queries`` (key, vector, component) that stay in one component."""
+def _shares(placed: DataFrame, queries: list) -> list[float]:
+    """For each of ``queries`` (vector, component) with links, the share that stays in its component."""
     if not queries:
-        return 1.0
+        return []
     x, own = _matrix([bytes(q["vector"]) for q in queries]), np.array([q["component"] for q in queries])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = inside = 0
+        links, inside = np.zeros(len(x), np.int64), np.zeros(len(x), np.int64)
         for b in batches:
             if b.num_rows:
                 linked = _matrix(b.column("vector").to_pylist()) @ x.T >= MIN_COSINE
-                links += int(linked.sum())
-                inside += int((linked & (b.column("component").to_numpy()[:, None] == own)).sum())
-        yield pa.RecordBatch.from_pydict({"links": [links - inside], "inside": [inside]})
+                links += linked.sum(axis=0)
+                inside += (linked & (b.column("component").to_numpy()[:, None] == own)).sum(axis=0)
+        some = np.flatnonzero(links)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(links[some]), pa.array(inside[some])],
+                                         ["query", "links", "inside"])
 
-    total = placed.select("vector", "component").mapInArrow(compare, "links long, inside long").agg(
-        F.sum("links"), F.sum("inside")).first()
-    inside = total[1] - len(queries)  # each query finds itself
-    return inside / (inside + total[0]) if inside + total[0] else 1.0
+    total = (placed.select("vector", "component").mapInArrow(compare, "query long, links long, inside long")
+             .groupBy("query").agg(F.sum("links").alias("links"), F.sum("inside").alias("inside")))
+    # Each query finds itself.
+    return [(r["inside"] - 1) / (r["links"] - 1) for r in total.filter("links > 1").collect()]
+
+
+def _audit(placed: DataFrame, count: int) -> tuple[float, bool]:
+    """The mean share of links found, and whether enough nodes with links were seen.
+
+    The share is the lower one of two: of all nodes, and of those outside large components.
+    """
+    large = placed.groupBy("component").count().filter(F.col("count") > BLOCK).select("component")
+    outside = placed.join(broadcast_if_small(large), "component", "left_anti")
+    samples = -(-count // AUDIT) or 1
+    sample = F.pmod(F.xxhash64("key", F.lit(3)), F.lit(samples))
+    recall = 1.0
+    for some, most in ((placed, 1), (outside, MAX_SAMPLES)):
+        shares: list[float] = []
+        for i in range(min(samples, most)):
+            shares += _shares(placed, some.filter(sample == i).select("vector", "component").collect())
+            if len(shares) >= AUDITED:
+                break
+        recall = min([recall, *([float(np.mean(shares))] if shares else [])])
+    return recall, len(shares) >= AUDITED or samples <= MAX_SAMPLES
 
 
 def _link_counts(placed: DataFrame) -> DataFrame:
@@ -209,17 +248,25 @@ def near_duplicates(vectors: DataFrame, neighbours: int = NEIGHBOURS) -> DataFra
     count, any_node = nodes.count(), nodes.first()
     size = len(any_node["vector"]) // 4 if any_node else 1
 
-    graph = saved(_first_graph(nodes, count, size, neighbours))
-    for _ in range(MAX_ROUNDS):
-        graph = saved(_refined(graph, nodes, neighbours))
-        groups = connected_components(graph.filter(F.col("cosine") >= MIN_COSINE)
-                                      .select(F.col("node").alias("a"), F.col("other").alias("b")))
+    graph = placed = None
+    joined = 0  # nodes that are not the first of their component
+    for turn in range(MAX_ROUNDS):
+        near = _cell_graph(nodes, count, size, neighbours, turn)
+        graph = saved(_top(graph.unionByName(near), neighbours) if graph else near)
+        graph = saved(_refined(graph, nodes, neighbours, turn))
+        links = graph.filter(F.col("cosine") >= MIN_COSINE).select(F.col("node").alias("a"), F.col("other").alias("b"))
+        if placed:  # what was joined once stays so, also when lists have no room for the link
+            links = links.unionByName(placed.select(F.col("key").alias("a"), F.col("component").alias("b")))
+        groups = connected_components(links)
         placed = saved(nodes.join(groups.withColumnRenamed("node", "key"), "key", "left")
                        .withColumn("component", F.coalesce("component", "key")))
-        queries = placed.orderBy(F.xxhash64("key", F.lit(3))).limit(AUDIT).collect()
-        if _recall(placed, queries) >= MIN_RECALL:
+        before, joined = joined, placed.filter("key <> component").count()
+        recall, enough = _audit(placed, count)
+        if recall >= MIN_RECALL and (enough or before >= MIN_RECALL * joined):
             break
         neighbours += neighbours // 2 + 1
+    else:
+        raise RuntimeError(f"only {recall:.1%} of the links were found in {MAX_ROUNDS} rounds")
 
     several = placed.groupBy("component").agg(F.count("*").alias("n")).filter("n > 1").select("component")
     links = _link_counts(placed.join(several, "component"))

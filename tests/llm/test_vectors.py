@@ -46,6 +46,19 @@ def test_links_and_groups_equal_brute_force(spark, monkeypatch, block, cell):
     assert all(got[i][0] <= expected[i][0] for i in got)
 
 
+def test_lone_pairs_are_found_beside_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 8)  # as many planes as a large table has
+    rng, pairs = np.random.default_rng(5), 2000
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    a, b = unit(rng.standard_normal((pairs, 64))), rng.standard_normal((pairs, 64))
+    b = 0.91 * a + np.sqrt(1 - 0.91 ** 2) * unit(b - (a * b).sum(axis=1, keepdims=True) * a)
+    group = rng.standard_normal(64) + 0.05 * rng.standard_normal((1500, 64))
+    rows = list(enumerate(np.concatenate([a, b, group]).tolist()))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(8)
+    got = {r.vec_id: r.component_id for r in vectors.near_duplicates(df).collect()}
+    assert sum(got[i + pairs] == i for i in range(pairs)) >= 0.97 * pairs
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vectors.near_duplicates(none).count() == 0
