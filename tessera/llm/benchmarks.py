@@ -3,14 +3,16 @@
 Both texts become templates: numbers, names (capitalised words that start no sentence) and
 units after a number turn into typed placeholders, everything else is lower-cased, and
 punctuation goes.  Windows of ``WINDOW`` template words are compared by hash, every window
-of a question with every ``STRIDE``-th of a document.  Windows on the same diagonal are one
-occurrence; it counts if each value that a placeholder stands for in the question
+of a question with every ``STRIDE``-th of a document.  So are windows of the plain
+lower-cased words, which finds copies whatever their case.  Windows on the same diagonal are
+one occurrence; it counts if each value that a placeholder stands for in the question
 corresponds to one value in the document.  A document is contaminated when the occurrences
-of a question cover at least ``MIN_COVERED`` of it.
+of a question cover at least ``MIN_COVERED`` of its windows, or of those searched as templates.
 
-Questions with the same template are searched once, under the smallest item_id.  Questions
-shorter than a window, or with few words besides placeholders, are too unspecific to search
-for.  Null and empty texts contain nothing.
+Questions with the same template are searched once, under the smallest item_id.  Questions too short for every copy to hold a compared window are
+searched whole, at every word of a document; those shorter than a window with their own
+values only, as are windows with few words besides placeholders.  Null and empty texts
+contain nothing.
 """
 
 from __future__ import annotations
@@ -49,62 +51,100 @@ def template(text: Column) -> Column:
     return F.regexp_replace(_words(marked), _UNIT_WORDS, _UNIT)
 
 
-def _windows(texts: DataFrame, key: str, stride: int) -> DataFrame:
-    """Rows (key, text, kinds, place, window) for every ``stride``-th window of each text.
+def _with_words(texts: DataFrame, key: str) -> DataFrame:
+    """``texts`` with their template words (kinds) and the words as they are."""
+    return texts.select(key, "text", F.split(template(F.col("text")), " ").alias("kinds"),
+                        F.split(_words(F.col("text")), " ").alias("words"))
+
+
+def _hash(words: str, place: Column, size: Column) -> Column:
+    return F.xxhash64(F.slice(words, place + 1, size))
+
+
+def _document_windows(documents: DataFrame, strides: dict[int, int]) -> DataFrame:
+    """Rows (doc_id, text, place, window): for each size, every so many-th window of each text.
 
     The window is null, and so never equal to another, where the text is too short.
     """
-    windows = F.when(F.size("kinds") >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size("kinds") - WINDOW, F.lit(stride)), lambda i: F.struct(
-            i.alias("place"), F.xxhash64(F.slice("kinds", i + 1, F.lit(WINDOW))).alias("window"))))
-    return (texts.select(key, "text", F.split(template(F.col("text")), " ").alias("kinds"))
-            .select(key, "text", "kinds", F.explode_outer(windows).alias("x"))
-            .select(key, "text", "kinds", "x.place", "x.window"))
+    none = F.array().cast("array<struct<place:int,window:bigint>>")
 
+    def of_size(words: str, size: int, stride: int) -> Column:
+        return F.when(F.size(words) >= size, F.transform(
+            F.sequence(F.lit(0), F.size(words) - size, F.lit(stride)), lambda i: F.struct(
+                i.alias("place"), _hash(words, i, F.lit(size)).alias("window")))).otherwise(none)
 
-def _in_window(array: Column) -> Column:
-    return F.slice(array, F.col("place") + 1, F.lit(WINDOW))
+    def windows(words: str) -> Column:
+        return F.concat(*(of_size(words, size, stride) for size, stride in strides.items()))
 
-
-def _window_words() -> Column:
-    """The words of a window as they are; worked out for the few windows that match."""
-    return _in_window(F.split(_words(F.col("text")), " "))
+    plain = F.when(F.col("kinds") != F.col("words"), windows("words")).otherwise(none)
+    return (_with_words(documents, "doc_id")
+            .select("doc_id", "text", F.explode_outer(F.concat(windows("kinds"), plain)).alias("x"))
+            .select("doc_id", "text", "x.place", "x.window"))
 
 
 def _question_windows(benchmark: DataFrame) -> DataFrame:
-    items = (benchmark.filter("text is not null").groupBy(template(F.col("text")).alias("template"))
-             .agg(F.min(F.struct("item_id", "text")).alias("first")).select("first.*"))
+    """Windows to search for; ``same`` has a number per value of a placeholder, 0 for other words."""
     placeholders = F.array(*map(F.lit, (_NUMBER, _NAME, _UNIT)))
-    slots = F.transform(_in_window(F.col("kinds")), lambda k: F.array_contains(placeholders, k))
-    return (_windows(items, "item_id", 1).filter("window is not null").withColumn("slots", slots)
-            .filter(F.size(F.filter("slots", lambda s: ~s)) >= MIN_PLAIN_WORDS)
-            .select("item_id", F.col("place").alias("item_place"), "window", "slots",
-                    _window_words().alias("item_words"), F.size("kinds").alias("item_length")))
+    same = F.transform("words", lambda w, i: F.when(
+        F.array_contains(placeholders, F.col("kinds")[i]), F.array_position("words", w)).otherwise(0))
+    items = _with_words(benchmark, "item_id").filter("words[0] <> ''").withColumn("same", same)
+    items = (items.groupBy("kinds").agg(F.min(F.struct("item_id", "same", "words")).alias("first"))
+             .select("kinds", "first.*"))
+
+    length = F.size("words")
+    items = (items.withColumn("size", F.least(length, F.lit(WINDOW)))
+             .withColumn("stride", F.when(length < WINDOW + STRIDE - 1, 1).otherwise(STRIDE))
+             .withColumn("places", F.sequence(F.lit(0), length - F.col("size"))))
+
+    def as_template(place: Column) -> Column:
+        plain = F.filter(F.slice("same", place + 1, F.col("size")), lambda v: v == 0)
+        return (F.col("size") == WINDOW) & (F.size(plain) >= MIN_PLAIN_WORDS)
+
+    place = F.col("item_place")
+    ways = F.array(*(F.struct(F.lit(way == "kinds").alias("templated"), _hash(way, place, F.col("size"))
+                              .alias("window")) for way in ("kinds", "words")))
+    return (items.withColumn("n_templated", F.size(F.filter("places", as_template)))
+            .withColumn("item_place", F.explode("places")).withColumn("as_template", as_template(place))
+            .withColumn("way", F.explode(F.filter(ways, lambda w: F.when(w["templated"], F.col("as_template"))
+                                                  .otherwise(~F.col("as_template") | (F.array_max(F.slice(
+                                                      "same", place + 1, F.col("size"))) > 0)))))
+            .select("item_id", "item_place", "size", "stride", F.size("places").alias("n_windows"), "n_templated",
+                    "way.*", F.slice("same", place + 1, F.col("size")).alias("same")).distinct())
 
 
 def find_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id and item_ids (in order) of every document that contains benchmark questions."""
     questions = saved(_question_windows(benchmark))
+    sizes = questions.groupBy("size").agg(F.min("stride"), F.count("*")).collect()
     # Each part is small enough to be sent to every task; a larger benchmark takes more scans.
-    parts = questions.count() // MAX_BROADCAST_WINDOWS + 1
-    # Per slot, the value in the question and the value in the document.
-    values = F.filter(F.zip_with("item_words", _window_words(),
-                                 lambda q, d: F.struct(q.alias("q"), d.alias("d"))),
-                      lambda _, i: F.col("slots")[i])
-    windows = _windows(documents, "doc_id", STRIDE).drop("kinds")
+    parts = sum(n for _, _, n in sizes) // MAX_BROADCAST_WINDOWS + 1
+    windows = _document_windows(documents, {size: stride for size, stride, _ in sizes} or {WINDOW: STRIDE})
+    # Per placeholder, its number in the question and the value in the document; worked out for
+    # the few windows that match.
+    words = F.slice(F.split(_words(F.col("text")), " "), F.col("place") + 1, F.col("size"))
+    values = F.filter(F.zip_with("same", words, lambda q, d: F.struct(q.alias("q"), d.alias("d"))),
+                      lambda v: v["q"] > 0)
     found = functools.reduce(DataFrame.unionByName, (
         windows.join(F.broadcast(questions.filter(F.pmod("window", F.lit(parts)) == part)), "window")
-        .select("doc_id", "item_id", "item_place", "item_length", values.alias("values"),
-                (F.col("place") - F.col("item_place")).alias("diagonal")) for part in range(parts)))
+        .filter(F.col("place") % F.col("stride") == 0)
+        .select("doc_id", "item_id", "item_place", "stride", "n_windows", "n_templated", "templated",
+                values.alias("values"), (F.col("place") - F.col("item_place")).alias("diagonal"))
+        for part in range(parts)))
+    item = ("stride", "n_windows", "n_templated")
     occurrences = (found.groupBy("doc_id", "item_id", "diagonal")
                    .agg(F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
                         F.collect_set("item_place").alias("places"),
-                        F.first("item_length").alias("item_length"))
+                        F.collect_set(F.when(F.col("templated"), F.col("item_place"))).alias("templated"),
+                        *(F.first(c).alias(c) for c in item))
                    .filter(F.size("values") == F.size(F.array_distinct("values.q"))))
-    matched = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
+
+    def covered(places: str, of: str) -> Column:
+        return (F.col(places) > 0) & (F.col(places) * F.col("stride") >= MIN_COVERED * F.col(of))
+
     return (occurrences.groupBy("doc_id", "item_id")
-            .agg(matched.alias("matched"), F.first("item_length").alias("item_length"))
-            .filter(F.col("matched") * STRIDE >= MIN_COVERED * (F.col("item_length") - WINDOW + 1))
+            .agg(*(F.size(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("places", "templated")),
+                 *(F.first(c).alias(c) for c in item))
+            .filter(covered("places", "n_windows") | covered("templated", "n_templated"))
             .groupBy("doc_id").agg(F.array_sort(F.collect_list("item_id")).alias("item_ids")))
 
 

@@ -44,3 +44,16 @@ def test_nothing_to_search_for_or_in(spark):
     items = spark.createDataFrame(QUESTIONS, "item_id long, text string")
     assert benchmarks.find_contaminated(df, items.limit(0)).count() == 0
     assert benchmarks.find_contaminated(df.limit(0), items).count() == 0
+
+
+def found(spark, texts, questions):
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    return {r.doc_id: r.item_ids for r in benchmarks.find_contaminated(documents, items).collect()}
+
+
+def test_short_questions_are_found_at_every_word(spark):
+    questions = ["What is the capital city of France?", "Who wrote the long book about the whale?",
+                 "Add 3 4 5 6 7 8 9 10 11 12 and 13"]  # made up
+    texts = [f"{'so ' * n}{q} yes" for q in questions for n in (1, 2)] + ["What is the capital city of Spain?"]
+    assert found(spark, texts, questions) == {0: [0], 1: [0], 2: [1], 3: [1], 4: [2], 5: [2]}
