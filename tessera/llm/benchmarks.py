@@ -9,7 +9,8 @@ one occurrence; it counts if each value that a placeholder stands for in the que
 corresponds to one value in the document.  A document is contaminated when the occurrences
 of a question cover at least ``MIN_COVERED`` of its windows, or of those searched as templates.
 
-Questions with the same template are searched once, under the smallest item_id.  Questions too short for every copy to hold a compared window are
+Questions with the same template and the same pattern of equal values are reported as one,
+under the smallest item_id.  Questions too short for every copy to hold a compared window are
 searched whole, at every word of a document; those shorter than a window with their own
 values only, as are windows with few words besides placeholders.  Null and empty texts
 contain nothing.
@@ -88,8 +89,8 @@ def _question_windows(benchmark: DataFrame) -> DataFrame:
     same = F.transform("words", lambda w, i: F.when(
         F.array_contains(placeholders, F.col("kinds")[i]), F.array_position("words", w)).otherwise(0))
     items = _with_words(benchmark, "item_id").filter("words[0] <> ''").withColumn("same", same)
-    items = (items.groupBy("kinds").agg(F.min(F.struct("item_id", "same", "words")).alias("first"))
-             .select("kinds", "first.*"))
+    first = items.groupBy("kinds", "same").agg(F.min("item_id").alias("item_id"))
+    items = items.select("kinds", "same", "words").distinct().join(first, ["kinds", "same"])
 
     length = F.size("words")
     items = (items.withColumn("size", F.least(length, F.lit(WINDOW)))

@@ -57,3 +57,10 @@ def test_short_questions_are_found_at_every_word(spark):
                  "Add 3 4 5 6 7 8 9 10 11 12 and 13"]  # made up
     texts = [f"{'so ' * n}{q} yes" for q in questions for n in (1, 2)] + ["What is the capital city of Spain?"]
     assert found(spark, texts, questions) == {0: [0], 1: [0], 2: [1], 3: [1], 4: [2], 5: [2]}
+
+
+def test_questions_of_one_template_keep_their_own_conditions(spark):
+    question = "A boy puts 3 apples and then another {} pears into the big basket by the door"  # made up
+    # Two values may become one, as in the second text, but one never becomes two.
+    texts = [question.format(5), question.format(3), question.format(5).replace("3", "8")]
+    assert found(spark, texts, [question.format(3), question.format(5)]) == {0: [1], 1: [0, 1], 2: [1]}
