@@ -38,6 +38,7 @@ UNITS = ("mm", "cm", "m", "km", "in", "ft", "mi", "miles", "mg", "g", "kg", "lb"
          "cents", "euros", "percent", "degrees", "mph", "kmh")
 
 _NUMBER, _NAME, _UNIT = "0", "ℕ", "ℤ"  # letters and digits, so that they stay single words
+_BLANKS = r"[\s\p{Z}]{2,}|[\s\p{Z}&&[^ ]]"  # all but single spaces
 _NAMES = r"(?<=[\p{Ll}\p{N}][,;]? )\p{Lu}\p{L}*"
 _UNIT_WORDS = rf"(?<= {_NUMBER} |^{_NUMBER} )(?:{'|'.join(UNITS)})(?= |$)"
 
@@ -48,6 +49,7 @@ def _words(text: Column) -> Column:
 
 def template(text: Column) -> Column:
     """The words of ``text`` with placeholders, joined by spaces; as many as it has words."""
+    text = F.regexp_replace(text, _BLANKS, " ")
     marked = F.regexp_replace(F.regexp_replace(text, _NAMES, _NAME), "[0-9]+", _NUMBER)
     return F.regexp_replace(_words(marked), _UNIT_WORDS, _UNIT)
 

@@ -64,3 +64,9 @@ def test_questions_of_one_template_keep_their_own_conditions(spark):
     # Two values may become one, as in the second text, but one never becomes two.
     texts = [question.format(5), question.format(3), question.format(5).replace("3", "8")]
     assert found(spark, texts, [question.format(3), question.format(5)]) == {0: [1], 1: [0, 1], 2: [1]}
+
+
+def test_copies_are_found_whatever_their_case_and_line_breaks(spark):
+    q = QUESTIONS[0][1]
+    broken = q.replace(" Anna", "\nAnna").replace(" Paul", " \n Paul").replace("12", "15")
+    assert found(spark, [q.lower(), q.upper(), broken], [q]) == {0: [0], 1: [0], 2: [0]}
