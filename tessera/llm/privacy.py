@@ -84,6 +84,17 @@ class Detector:
     context: str = ""
 
 
+#: Countries by the length of their IBANs, so that a match ends where the number ends.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "CV GW LY MZ PT ST AO", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                 for length, countries in IBAN_COUNTRIES.items())
+
 _LOCAL = "[A-Za-z0-9._%+-]"
 _DIGITS_HOLD = lambda low, high: lambda text: F.length(_digits(text)).between(low, high)
 
@@ -98,7 +109,7 @@ BASE_DETECTORS = (
 )
 CONTEXT_DETECTORS = (
     Detector("iban", lambda t: t.rlike("[A-Z]{2}[0-9]{2}"),
-             r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", iban_holds),
+             rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", iban_holds),
     Detector("short_card", lambda t: t.rlike("[0-9]"), "[0-9](?:[ -]?[0-9])++", _card(13, 15), 0.3,
              r"(?i)\b(card|credit|debit|visa|amex)\b"),
     Detector("local_phone", lambda t: t.rlike("[0-9]"),

@@ -55,6 +55,13 @@ def test_checksums_and_context_decide_on_weaker_patterns(spark):
         0: ["iban"], 1: [], 2: ["local_phone"], 3: [], 4: ["short_card"], 5: []}
 
 
+def test_account_numbers_end_before_the_words_that_follow(spark):
+    rows = ["DE89 3704 0044 0532 0130 00 BIC COBADEFF", "to GB82 WEST 1234 5698 7654 32 GBP 50"]  # published examples
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, text string")
+    assert {r.i: r.text for r in privacy.mask_personal_data(df).collect()} == {
+        0: "[IBAN] BIC COBADEFF", 1: "to [IBAN] GBP 50"}
+
+
 def test_masking_leaves_the_rest_unchanged(spark):
     texts = made_up_texts() + ["Write to a.b@c.de or +44 20 7946 0958.", "nothing here 12"]
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "i int, text string, kind string")
