@@ -54,6 +54,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def limit_python_batches(spark: SparkSession, rows: int = 500) -> None:
+    """From now on, Python workers of this session get at most ``rows`` rows at once.
+
+    Batches are counted in rows, not bytes, so long texts need small ones.  A setting that is
+    smaller already stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
