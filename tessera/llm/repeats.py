@@ -11,7 +11,8 @@ decides who keeps it.
 Whole copies are found first, by a hash of all their words; they are removed entirely and
 take no part in the search.  Every later step sends one row per document and distinct
 hash, so a passage repeated within a document counts once, and the smallest document of a
-hash is found before the shuffle where possible.  A null text has no words.
+hash is found before the shuffle where possible.  A null text has no words.  Rows that share a
+doc_id stay as many as they are, and none counts as a repeat of another.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import saved
 from tessera.llm.hashing import scramble, sequence_hashes, word_hashes
+from tessera.session import limit_python_batches
 from tessera.sources.tables import read_table
 
 WINDOW = 50
@@ -126,6 +128,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     A word goes if a window of ``WINDOW`` words around it also starts in a document with a
     smaller id.  Returns doc_id, n_words, n_removed and kept_text (words joined by a space).
     """
+    limit_python_batches(documents.sparkSession)
     # All joins with the texts are on doc_id, so they share one shuffle.
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
 
@@ -137,7 +140,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     whole = saved(texts.mapInArrow(_per_document(_whole_rows, ["h", "g"]), "doc_id long, h long, g long"))
     copies = (whole.join(smallest(whole, ["h", "g"]), ["h", "g"])
-              .filter("smallest < doc_id").select("doc_id", F.lit(True).alias("copied")))
+              .filter("smallest < doc_id").select("doc_id", F.lit(True).alias("copied")).distinct())
     originals = texts.join(copies, "doc_id", "left_anti")
     anchors = originals.mapInArrow(_per_document(_anchor_rows, ["h"]), "doc_id long, h long")
     shared = smallest(anchors, ["h"]).filter("smallest < largest").select("h")

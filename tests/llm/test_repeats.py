@@ -49,3 +49,10 @@ def test_repeats_equal_brute_force(spark):
 def test_repeats_of_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(none).count() == 0
+
+
+def test_repeated_rows_stay_as_they_are(spark):
+    text = " ".join(map(str, range(60)))
+    df = spark.createDataFrame([(1, text), (2, text), (2, text)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_removed) for r in repeats.remove_repeats(df).collect())
+    assert got == [(1, 0), (2, 60), (2, 60)]
