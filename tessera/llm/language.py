@@ -10,12 +10,12 @@ every text when there was nothing to learn from.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from tessera.sources.tables import read_table
 BUCKETS = 1 << 15
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _BLOCK_CHARS = 1 << 18
 _LANGUAGES_HELD = 64  # count vectors a training task holds before it passes them on
 
@@ -111,7 +111,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
                  pa.array([score for _, score in found], pa.float64())], ["lang", "score"])
 
     return (documents.withColumn("_predicted", predict("text"))
-            .select(*documents.columns, F.col("_predicted.lang").alias("predicted_lang"),
+            .select(*(c for c in documents.columns if c not in ("predicted_lang", "lang_score")),
+                    F.col("_predicted.lang").alias("predicted_lang"),
                     F.col("_predicted.score").alias("lang_score")))
 
 

@@ -41,6 +41,8 @@ _BLOCK_CHARS = 1 << 20
 _WINDOW = 16                # characters under the rolling hash
 
 _SAFE_CUT = re.compile(r"(?<=[^\W_])(?= )")
+# The splitter looks back over white space and fails on runs of a million characters.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 def chunk_ends(text: str) -> list[int]:
@@ -69,6 +71,8 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                      special_tokens={})
+        self.unsplit = tiktoken.Encoding("byte_bpe_unsplit", pat_str=r"\s+", mergeable_ranks=ranks,
+                                         special_tokens={})
         self.end_of_text = len(ranks)
         self.bytes_of = [token for token, _ in sorted(ranks.items(), key=lambda x: x[1])]
         self.bytes_of.append(END_OF_TEXT.encode())
@@ -77,7 +81,14 @@ class Encoder:
         self.recent_chars = self.encoded = self.reused = 0
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.bpe.encode_ordinary(text), "<u4")
+        ids, start = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            # Its last character goes with what follows.
+            end = space.end() - (space.end() < len(text))
+            ids += self.bpe.encode_ordinary(text[start:space.start()])
+            ids += self.unsplit.encode_ordinary(text[space.start():end])
+            start = end
+        return np.array(ids + self.bpe.encode_ordinary(text[start:]), "<u4")
 
     def _chunk(self, text: str) -> tuple[str, np.ndarray, str] | None:
         """Text up to the first safe cut, ids up to the last, the text after it."""
@@ -172,7 +183,8 @@ def with_round_trip(documents: DataFrame, tokenizer_folder: str, text: str = "te
                 ["token_ids", "decoded_text"])
 
     return (documents.withColumn("_tokens", both(text))
-            .select(*documents.columns, "_tokens.token_ids", "_tokens.decoded_text"))
+            .select(*(c for c in documents.columns if c not in ("token_ids", "decoded_text")),
+                    "_tokens.token_ids", "_tokens.decoded_text"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str,

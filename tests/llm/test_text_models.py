@@ -26,7 +26,7 @@ def corpus(spark):
         if i % 5 == 3:
             text = text.upper().replace(" ", "!! ") if i % 3 else " ".join([text.split()[0]] * 60)
         rows.append((i, text, lang, "made up", len(text)))
-    rows += [(1000, None, None, None, None), (1001, "", "en", None, 0), (1002, "12 34", None, "", 5)]
+    rows += [(1000, None, None, None, None), (1001, "", "en", None, 0), (1002, "12 34 ½ ²", None, "", 9)]
     return spark.createDataFrame(rows, DOCUMENTS).repartition(5)
 
 
@@ -87,6 +87,16 @@ def test_tokens_equal_those_of_the_whole_text():
     assert own.reused > own.encoded / 2
 
 
+def test_very_long_runs_of_space_and_letters():
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    own = tokens.Encoder(folder)
+    for run in (" " * 2_000_000, "\n" * 1_200_000, "\t \u3000" * 400_000, "ab" * 600_000, "#!" * 600_000):
+        for text in (run, f"one{run}two", f"{run}\n"):
+            assert own.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_token_columns(spark, corpus):
     folder = os.environ["TOKENIZER_DIR"]
     coded = tokens.with_decoded_text(tokens.with_token_ids(corpus, folder), folder)
