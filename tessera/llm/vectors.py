@@ -1,6 +1,6 @@
 """Near-duplicate vectors: a neighbour graph refined by neighbours of neighbours.
 
-* Vectors that are equal after scaling are one node, with a weight.
+* Equal vectors are one node, with a weight.
 * Random planes cut space into cells, so many times over that two nodes at the linking angle
   share a cell with a chance of ``1 - MISSED`` at any table size.  The nearest ``neighbours``
   of each node within its cells start its list.
@@ -17,8 +17,9 @@
   of a large group's centre are all linked with each other and need no comparison.
 
 Links are decided by the cosine in double precision.  Vectors that are null, zero, or hold
-a null or a value that is not finite are linked with nothing; so are vectors of another
-length than the most common one.
+a null or a value that is not finite are linked with nothing.  Vectors of each length are
+searched on their own.  Rows that share a vec_id are one vector, the least of theirs, and each
+gets its result.
 """
 
 from __future__ import annotations
@@ -44,7 +45,6 @@ MAX_SAMPLES = 8
 MIN_RECALL = 0.98
 MAX_ROUNDS = 8
 _CENTRE_MEMBERS = 16
-_ROW = "struct<key:bigint,weight:bigint,vector:binary>"
 
 
 def _matrix(vectors: list[bytes]) -> np.ndarray:
@@ -54,7 +54,7 @@ def _matrix(vectors: list[bytes]) -> np.ndarray:
 
 
 def _nodes(vectors: DataFrame) -> DataFrame:
-    """vec_id, key and packed vector of every usable vector; equal directions share a key."""
+    """vec_id, key and packed vector of every usable vector; equal vectors share a key."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -69,9 +69,7 @@ def _nodes(vectors: DataFrame) -> DataFrame:
                                              ["vec_id", "vector"])
 
     packed = vectors.select("vec_id", "embedding").mapInArrow(pack, "vec_id long, vector binary")
-    usual = packed.groupBy(F.length("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return packed.filter(F.length("vector") == (usual["n"] if usual else 0)).withColumn(
-        "key", F.xxhash64("vector"))
+    return packed.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("key", F.xxhash64("vector"))
 
 
 def _top(edges: DataFrame, k: int) -> DataFrame:
@@ -238,15 +236,10 @@ def _link_counts(placed: DataFrame) -> DataFrame:
     return alone.unionByName(compared).groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def near_duplicates(vectors: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding).
-
-    ``component_id`` is the smallest vec_id that links lead to; the row with that id is kept.
-    """
-    packed = saved(_nodes(vectors))
+def _groups(packed: DataFrame, size: int, neighbours: int) -> DataFrame:
+    """vec_id, n_links and component_id of vectors that have ``size`` values each."""
     nodes = saved(packed.groupBy("key").agg(F.count("*").alias("weight"), F.first("vector").alias("vector")))
-    count, any_node = nodes.count(), nodes.first()
-    size = len(any_node["vector"]) // 4 if any_node else 1
+    count = nodes.count()
 
     graph = placed = None
     joined = 0  # nodes that are not the first of their component
@@ -272,8 +265,20 @@ def near_duplicates(vectors: DataFrame, neighbours: int = NEIGHBOURS) -> DataFra
     links = _link_counts(placed.join(several, "component"))
     named = packed.select("vec_id", "key").join(placed.select("key", "weight", "component"), "key")
     first = named.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    found = named.join(first, "component").join(links, "key", "left").select(
+    return named.join(first, "component").join(links, "key", "left").select(
         "vec_id", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "component_id")
+
+
+def near_duplicates(vectors: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding).
+
+    ``component_id`` is the smallest vec_id that links lead to; the row with that id is kept.
+    """
+    packed = saved(_nodes(vectors))
+    lengths = packed.groupBy(F.length("vector").alias("n")).count().filter("count > 1").orderBy("n").collect()
+    found = vectors.sparkSession.createDataFrame([], "vec_id long, n_links long, component_id long")
+    for n, _ in lengths:
+        found = found.unionByName(_groups(packed.filter(F.length("vector") == n), n // 4, neighbours))
     return (vectors.select("vec_id").join(found, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))

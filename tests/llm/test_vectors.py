@@ -59,6 +59,17 @@ def test_lone_pairs_are_found_beside_a_large_group(spark, monkeypatch):
     assert sum(got[i + pairs] == i for i in range(pairs)) >= 0.97 * pairs
 
 
+def test_rarer_lengths_and_repeated_rows(spark):
+    rows = [(i, [float(i), 1.0, 0.0]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [2.0, 4.0]), (12, [1.0] * 4)]
+    rows += [(1, [1.0, 1.0, 0.0])] * 2 + [(11, [2.0, 4.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = sorted(tuple(r) for r in vectors.near_duplicates(df).collect())
+    # 1, 2, 3 and 4 lie 18.4, 8.1 and 4.4 degrees apart; 0.9 is the cosine of 25.8 degrees.
+    assert got == sorted([(0, 0, 0, True), (1, 1, 1, True), (2, 3, 1, False), (3, 2, 1, False), (4, 2, 1, False),
+                          (10, 1, 10, True), (11, 1, 10, False), (12, 0, 12, True)]
+                         + [(1, 1, 1, True)] * 2 + [(11, 1, 10, False)])
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vectors.near_duplicates(none).count() == 0
