@@ -70,3 +70,24 @@ def test_copies_are_found_whatever_their_case_and_line_breaks(spark):
     q = QUESTIONS[0][1]
     broken = q.replace(" Anna", "\nAnna").replace(" Paul", " \n Paul").replace("12", "15")
     assert found(spark, [q.lower(), q.upper(), broken], [q]) == {0: [0], 1: [0], 2: [0]}
+
+
+def test_a_quote_counts_alike_wherever_it_stands(spark):
+    """Every part of a question, at every offset, is judged as a plain search for its windows judges it."""
+    words = "which river runs through the old town below the northern hills and into the grey sea at last".split()
+    texts, expected = [], {}
+    for before in range(4):
+        for length in range(6, len(words) + 1, 2):
+            for start in (0, len(words) - length):
+                quote = words[start:start + length]
+                shared = sum(quote[i:i + 8] == words[start + i:start + i + 8] for i in range(length - 7))
+                if shared >= 0.5 * (len(words) - 7):
+                    expected[len(texts)] = [0]
+                texts.append(" ".join(["so"] * before + quote + ["yes"] * 3))
+    assert found(spark, texts, [" ".join(words)]) == expected
+
+
+def test_many_quotes_in_one_text(spark):
+    q = QUESTIONS[0][1]
+    texts = ["\n".join(q.replace("12", str(n)) for n in range(3000)), None]
+    assert found(spark, texts, [q]) == {0: [0]}
