@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import broadcast_if_small, connected_components, saved
 from tessera.llm.hashing import scramble, sequence_hashes, word_hashes
+from tessera.operators.skew import salted_join
+from tessera.session import limit_python_batches
 from tessera.sources.tables import read_table
 
 RUN = 5
@@ -41,6 +43,7 @@ MAX_DIVISIONS = 6
 _COUNTS = 128
 _BUCKET_BITS = 22
 _PARTS = 1 << 10
+_PAIRS_PER_TASK = 256   # of one set; the text that many others come from is in as many pairs
 
 
 def runs_of(text: str | None) -> np.ndarray:
@@ -193,9 +196,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, copies: DataFrame) -> DataFrame
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     wanted = broadcast_if_small(saved(copies.select("doc_id", "key").join(keys, "key")))
     sets = saved(texts.join(wanted, "doc_id").select("key", "text").mapInArrow(pack, "key long, runs binary"))
-    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("runs").alias("x")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("runs").alias("y")), "b")
-            .filter(similar("x", "y")).select("a", "b"))
+    for key, runs in (("a", "x"), ("b", "y")):
+        pairs = salted_join(pairs, sets.select(F.col("key").alias(key), F.col("runs").alias(runs)), [key],
+                            ["a", "b"], [key], _PAIRS_PER_TASK)
+    return pairs.filter(similar("x", "y")).select("a", "b")
 
 
 def similar_groups(documents: DataFrame, region: int = REGION) -> DataFrame:
@@ -204,6 +208,7 @@ def similar_groups(documents: DataFrame, region: int = REGION) -> DataFrame:
     ``component_id`` is the smallest doc_id that similar documents lead to.  Rows with a null
     doc_id are left out.
     """
+    limit_python_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     points = saved(_points(texts))
     rows = points.filter("size > 0").select("key", "size", F.posexplode("regions").alias("place", "region"))
