@@ -11,7 +11,8 @@ cell with the distance test as residual condition.  Hot cells are split by
 Counting does not need pairs of ids.  Points are collapsed to distinct
 coordinates with a weight first, so repeated and coincident points cost one
 comparison, and a point's count is the summed weight of the coordinates within
-``r`` minus itself.  Outlier detection prunes before any comparison, after
+``r`` minus itself.  Coordinates in crowded cells are counted by whole cells (see
+``crowds``), so the work does not grow with the square of a crowd.  Outlier detection prunes before any comparison, after
 Knorr and Ng: in a cell of side ``r / 1.5`` (diagonal below ``r``) every pair
 is a neighbour pair, so a cell holding more than ``k`` points has no outlier.
 """
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import all_finite, distance
+from tessera.operators import crowds
+from tessera.operators.cleaning import materialize
 from tessera.operators.skew import salted_join
 
 # Cells are this much wider than the radius, so that rounding in x / side can
@@ -31,6 +34,8 @@ from tessera.operators.skew import salted_join
 CELL_MARGIN = 1e-6
 # Side of the pruning cells relative to the radius; their diagonal is 0.94 r.
 PRUNE_DIVISOR = 1.5
+# Different coordinates in a cell from which they are counted by whole cells.
+CROWD = 1000
 
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
@@ -155,8 +160,21 @@ def neighbor_counts(points: DataFrame, radius: float, key="point_id", x: str = "
     keys = _keys(key)
     pts = points.filter(all_finite(x, y)).select(*keys, x, y)
     coords = weighted_coordinates(pts, x, y)
-    sums = weighted_sums(pts, keys, coords, r, copy_home=False,
-                         rows_per_task_hint=rows_per_task_hint, hx=x, hy=y)
+    side = r * (1.0 + CELL_MARGIN)
+    crowded = materialize(crowds.crowded_cells(coords, side, CROWD))
+    if crowded.isEmpty():
+        sums = weighted_sums(pts, keys, coords, r, rows_per_task_hint=rows_per_task_hint, hx=x, hy=y)
+    else:
+        sparse = (_with_cell(coords, "nx", "ny", side)
+                  .join(crowded.select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy")), ["_cx", "_cy"], "left_anti")
+                  .select("nx", "ny", "w"))
+        home = sparse.select("nx", "ny", F.col("nx").alias("_kx"), F.col("ny").alias("_ky"))
+        sums = weighted_sums(home, ["_kx", "_ky"], sparse, r, rows_per_task_hint=rows_per_task_hint,
+                             hx="nx", hy="ny")
+        sums = (sums.select("nx", "ny", F.col("_sum").alias("sum"))
+                .unionByName(crowds.crowded_sums(coords, crowded, r, side))
+                .groupBy(F.col("nx").alias(x), F.col("ny").alias(y)).agg(F.sum("sum").alias("_sum")))
+        sums = salted_join(pts, sums, [x, y], keys, [x, y], rows_per_task_hint)
     return sums.select(*keys, x, y, (F.col("_sum") - 1).cast("long").alias("neighbors"))
 
 

@@ -152,3 +152,17 @@ def test_isolated_points_far_out_are_outliers(spark):
     assert rows(nb.distance_outliers(pts, 10.0, 1, "point_id"), "point_id", "neighbors") == [(i, 0) for i in range(1, 6)]
     assert rows(nb.approx_neighbor_counts(pts, 10.0, 0.05, "point_id"), "point_id", "neighbors") == [
         *((i, 0) for i in range(1, 6)), (9, 1), (10, 1)]
+
+
+@pytest.mark.parametrize("crowd,compared", [(5, 4), (40, 100)])
+def test_counts_in_crowds_equal_brute_force(spark, monkeypatch, crowd, compared):
+    """Clumps of several sizes, a line, repeated coordinates and far points, counted by whole cells."""
+    monkeypatch.setattr(nb, "CROWD", crowd)
+    monkeypatch.setattr(nb.crowds, "MAX_COMPARED", compared)
+    rnd, pts = random.Random(4), []
+    for cx, cy, spread, n in ((0, 0, 0.01, 200), (3, 9, 4, 300), (-50, 20, 12, 300), (1e15, 5, 3, 60)):
+        pts += [(cx + rnd.uniform(-spread, spread), cy + rnd.uniform(-spread, spread)) for _ in range(n)]
+    pts += [(i * 0.5, 100.0) for i in range(100)] + pts[:40] + [(500.0, 500.0)] * 30
+    pts = [(i, x, y) for i, (x, y) in enumerate(pts)]
+    got = dict(rows(nb.neighbor_counts(_points(spark, pts), 10.0, rows_per_task_hint=50), "point_id", "neighbors"))
+    assert got == brute_counts(pts, 10.0)
