@@ -60,7 +60,7 @@ _CELL_LIMIT = 1 << 60
 _EXACT_CELLS = float(1 << 40)
 
 
-def _beyond_exact_cells(x: str, y: str, side: float):
+def beyond_exact_cells(x: str, y: str, side: float):
     return F.greatest(F.abs(x), F.abs(y)) >= F.lit(side * _EXACT_CELLS)
 
 
@@ -69,11 +69,11 @@ def _cell(v, side: float):
     return F.least(F.greatest(idx, F.lit(-_CELL_LIMIT)), F.lit(_CELL_LIMIT))
 
 
-def _with_cell(df: DataFrame, x: str, y: str, side: float) -> DataFrame:
+def with_cell(df: DataFrame, x: str, y: str, side: float) -> DataFrame:
     return df.withColumn("_cx", _cell(x, side)).withColumn("_cy", _cell(y, side))
 
 
-def _with_block_copies(df: DataFrame, x: str, y: str, side: float) -> DataFrame:
+def with_block_copies(df: DataFrame, x: str, y: str, side: float) -> DataFrame:
     """One copy of each row for every cell of the 3 x 3 block around its own cell."""
     offsets = F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"),
                                  F.lit(dy).cast("long").alias("dy")) for dx, dy in _OFFSETS])
@@ -109,11 +109,11 @@ def weighted_sums(home: DataFrame, home_key: list[str], coords: DataFrame, radiu
     side = radius * (1.0 + CELL_MARGIN)
     h = home.select(*home_key, F.col(hx).alias("_hx"), F.col(hy).alias("_hy"))
     if copy_home:
-        h = _with_block_copies(h, "_hx", "_hy", side)
-        c = _with_cell(coords, "nx", "ny", side)
+        h = with_block_copies(h, "_hx", "_hy", side)
+        c = with_cell(coords, "nx", "ny", side)
     else:
-        h = _with_cell(h, "_hx", "_hy", side)
-        c = _with_block_copies(coords, "nx", "ny", side)
+        h = with_cell(h, "_hx", "_hy", side)
+        c = with_block_copies(coords, "nx", "ny", side)
     joined = salted_join(h, c, ["_cx", "_cy"], home_key, ["nx", "ny"], rows_per_task_hint)
     close = distance(F.col("_hx"), F.col("_hy"), F.col("nx"), F.col("ny")) < F.lit(radius)
     return (joined.filter(close).groupBy(*home_key, "_hx", "_hy")
@@ -134,8 +134,8 @@ def radius_self_join(points: DataFrame, radius: float, key="point_id", x: str =
     side = r * (1.0 + CELL_MARGIN)
     pts = points.filter(all_finite(x, y)).select(*keys, F.col(x).alias("_ax"), F.col(y).alias("_ay"))
     other = [f"other_{k}" for k in keys]
-    home = _with_cell(pts, "_ax", "_ay", side)
-    nb = _with_block_copies(
+    home = with_cell(pts, "_ax", "_ay", side)
+    nb = with_block_copies(
         pts.select(*[F.col(k).alias(o) for k, o in zip(keys, other)],
                    F.col("_ax").alias("_bx"), F.col("_ay").alias("_by")), "_bx", "_by", side)
     joined = salted_join(home, nb, ["_cx", "_cy"], keys, other, rows_per_task_hint)
@@ -165,7 +165,7 @@ def neighbor_counts(points: DataFrame, radius: float, key="point_id", x: str = "
     if crowded.isEmpty():
         sums = weighted_sums(pts, keys, coords, r, rows_per_task_hint=rows_per_task_hint, hx=x, hy=y)
     else:
-        sparse = (_with_cell(coords, "nx", "ny", side)
+        sparse = (with_cell(coords, "nx", "ny", side)
                   .join(crowded.select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy")), ["_cx", "_cy"], "left_anti")
                   .select("nx", "ny", "w"))
         home = sparse.select("nx", "ny", F.col("nx").alias("_kx"), F.col("ny").alias("_ky"))
@@ -182,7 +182,7 @@ def outlier_candidates(points: DataFrame, radius: float, k: int, keys: list[str]
                        x: str, y: str, copies: bool = False) -> DataFrame:
     """Rows that may have fewer than ``k`` neighbours: those in pruning cells of at most ``k`` points."""
     side = radius / PRUNE_DIVISOR
-    far = _beyond_exact_cells(x, y, side)
+    far = beyond_exact_cells(x, y, side)
     fine = (points.filter(~far).withColumn("_fx", F.floor(F.col(x) / F.lit(side)))
                   .withColumn("_fy", F.floor(F.col(y) / F.lit(side))))
     n = F.count_distinct(*keys) if copies else F.count(F.lit(1))
@@ -250,10 +250,10 @@ def approx_neighbor_counts(points: DataFrame, radius: float, slack: float, key="
     keys = _keys(key)
     s = slack * r / (2.0 * math.sqrt(2.0))
     valid = points.filter(all_finite(x, y)).select(*keys, x, y)
-    far = _beyond_exact_cells(x, y, s)
+    far = beyond_exact_cells(x, y, s)
     exact = neighbor_counts_for(valid.filter(far), valid, r, keys, x, y, rows_per_task_hint)
     # Points a little farther out than those counted here may still be their neighbours.
-    pts = (valid.filter(~_beyond_exact_cells(x, y, 2 * s))
+    pts = (valid.filter(~beyond_exact_cells(x, y, 2 * s))
            .withColumn("_sx", F.floor(F.col(x) / F.lit(s)))
            .withColumn("_sy", F.floor(F.col(y) / F.lit(s))))
     cells = (pts.groupBy("_sx", "_sy").agg(F.count(F.lit(1)).alias("w"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import neighbors as nb
+from tessera.operators import density, nearest
 from tessera.operators import spatial as sp
 from tessera.operators.cleaning import clean_points, materialize
 from tessera.plans.geometry import named_window, points
@@ -21,6 +22,7 @@ COUNT_RADIUS = 10.0
 OUTLIER_RADIUS = 10.0
 OUTLIER_K = 3
 APPROX_SLACK = 0.05
+NEAREST_K = 3
 # The parameter grid of the outlier sweep.
 SWEEP_RADII = (5.0, 10.0, 20.0, 50.0)
 SWEEP_KS = (1, 3, 10)
@@ -51,6 +53,17 @@ def approx_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      "point_id")
 
 
+def nearest_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three nearest other points of every valid point, however far away."""
+    found = nearest.nearest_points(points(spark, tables_dir, reuse=True), NEAREST_K)
+    return found.withColumnRenamed("other_point_id", "other_id")
+
+
+def density_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense clusters of any shape: points with 3 others closer than 10, and what lies beside them."""
+    return density.density_clusters(points(spark, tables_dir, reuse=True), OUTLIER_RADIUS, OUTLIER_K)
+
+
 def outlier_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outlier counts for every radius and k of the grid, to choose parameters.
 
