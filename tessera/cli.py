@@ -40,6 +40,12 @@ def _parser() -> argparse.ArgumentParser:
     k.add_argument("--resume", action="store_true", help="continue from the last complete step")
     k.add_argument("--overwrite", action="store_true")
 
+    c = sub.add_parser("choose-seeds", help="well-spread starting centroids for kmeans, as a seed file")
+    c.add_argument("--points", required=True, help="folder whose points/ files are to be clustered")
+    c.add_argument("--output", required=True, help="the seed file to write")
+    c.add_argument("--k", type=int, required=True)
+    c.add_argument("--seed", type=int, default=42)
+
     m = sub.add_parser("json-min-max", help="elevation range per Flags from JSON airfield files")
     m.add_argument("--input", required=True)
     m.add_argument("--output", required=True)
@@ -90,6 +96,8 @@ def main(argv: list[str] | None = None) -> int:
             jobs.resume_kmeans_lines(lines, args.output, args.max_steps, seeds)
         else:
             jobs.kmeans_lines(lines, args.output, seeds, args.max_steps, args.overwrite)
+    elif args.command == "choose-seeds":
+        jobs.choose_seed_lines(read_text_lines(spark, args.points), args.output, args.k, args.seed)
     elif args.command == "json-min-max":
         jobs.run_json_min_max(spark, args.input, args.output)
     elif args.command == "outliers":

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators import kmeans as km
 from tessera.operators import neighbors as nb
+from tessera.operators import seeding
 from tessera.operators import spatial as sp
 from tessera.operators.cleaning import materialize
 from tessera.plans.airfields import json_min_max
 from tessera.session import scratch_path
 from tessera.sources import coords
 from tessera.sources.airfields import read_airfield_objects
-from tessera.sources.centroid_folders import read_history, read_steps, start_steps, write_step
+from tessera.sources.centroid_folders import read_history, read_steps, start_steps, write_seed_file, write_step
 from tessera.sources.sinks import path_exists, write_csv_lines, write_keyed_text
 from tessera.sources.tables import read_table
 from tessera.sources.text_lines import read_text_lines
@@ -35,6 +36,9 @@ OUTLIER_RADIUS = 10.0
 OUTLIER_K = 3
 # Step after which the restart check stops the first run.
 RESUME_AFTER = 2
+# Centroids that the seeding job chooses, and its source of chance.
+CHOSEN_SEEDS = 24
+CHANCE_SEED = 42
 
 
 def _coord_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,8 +194,11 @@ def _crash_in(step: int) -> Callable:
 
 def kmeans_crash_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rehearse a crash while step 3 of a k-means run from grid9 is written, and the restart."""
-    seeds = [(r["ordinal"], r["x"], r["y"]) for r in read_table(spark, tables_dir, "seed_sets")
-             .filter("seed_set = 'grid9'").select("ordinal", "x", "y").collect()]
+    grid = (read_table(spark, tables_dir, "seed_sets").filter("seed_set = 'grid9'")
+            .select("ordinal", "x", "y").collect())
+    folder = scratch_path(spark, "seeds")
+    write_seed_file(spark, f"{folder}/grid9.txt", grid)
+    seeds = _job_seeds(read_text_lines(spark, folder), "grid9.txt")
     points, out = _job_points(_coord_lines(spark, tables_dir)), scratch_path(spark, "kmeans-crash")
     start_steps(spark, out)
     with contextlib.suppress(Crash):
@@ -200,6 +207,20 @@ def kmeans_crash_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, out)
 
 
+def choose_seed_lines(lines: DataFrame, output: str, k: int, seed: int) -> DataFrame:
+    """Choose ``k`` starting centroids from the point lines and write them as the seed file ``output``."""
+    spark = lines.sparkSession
+    chosen = seeding.choose_seeds(_job_points(lines), k, seed)
+    write_seed_file(spark, output, chosen)
+    return spark.createDataFrame(chosen, "cluster_id int, x double, y double")
+
+
+def choose_seeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose 24 starting centroids from the point files of ``coord_lines`` for the k-means job."""
+    output = f"{scratch_path(spark, 'chosen-seeds')}/chosen.txt"
+    return choose_seed_lines(_coord_lines(spark, tables_dir), output, CHOSEN_SEEDS, CHANCE_SEED)
+
+
 # --- outliers -------------------------------------------------------------------
 
 def outlier_lines(lines: DataFrame, radius: float = OUTLIER_RADIUS, k: int = OUTLIER_K) -> DataFrame:

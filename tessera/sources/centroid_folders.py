@@ -11,6 +11,8 @@ are written from and read to the Spark driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.kmeans import HISTORY_SCHEMA
@@ -52,12 +54,28 @@ def write_step(spark: SparkSession, root: str, step: int, centroids: list) -> No
     lines = spark.createDataFrame([(centroid_line(x, y),) for _, x, y, _ in rows], "value string")
     lines.coalesce(1).write.mode("overwrite").text(folder)
     ids = [str(len(rows)), *(f"{c},{n}" for c, _, _, n in rows)]
-    path, files = _folder(spark, f"{folder}/{_IDS}")
-    stream = files.create(path, True)
+    _write_whole(spark, folder, _IDS, ids)
+
+
+def _write_whole(spark: SparkSession, folder: str, name: str, lines: list[str]) -> None:
+    """Write a new file that appears under its name only once it is complete."""
+    path, files = _folder(spark, f"{folder}/{name}")
+    unfinished, _ = _folder(spark, f"{folder}/_unfinished-{uuid.uuid4().hex}")
+    stream = files.create(unfinished, False)
     try:
-        stream.write(bytearray("\n".join(ids).encode()))
+        stream.write(bytearray("\n".join(lines).encode()))
     finally:
         stream.close()
+    if not files.rename(unfinished, path):
+        raise FileExistsError(f"could not write {path}")
+
+
+def write_seed_file(spark: SparkSession, path: str, centroids: list) -> None:
+    """Write ``(cluster_id, x, y)`` as the lines of one new file, in the order of their ids."""
+    if path_exists(spark, path):
+        raise FileExistsError(f"seed file already exists: {path}")
+    folder, _, name = path.rpartition("/")
+    _write_whole(spark, folder or ".", name, [centroid_line(x, y) for _, x, y in sorted(centroids)] + [""])
 
 
 def _ids(spark: SparkSession, root: str, step: int) -> list[list[str]] | None:

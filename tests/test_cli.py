@@ -29,6 +29,11 @@ def test_command_line_jobs_end_to_end(spark, scratch):
     assert cli.main(["kmeans", "--points", data, "--seeds", "seeds/two.txt", "--resume",
                      "--output", f"{scratch}/steps"]) == 0
     assert os.path.isdir(f"{scratch}/steps/1") and os.path.isdir(f"{scratch}/steps/2")
+    chosen = f"{scratch}/chosen/seeds.txt"
+    assert cli.main(["choose-seeds", "--points", data, "--output", chosen, "--k", "5"]) == 0
+    assert cli.main(["kmeans", "--points", data, "--seed-path", chosen, "--max-steps", "1",
+                     "--output", f"{scratch}/chosen-steps"]) == 0
+    assert len(open(chosen).read().split()) == 5
     json_dir = f"{scratch}/json"
     os.makedirs(json_dir)
     with open(f"{json_dir}/a.json", "w") as f:
