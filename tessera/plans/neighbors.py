@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import neighbors as nb
-from tessera.operators import density, nearest
+from tessera.operators import density, local_outliers, nearest
 from tessera.operators import spatial as sp
 from tessera.operators.cleaning import clean_points, materialize
 from tessera.plans.geometry import named_window, points
@@ -59,6 +59,11 @@ def nearest_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumnRenamed("other_point_id", "other_id")
 
 
+def local_outlier_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much sparser the surroundings of every valid point are than those of its neighbours, for k = 3."""
+    return local_outliers.local_outlier_factor(points(spark, tables_dir, reuse=True), NEAREST_K)
+
+
 def density_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense clusters of any shape: points with 3 others closer than 10, and what lies beside them."""
     return density.density_clusters(points(spark, tables_dir, reuse=True), OUTLIER_RADIUS, OUTLIER_K)
