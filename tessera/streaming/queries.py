@@ -15,6 +15,9 @@ folder, then return the final result read from the output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ from tessera.sources.tables import read_table
 
 OUTLIER_RADIUS = 10.0
 OUTLIER_K = 3
+# Batches that the rehearsal of a stopped stream is read in, about.
+STOPPED_STREAM_BATCHES = 3
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -99,34 +104,65 @@ def stream_spatial_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_batches(spark, out, "rect_id long, point_id long").select("rect_id", "point_id")
 
 
+class StoppedEarly(RuntimeError):
+    """Ends a run that was to process one batch only."""
+
+
+def _run_first_batch(stream: DataFrame, write: Callable, progress: str) -> None:
+    """Process one batch of a stream and stop as the next one begins."""
+
+    def first(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            raise StoppedEarly(f"before batch {batch_id}")
+        write(batch, batch_id)
+
+    try:
+        _run(stream.writeStream.foreachBatch(first), progress)
+    except StreamingQueryException as error:
+        if StoppedEarly.__name__ not in str(error):
+            raise
+
+
+def _deliver(lines: DataFrame, folder: str) -> None:
+    """Add every coordinate file in ``lines`` to ``folder``, as one file each."""
+    lines.repartition("file_name").write.mode("append").partitionBy("file_name").parquet(folder)
+
+
 def stream_spatial_join_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match a stream of point files with the rectangle files, stop once, restart, and verify.
 
-    Every point file of ``coord_lines`` becomes a folder of the stream's input.  The first
-    run sees some of them; the second starts from the saved progress and sees the rest.
-    Fails if the pairs differ from those of the batch join.
+    The run stops after its first batch, with files still unread.  Then the last file is
+    delivered, and a second run goes on from the saved progress.  Fails if the pairs differ from
+    those of the batch join.
     """
-    lines = read_table(spark, tables_dir, "coord_lines").select("file_name", "line_no", "body")
+    lines = read_table(spark, tables_dir, "coord_lines").select("line_no", "body", "file_name")
     source, out, progress = (scratch_path(spark, f"stream-lines-{n}") for n in ("in", "out", "progress"))
     point_lines = lines.filter(F.col("file_name").startswith("points/"))
     rects = materialize(coords.read_rect_lines(lines).withColumnsRenamed(
         {"file_name": "rect_file", "line_no": "rect_line"}))
+    keys = ["rect_file", "rect_line", "point_file", "point_line"]
 
     def pairs(batch: DataFrame, _bid: int) -> DataFrame:
         points = coords.read_point_lines(batch).withColumnsRenamed(
             {"file_name": "point_file", "line_no": "point_line"})
-        return sp.spatial_join(points, rects, ["point_file", "point_line"], ["rect_file", "rect_line"]).select(
-            "rect_file", "rect_line", "point_file", "point_line")
-
-    for half in (0, 1):
-        part = point_lines.filter(F.pmod(F.xxhash64("file_name"), F.lit(2)) == half)
-        part.repartition("file_name").write.parquet(f"{source}/{half}")
-        stream = spark.readStream.schema(lines.schema).parquet(f"{source}/*")
-        _run(stream.writeStream.foreachBatch(_batch_writer(out, pairs)), progress)
-    found = _read_batches(spark, out, "rect_file string, rect_line long, point_file string, point_line long").select(
-        "rect_file", "rect_line", "point_file", "point_line")
-    batch = pairs(point_lines, 0)
-    if not (found.exceptAll(batch).isEmpty() and batch.exceptAll(found).isEmpty()):
+        return sp.spatial_join(points, rects, ["point_file", "point_line"], ["rect_file", "rect_line"]).select(*keys)
+
+    files = point_lines.agg(F.count_distinct("file_name").alias("n"), F.max("file_name").alias("last")).first()
+    late = F.col("file_name") == F.lit(files["last"])
+    write = _batch_writer(out, pairs)
+
+    def stream() -> DataFrame:
+        per_batch = max(1, files["n"] // STOPPED_STREAM_BATCHES)
+        return spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", per_batch).parquet(source)
+
+    _deliver(point_lines.filter(~late), source)
+    _run_first_batch(stream(), write, progress)
+    _deliver(point_lines.filter(late), source)
+    _run(stream().writeStream.foreachBatch(write), progress)
+
+    found = _read_batches(spark, out, "rect_file string, rect_line long, point_file string, point_line long").select(*keys)
+    both = found.withColumn("n", F.lit(1)).unionByName(pairs(point_lines, 0).withColumn("n", F.lit(-1)))
+    if not both.groupBy(*keys).agg(F.sum("n").alias("n")).filter("n <> 0").isEmpty():
         raise AssertionError("the stream's pairs differ from those of the batch join")
     return found
 

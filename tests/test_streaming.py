@@ -89,7 +89,16 @@ def test_json_stream_fails_on_invalid_json(spark, scratch):
                               f"{scratch}/json", f"{scratch}/json_chk")
 
 
-def test_join_stream_restarts_with_all_pairs(spark, scratch):
+def test_join_stream_restarts_with_all_pairs(spark, scratch, monkeypatch):
+    written, batch_writer = [], sq._batch_writer
+
+    def noted(output, fn):
+        def write(batch, batch_id):
+            written.append((batch_id, {r.file_name for r in batch.select("file_name").distinct().collect()}))
+            batch_writer(output, fn)(batch, batch_id)
+        return write
+
+    monkeypatch.setattr(sq, "_batch_writer", noted)
     # Made-up coordinate files with repeated and malformed lines.
     data = [(f"points/{n}.csv", i + 1, line) for n in range(5)
             for i, line in enumerate([f"{n},{n}", "bad", f"{n},{n}", "50,50"])]
@@ -97,3 +106,7 @@ def test_join_stream_restarts_with_all_pairs(spark, scratch):
     spark.createDataFrame(data, "file_name string, line_no long, body string").write.parquet(
         f"{scratch}/coord_lines.parquet")
     assert sq.stream_spatial_join_restart(spark, scratch).count() == 4 * 2 * 2
+    # Each file came once, in a batch of its own, and the last one after the stop.
+    assert [n for n, _ in written] == list(range(5))
+    assert all(len(files) == 1 for _, files in written)
+    assert written[-1][1] == {"points/4.csv"}
