@@ -111,3 +111,13 @@ def test_rectangle_overlaps_equal_brute_force(spark, cell):
                 expect.add((a, b, w * h))
     got = rows(sp.rectangle_overlaps(r, cell_size=cell))
     assert len(got) == len(expect) and set(got) == expect
+
+
+def test_rectangles_among_many_points_use_smaller_cells(spark):
+    many = [(i, float(i % 200), float(i // 200)) for i in range(40000)]
+    p, r = _frames(spark, many, [(1, 10.0, 10.0, 100.0, 100.0), (2, 50.5, 20.5, 60.0, 90.0)])
+    few = sp.few_points_side(p)
+    assert 4 < few < 7
+    assert sp._with_cells(sp._with_level(r, 25.0, few), 25.0).count() > 2 * 9
+    assert set(rows(sp.spatial_join(p, r, "point_id", "rect_id").select("rect_id", "point_id"))) == brute(
+        many, [(1, 10.0, 10.0, 100.0, 100.0), (2, 50.5, 20.5, 60.0, 90.0)])
