@@ -61,14 +61,12 @@ def pair_rows(spark: SparkSession, tables_dir: str,
               columns: list[str] = PAIR_COLUMNS) -> DataFrame:
     """Distinct (rectangle, point) pairs, keeping the given columns of both rows.
 
-    Copies of a point or rectangle share its coordinates, so they produce
-    copies of the same pairs: the valid rows are joined as they are and only
-    the pairs are de-duplicated, which spares both inputs a full shuffle by id.
+    Copies go before the join: there can be far more pairs than points and rectangles, and
+    pairs of distinct rows need no shuffle of their own.
     """
-    pairs = sp.spatial_join(raw_points(spark, tables_dir), raw_rectangles(spark, tables_dir),
-                            "point_id", "rect_id")
-    # Projected first, so the de-duplicating shuffle carries only what is kept.
-    return pairs.select(*columns).distinct()
+    pairs = sp.spatial_join(materialize(raw_points(spark, tables_dir).distinct()),
+                            materialize(raw_rectangles(spark, tables_dir).distinct()), "point_id", "rect_id")
+    return pairs.select(*columns)
 
 
 def spatial_join(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from rowsets import rows
 from tessera.operators import spatial as sp
+from tessera.plans import geometry
 
 # Rectangles as id: (x, y, height, width), and the points that test each containment rule.
 RECTS = [(1, 10.0, 10.0, 5.0, 5.0), (2, 100.0, 10.0, 5.0, 5.0), (3, 3330.0, 5000.0, 10.0, 5.0),
@@ -121,3 +122,12 @@ def test_rectangles_among_many_points_use_smaller_cells(spark):
     assert sp._with_cells(sp._with_level(r, 25.0, few), 25.0).count() > 2 * 9
     assert set(rows(sp.spatial_join(p, r, "point_id", "rect_id").select("rect_id", "point_id"))) == brute(
         many, [(1, 10.0, 10.0, 100.0, 100.0), (2, 50.5, 20.5, 60.0, 90.0)])
+
+
+def test_copies_go_before_pairs_are_made(spark, scratch):
+    p, r = _frames(spark, POINTS * 2, RECTS * 2)
+    p.write.parquet(f"{scratch}/geo_points.parquet")
+    r.write.parquet(f"{scratch}/geo_rects.parquet")
+    found = geometry.spatial_join(spark, scratch)
+    assert sorted(rows(found)) == sorted(EXPECTED)
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
