@@ -256,14 +256,15 @@ def approx_neighbor_counts(points: DataFrame, radius: float, slack: float, key="
     pts = (valid.filter(~beyond_exact_cells(x, y, 2 * s))
            .withColumn("_sx", F.floor(F.col(x) / F.lit(s)))
            .withColumn("_sy", F.floor(F.col(y) / F.lit(s))))
-    cells = (pts.groupBy("_sx", "_sy").agg(F.count(F.lit(1)).alias("w"))
+    cells = (materialize(pts.groupBy("_sx", "_sy").agg(F.count(F.lit(1)).alias("w")))
              .withColumn("_mx", (F.col("_sx") + 0.5) * F.lit(s))
              .withColumn("_my", (F.col("_sy") + 0.5) * F.lit(s)))
     coords = cells.select(F.col("_mx").alias("nx"), F.col("_my").alias("ny"), "w")
     sums = weighted_sums(cells.select("_sx", "_sy", "_mx", "_my"), ["_sx", "_sy"], coords,
                          r + s * math.sqrt(2.0), copy_home=False,
                          rows_per_task_hint=rows_per_task_hint, hx="_mx", hy="_my")
-    joined = salted_join(pts, sums.select("_sx", "_sy", "_sum"), ["_sx", "_sy"], keys,
+    # Written once, as the join reads its inputs twice.
+    joined = salted_join(pts, materialize(sums.select("_sx", "_sy", "_sum")), ["_sx", "_sy"], keys,
                          ["_sx", "_sy"], rows_per_task_hint)
     return (joined.filter(~far).select(*keys, (F.col("_sum") - 1).cast("long").alias("neighbors"))
             .unionByName(exact.select(*keys, "neighbors")))

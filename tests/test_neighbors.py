@@ -166,3 +166,11 @@ def test_counts_in_crowds_equal_brute_force(spark, monkeypatch, crowd, compared)
     pts = [(i, x, y) for i, (x, y) in enumerate(pts)]
     got = dict(rows(nb.neighbor_counts(_points(spark, pts), 10.0, rows_per_task_hint=50), "point_id", "neighbors"))
     assert got == brute_counts(pts, 10.0)
+
+
+def test_approximate_counts_search_once(spark):
+    pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 3.0, 4.0), (3, 90.0, 0.0)], "point_id long, x double, y double")
+    found = nb.approx_neighbor_counts(pts, 10.0, 0.05)
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 0)]
+    # What is left to plan is the search for points too far out for cells.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
