@@ -72,8 +72,8 @@ def density_clusters(points: DataFrame, radius: float, k: int, key: str = "point
     # Out there, and just before, points are linked one by one.
     outer = core.filter(F.greatest(F.abs("nx"), F.abs("ny")) >= F.lit(side * crowds.FAR_INDEX))
     single = radius_self_join(outer, radius, "id", "nx", "ny").select(F.col("id").alias("a"), F.col("other_id").alias("b"))
-    named = salted_join(core, cells, ["cx", "cy"], ["id"], ["node"], how="left").select(
-        "id", "nx", "ny", F.coalesce("own", "node").alias("node"))
+    named = materialize(salted_join(core, cells, ["cx", "cy"], ["id"], ["node"], how="left").select(
+        "id", "nx", "ny", F.coalesce("own", "node").alias("node")))
     members = outer.select("id").join(named, "id").select(F.col("id").alias("a"), F.col("node").alias("b"))
     groups = connected_components(_linked_cells(coords, cells, radius, side).unionByName(single).unionByName(members))
     clusters = materialize(named.join(groups, "node", "left").select(
