@@ -63,6 +63,6 @@ def local_outlier_factor(points: DataFrame, k: int, key: str = "point_id", x: st
     around = (near.join(density.select(F.col("hx").alias("px"), F.col("hy").alias("py"), "density"), ["px", "py"])
               .groupBy("hx", "hy").agg(_mean("density").alias("around")))
     factor = F.when(F.col("density") == math.inf, 1.0).otherwise(F.col("around") / F.col("density"))
-    scored = density.join(around, ["hx", "hy"]).select(
-        F.col("hx").alias("x"), F.col("hy").alias("y"), "neighbors", factor.alias("factor"))
+    scored = materialize(density.join(around, ["hx", "hy"]).select(
+        F.col("hx").alias("x"), F.col("hy").alias("y"), "neighbors", factor.alias("factor")))
     return salted_join(pts, scored, ["x", "y"], [key], ["x", "y"]).select(key, "neighbors", "factor")

@@ -128,7 +128,7 @@ def nearest_points(points: DataFrame, k: int, key: str = "point_id", x: str = "x
         found = found.unionByName(near)
         searching = materialize(searching.join(near.select("hx", "hy"), ["hx", "hy"], "left_anti"))
         depth -= 1
-    found = found.unionByName(_anywhere(searching, places, wanted))
+    found = found.unionByName(materialize(_anywhere(searching, places, wanted)))
 
     each = salted_join(pts, found.withColumnsRenamed({"hx": x, "hy": y}), [x, y], [key], [x, y])
     others = F.slice(F.filter("near", lambda n: n["key"] != F.col(key)), 1, int(k))
