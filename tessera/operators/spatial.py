@@ -196,7 +196,8 @@ def rectangle_overlaps(rects: DataFrame, key: str = "rect_id", cell_size: float
 
 
 def spatial_join(points: DataFrame, rects: DataFrame, point_key, rect_key,
-                 cell_size: float | None = None, rows_per_task: int | None = None) -> DataFrame:
+                 cell_size: float | None = None, rows_per_task: int | None = None,
+                 rects_together: int | None = None) -> DataFrame:
     """Inner range join: one row per rectangle and point inside it, edges included.
 
     ``points`` has ``x`` and ``y``; ``rects`` has ``x``, ``y``, ``height`` and
@@ -213,7 +214,8 @@ def spatial_join(points: DataFrame, rects: DataFrame, point_key, rect_key,
     most points it meets are inside.  Each point gets one cell on every level that holds a rectangle.  A pair thus
     meets exactly once, no ``distinct`` is needed, and the answer does not
     depend on the cell size.  Hot cells are split across tasks by
-    ``salted_join``.
+    ``salted_join``.  With ``rects_together``, pairs come out cell by cell,
+    for about so many rectangles at a time.
     """
     point_key = [point_key] if isinstance(point_key, str) else list(point_key)
     rect_key = [rect_key] if isinstance(rect_key, str) else list(rect_key)
@@ -238,7 +240,7 @@ def spatial_join(points: DataFrame, rects: DataFrame, point_key, rect_key,
           .withColumn("_cy", F.floor(F.col("py") / psize)))
 
     keys = ["_level", "_cx", "_cy"]
-    joined = salted_join(p, r, keys, point_key, rect_key, rows_per_task)
+    joined = salted_join(p, r, keys, point_key, rect_key, rows_per_task, right_together=rects_together)
     inside = contains_point(F.col("x"), F.col("y"), F.col("height"), F.col("width"),
                             F.col("px"), F.col("py"))
     return joined.filter(inside).drop(*keys)

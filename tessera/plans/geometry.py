@@ -58,14 +58,16 @@ PAIR_COLUMNS = ["rect_id", "x", "y", "height", "width", "point_id", "px", "py"]
 
 
 def pair_rows(spark: SparkSession, tables_dir: str,
-              columns: list[str] = PAIR_COLUMNS) -> DataFrame:
+              columns: list[str] = PAIR_COLUMNS, rects_together: int | None = None) -> DataFrame:
     """Distinct (rectangle, point) pairs, keeping the given columns of both rows.
 
     Copies go before the join: there can be far more pairs than points and rectangles, and
-    pairs of distinct rows need no shuffle of their own.
+    pairs of distinct rows need no shuffle of their own.  With ``rects_together``, pairs of near
+    points and rectangles come out close together.
     """
     pairs = sp.spatial_join(materialize(raw_points(spark, tables_dir).distinct()),
-                            materialize(raw_rectangles(spark, tables_dir).distinct()), "point_id", "rect_id")
+                            materialize(raw_rectangles(spark, tables_dir).distinct()), "point_id", "rect_id",
+                            rects_together=rects_together)
     return pairs.select(*columns)
 
 

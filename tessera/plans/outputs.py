@@ -18,12 +18,20 @@ from tessera.sources.centroid_folders import centroid_line, read_steps, start_st
 from tessera.sources.sinks import write_csv_lines
 
 PAIR_FIELDS = ["x", "y", "height", "width", "px", "py"]
+# Rectangles whose lines follow each other for every point of a cell.  Gzip finds repeated text
+# only within 32 KB, which is 280 lines with all digits.
+RECTANGLES_TOGETHER = 200
 
 
 def write_pairs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the spatial join pairs as ``x,y,height,width,px,py`` lines into a new folder."""
+    """Write the spatial join pairs as ``x,y,height,width,px,py`` lines into a new folder.
+
+    There can be far more pairs than points and rectangles, and each repeats the numbers of both.
+    So the files are compressed, with lines of the same points and rectangles close together.
+    """
     out = scratch_path(spark, "pairs-csv")
-    write_csv_lines(pair_rows(spark, tables_dir), PAIR_FIELDS, out, mode="errorifexists")
+    pairs = pair_rows(spark, tables_dir, rects_together=RECTANGLES_TOGETHER)
+    write_csv_lines(pairs, PAIR_FIELDS, out, mode="errorifexists", compress=True)
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 

@@ -24,14 +24,22 @@ def _text(c) -> F.Column:
     return (F.col(c) if isinstance(c, str) else c).cast("string")
 
 
+# Lines in one compressed file, which only one task can read.
+COMPRESSED_LINES = 5_000_000
+
+
 def csv_line(cols: list) -> F.Column:
     """Fields joined by commas, numbers in Spark's round-trip form, no quoting."""
     return F.concat_ws(",", *[_text(c) for c in cols])
 
 
-def write_csv_lines(df: DataFrame, cols: list, path: str, mode: str = "errorifexists") -> None:
-    """Write one headerless comma-separated line per row."""
-    df.select(csv_line(cols).alias("value")).write.mode(mode).text(path)
+def write_csv_lines(df: DataFrame, cols: list, path: str, mode: str = "errorifexists",
+                    compress: bool = False) -> None:
+    """Write one headerless comma-separated line per row, to gzip files with ``compress``."""
+    lines = df.select(csv_line(cols).alias("value")).write.mode(mode)
+    if compress:
+        lines = lines.option("compression", "gzip").option("maxRecordsPerFile", COMPRESSED_LINES)
+    lines.text(path)
 
 
 def keyed_line(key: str, values: list) -> F.Column:

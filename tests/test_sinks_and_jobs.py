@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rowsets import rows
-from tessera.plans import jobs
+from tessera.plans import jobs, outputs
 from tessera.sources import sinks
 from tessera.sources.centroid_folders import read_history, read_steps, start_steps, write_step
 from tessera.sources.text_lines import read_text_lines
@@ -23,6 +23,19 @@ def test_csv_lines_parse_back_to_the_same_doubles(spark, scratch):
     sinks.write_csv_lines(df, ["x", "y"], out, mode="overwrite")
 
 
+def test_pair_lines_take_little_room_where_many_rectangles_hold_a_point(spark, scratch):
+    rects, points = 900, 400
+    (spark.range(rects).select(F.col("id").alias("rect_id"), (F.rand(1) * 10).alias("x"), (F.rand(2) * 10).alias("y"),
+                               (F.rand(3) + 20).alias("height"), (F.rand(4) + 20).alias("width"))
+     .write.parquet(f"{scratch}/geo_rects.parquet"))
+    (spark.range(points).select(F.col("id").alias("point_id"), (F.rand(5) * 10 + 10).alias("x"),
+                                (F.rand(6) * 10 + 10).alias("y")).write.parquet(f"{scratch}/geo_points.parquet"))
+    lines = outputs.write_pairs_csv(spark, scratch)
+    assert lines.count() == lines.distinct().count() == rects * points
+    written = sum(os.path.getsize(f.removeprefix("file:").replace("///", "/")) for f in lines.inputFiles())
+    assert written < 10 * rects * points  # a line has some 100 characters
+
+
 def test_keyed_text_replaces_earlier_output(spark, scratch):
     out = f"{scratch}/ranges"
     df = spark.createDataFrame([("7", -20, 100), (" SP", 1, 2)], "flags string, lo int, hi int")
