local_outlier_factor: keep found neighbours in the task that finds them

Symptom: local_outlier_factor shuffled 949 MB for 606,000 points, and nearest_points, which it calls, 510 MB.
Evidence: Per stage, 5.2 million copies of searching places moved to their cells, and the 4.6 million pairs they made moved again. Places and results were also joined to the points several times just to find their keys.
Fix: The places are copied to the cells within reach instead, so all pairs of a point arise in one task and the nearest are chosen there. Searching places carry their keys, which drops three joins. When few places still search, those are copied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1479 -> 1391 s, shuffle 10.36 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 721 -> 721 MB; at 6 GB of input CPU 7255 -> 5664 s, shuffle 62.68 -> 39.40 GB, spill 4.87 -> 4.19 GB, read 0.93 -> 0.93 GB, longest task 43 -> 52 s, peak JVM execution memory of a task 2533 -> 1242 MB; with hot keys, at 1 GB of input CPU 1488 -> 1401 s, shuffle 10.37 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 721 -> 721 MB.

@@ -53,8 +53,8 @@ def local_outlier_factor(points: DataFrame, k: int, key: str = "point_id", x: st
     such a place.  There are no rows for ``k`` points or fewer.  Rows must be unique by key.
     """
     pts = points.filter(all_finite(x, y)).select(key, F.col(x).alias("x"), F.col(y).alias("y"))
-    last = nearest_points(pts, k, key, "x", "y").filter(F.col("rank") == int(k)).select(key, F.col("distance").alias("span"))
-    places = materialize(pts.join(last, key).groupBy("x", "y").agg(F.max("span").alias("span"), F.count("*").alias("n")))
+    last = nearest_points(pts, k, key, "x", "y", with_place=True).filter(F.col("rank") == int(k))
+    places = materialize(last.groupBy("x", "y").agg(F.max("distance").alias("span"), F.count("*").alias("n")))
 
     near = materialize(_neighbours(places))
     density = near.groupBy("hx", "hy").agg(F.sum("w").alias("neighbors"), _mean("reach").alias("reach")).withColumn(

@@ -39,3 +39,26 @@ def test_few_points(spark):
     assert rows(nearest.nearest_points(two, 3)) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]
     with pytest.raises(ValueError):
         nearest.nearest_points(two, 0)
+
+
+def test_zeros_of_either_sign_are_one_place(spark):
+    """A point without a key has no rows and is nobody's neighbour."""
+    pts = [(1, 0.0, 0.0), (2, -0.0, 0.0), (3, 0.0, -0.0), (None, 0.0, 0.0), (4, 3.0, 4.0), (None, 6.0, 8.0)]
+    found = nearest.nearest_points(spark.createDataFrame(pts, "point_id long, x double, y double"), 2, with_place=True)
+    assert rows(found, "point_id", "rank", "other_point_id", "distance") == brute_force([p for p in pts if p[0]], 2)
+    assert rows(found.filter("point_id = 4"), "x", "y") == [(3.0, 4.0)] * 2
+
+
+def test_pairs_of_searching_places_are_not_shuffled(spark):
+    """Only the two sides of the join move; the nearest are chosen where the pairs were made."""
+    places = spark.createDataFrame([(float(i), 0.0, [i]) for i in range(50)], "nx double, ny double, keys array<long>")
+    searching = places.withColumnsRenamed({"nx": "hx", "ny": "hy", "keys": "own"})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = nearest._within(searching, places, 10.0, 3, few=False)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2
+        assert found.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
