stream_spatial_join_restart: parse the point lines of a batch once

Symptom: stream_spatial_join_restart spent most of its CPU time reading the same text lines again.
Evidence: The range join reads its points for the grid size, for the hot keys and for the join itself, and each of these parsed all lines of the batch. So did the batch join that the pairs are compared with.
Fix: Each batch is parsed once and written to the checkpoint folder before the join.
Effect: at 1 GB of input CPU 1271 -> 586 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.20 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 115 -> 115 MB; at 6 GB of input CPU 6656 -> 2340 s, shuffle 5.46 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 1.46 GB, longest task 84 -> 55 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1302 -> 567 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.20 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 115 -> 115 MB.

@@ -143,8 +143,9 @@ def stream_spatial_join_restart(spark: SparkSession, tables_dir: str) -> DataFra
     keys = ["rect_file", "rect_line", "point_file", "point_line"]
 
     def pairs(batch: DataFrame, _bid: int) -> DataFrame:
-        points = coords.read_point_lines(batch).withColumnsRenamed(
-            {"file_name": "point_file", "line_no": "point_line"})
+        # Parsed once, as the join reads its points several times.
+        points = materialize(coords.read_point_lines(batch).withColumnsRenamed(
+            {"file_name": "point_file", "line_no": "point_line"}))
         return sp.spatial_join(points, rects, ["point_file", "point_line"], ["rect_file", "rect_line"]).select(*keys)
 
     files = point_lines.agg(F.count_distinct("file_name").alias("n"), F.max("file_name").alias("last")).first()

@@ -91,6 +91,11 @@ def test_json_stream_fails_on_invalid_json(spark, scratch):
 
 def test_join_stream_restarts_with_all_pairs(spark, scratch, monkeypatch):
     written, batch_writer = [], sq._batch_writer
+    joined, spatial_join = [], sp.spatial_join
+
+    def planned(points, *rest):
+        joined.append(points._jdf.queryExecution().optimizedPlan().toString())
+        return spatial_join(points, *rest)
 
     def noted(output, fn):
         def write(batch, batch_id):
@@ -99,6 +104,7 @@ def test_join_stream_restarts_with_all_pairs(spark, scratch, monkeypatch):
         return write
 
     monkeypatch.setattr(sq, "_batch_writer", noted)
+    monkeypatch.setattr(sp, "spatial_join", planned)
     # Made-up coordinate files with repeated and malformed lines.
     data = [(f"points/{n}.csv", i + 1, line) for n in range(5)
             for i, line in enumerate([f"{n},{n}", "bad", f"{n},{n}", "50,50"])]
@@ -110,3 +116,5 @@ def test_join_stream_restarts_with_all_pairs(spark, scratch, monkeypatch):
     assert [n for n, _ in written] == list(range(5))
     assert all(len(files) == 1 for _, files in written)
     assert written[-1][1] == {"points/4.csv"}
+    # The join reads its points several times; none of these parses lines again.
+    assert len(joined) == 6 and not any("body" in plan for plan in joined)
