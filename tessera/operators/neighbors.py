outlier_sweep: copy coordinates only as far as the radius reaches

Symptom: outlier_sweep shuffled 788 MB for 606,000 points.
Evidence: For each of the four radii, up to 5.4 million copies of the candidates moved to the cells around them, and their partial sums moved again. The candidates and the distinct coordinates were also computed twice per radius.
Fix: The distinct coordinates are computed once for all radii and the candidates once per radius. Unless candidates are few, the coordinates are copied instead, to the one to four wider cells within the radius, so that each sum is made where its pairs meet.
Effect: at 1 GB of input CPU 1081 -> 883 s, shuffle 6.63 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 445 -> 352 MB; at 6 GB of input CPU 3265 -> 2441 s, shuffle 26.83 -> 13.73 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 404 -> 419 MB; with hot keys, at 1 GB of input CPU 957 -> 718 s, shuffle 6.63 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 445 -> 352 MB.

@@ -34,6 +34,8 @@ from tessera.operators.skew import salted_join
 CELL_MARGIN = 1e-6
 # Side of the pruning cells relative to the radius; their diagonal is 0.94 r.
 PRUNE_DIVISOR = 1.5
+# Side relative to the radius of cells that coordinates are copied to only as far as they reach.
+WIDE = 2.0
 # Different coordinates in a cell from which they are counted by whole cells.
 CROWD = 1000
 
@@ -65,7 +67,7 @@ def beyond_exact_cells(x: str, y: str, side: float):
 
 
 def _cell(v, side: float):
-    idx = F.floor(F.col(v) / F.lit(side))
+    idx = F.floor((F.col(v) if isinstance(v, str) else v) / F.lit(side))
     return F.least(F.greatest(idx, F.lit(-_CELL_LIMIT)), F.lit(_CELL_LIMIT))
 
 
@@ -73,8 +75,15 @@ def with_cell(df: DataFrame, x: str, y: str, side: float) -> DataFrame:
     return df.withColumn("_cx", _cell(x, side)).withColumn("_cy", _cell(y, side))
 
 
-def with_block_copies(df: DataFrame, x: str, y: str, side: float) -> DataFrame:
-    """One copy of each row for every cell of the 3 x 3 block around its own cell."""
+def with_block_copies(df: DataFrame, x: str, y: str, side: float, reach: float | None = None) -> DataFrame:
+    """One copy of each row for every cell of the 3 x 3 block around its own cell.
+
+    With ``reach``, at most half of ``side``, only for the one to four cells that lie so near.
+    """
+    if reach:
+        def near(v):
+            return F.explode(F.sequence(_cell(F.col(v) - F.lit(reach), side), _cell(F.col(v) + F.lit(reach), side)))
+        return df.withColumn("_cx", near(x)).withColumn("_cy", near(y))
     offsets = F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"),
                                  F.lit(dy).cast("long").alias("dy")) for dx, dy in _OFFSETS])
     return (df.withColumn("_o", F.explode(offsets))
@@ -99,25 +108,29 @@ def weighted_coordinates(points: DataFrame, x: str = "x", y: str = "y",
 
 def weighted_sums(home: DataFrame, home_key: list[str], coords: DataFrame, radius: float,
                   copy_home: bool = False, rows_per_task_hint: int | None = None,
-                  hx: str = "x", hy: str = "y") -> DataFrame:
+                  hx: str = "x", hy: str = "y", wide: bool = False) -> DataFrame:
     """For each home row, the summed weight of coordinates strictly closer than ``radius``.
 
     ``coords`` holds ``nx``, ``ny`` and ``w``.  The side with fewer rows
     should be the one copied to the 3 x 3 block (``copy_home``).  Home rows
-    with no coordinate in range do not appear.
+    with no coordinate in range do not appear.  ``wide`` cells need fewer copies
+    of the coordinates, and hold all that a home row is compared with, so its sum
+    is made where they meet.  They cost more comparisons.
     """
-    side = radius * (1.0 + CELL_MARGIN)
+    reach = radius * (1.0 + CELL_MARGIN)
+    side = WIDE * reach if wide else reach
     h = home.select(*home_key, F.col(hx).alias("_hx"), F.col(hy).alias("_hy"))
     if copy_home:
         h = with_block_copies(h, "_hx", "_hy", side)
         c = with_cell(coords, "nx", "ny", side)
     else:
         h = with_cell(h, "_hx", "_hy", side)
-        c = with_block_copies(coords, "nx", "ny", side)
+        c = with_block_copies(coords, "nx", "ny", side, reach if wide else None)
     joined = salted_join(h, c, ["_cx", "_cy"], home_key, ["nx", "ny"], rows_per_task_hint)
     close = distance(F.col("_hx"), F.col("_hy"), F.col("nx"), F.col("ny")) < F.lit(radius)
-    return (joined.filter(close).groupBy(*home_key, "_hx", "_hy")
-            .agg(F.sum("w").alias("_sum"))
+    cell = ["_cx", "_cy"] if wide else []
+    return (joined.filter(close).groupBy(*cell, *home_key, "_hx", "_hy")
+            .agg(F.sum("w").alias("_sum")).drop(*cell)
             .withColumnRenamed("_hx", hx).withColumnRenamed("_hy", hy))
 
 
@@ -194,7 +207,8 @@ def outlier_candidates(points: DataFrame, radius: float, k: int, keys: list[str]
 
 def distance_outliers(points: DataFrame, radius: float, k: int, key="point_id",
                       x: str = "x", y: str = "y",
-                      rows_per_task_hint: int | None = None, copies: bool = False) -> DataFrame:
+                      rows_per_task_hint: int | None = None, copies: bool = False,
+                      coords: DataFrame | None = None) -> DataFrame:
     """Rows with strictly fewer than ``k`` other rows strictly closer than ``radius``.
 
     Returns the key columns, ``x``, ``y`` and ``neighbors``.  Coincident rows
@@ -202,7 +216,8 @@ def distance_outliers(points: DataFrame, radius: float, k: int, key="point_id",
     key unless ``copies`` is set: then rows sharing a key must be equal
     copies, neighbours are counted by distinct key, and only the candidates
     left after pruning are de-duplicated, so the input never needs a shuffle
-    by key.
+    by key.  Several searches of the same points can share their
+    ``weighted_coordinates`` as ``coords``.
     """
     r = _check_radius(radius)
     if int(k) < 0:
@@ -217,16 +232,24 @@ def distance_outliers(points: DataFrame, radius: float, k: int, key="point_id",
         # Candidates sit in sparse cells: de-duplicating them is cheap, and a
         # home row must be counted once.
         cand = cand.distinct()
-    counts = neighbor_counts_for(cand, pts, r, keys, x, y, rows_per_task_hint, copies)
+    counts = neighbor_counts_for(cand, pts, r, keys, x, y, rows_per_task_hint, copies, coords)
     return counts.filter(F.col("neighbors") < k)
 
 
 def neighbor_counts_for(home: DataFrame, points: DataFrame, radius: float, keys: list[str],
                         x: str, y: str, rows_per_task_hint: int | None = None,
-                        copies: bool = False) -> DataFrame:
-    """Neighbour counts of the ``home`` rows among all ``points`` (home rows are among them)."""
-    coords = weighted_coordinates(points, x, y, keys if copies else None)
-    sums = weighted_sums(home, keys, coords, radius, copy_home=True,
+                        copies: bool = False, coords: DataFrame | None = None) -> DataFrame:
+    """Neighbour counts of the ``home`` rows among all ``points`` (home rows are among them).
+
+    With the written ``coords`` of the points, the side to copy is chosen by its size.
+    """
+    few = True
+    if coords is None:
+        coords = weighted_coordinates(points, x, y, keys if copies else None)
+    else:
+        home = materialize(home)
+        few = home.count() * 3 < coords.count()
+    sums = weighted_sums(home, keys, coords, radius, copy_home=few, wide=not few,
                          rows_per_task_hint=rows_per_task_hint, hx=x, hy=y)
     return sums.select(*keys, x, y, (F.col("_sum") - 1).cast("long").alias("neighbors"))
 

@@ -76,10 +76,11 @@ def outlier_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     computed once, and every k read off the same counts.
     """
     pts = points(spark, tables_dir, reuse=True)
+    coords = materialize(nb.weighted_coordinates(pts))
     k_max = max(SWEEP_KS)
     parts = []
     for r in SWEEP_RADII:
-        counts = nb.distance_outliers(pts, r, k_max, "point_id")
+        counts = nb.distance_outliers(pts, r, k_max, "point_id", coords=coords)
         row = counts.agg(*[F.sum(F.when(F.col("neighbors") < k, 1).otherwise(0)).alias(f"k{k}")
                            for k in SWEEP_KS])
         parts.append(row.select(F.inline(F.array(*[

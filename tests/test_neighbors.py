@@ -174,3 +174,27 @@ def test_approximate_counts_search_once(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 0)]
     # What is left to plan is the search for points too far out for cells.
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
+
+
+def test_searches_may_share_coordinates(spark):
+    """Crowds, shared places, cell borders and points too far out for exact cells; few and many candidates."""
+    xy = [(i % 20 * 5.0, i // 20 * 5.0) for i in range(400)] + [(i * 0.01, 200.0) for i in range(300)]
+    xy += [(7.0, 7.0)] * 30 + [(1e16, 3.0), (1e16, 3.0), (-1e300, 1e300), (1e300, 0.0), (-0.0, 0.0)]
+    pts = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(xy)] + [(9000, None, 1.0), (9001, float("nan"), 1.0)],
+                                "point_id long, x double, y double")
+    coords = nb.weighted_coordinates(pts.filter("x < double('inf') AND y < double('inf')"))
+    for r, k in ((5.0, 3), (5.000001, 5), (12.0, 10), (60.0, 2)):
+        assert rows(nb.distance_outliers(pts, r, k, coords=coords)) == rows(nb.distance_outliers(pts, r, k)), (r, k)
+
+
+def test_sums_in_wide_cells_are_not_shuffled(spark):
+    pts = spark.createDataFrame([(i, i * 1.5, 0.0) for i in range(40)], "point_id long, x double, y double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        coords = pts.selectExpr("x AS nx", "y AS ny", "1L AS w")
+        sums = nb.weighted_sums(pts, ["point_id"], coords, 4.0, wide=True)
+        assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert rows(sums) == rows(nb.weighted_sums(pts, ["point_id"], coords, 4.0))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
